@@ -50,11 +50,16 @@ def parse_json_struct(text: Column, schema: T.StructType) -> Column:
 
 
 def decode_struct_fields(df: DataFrame, text: Column, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Decode ``text`` against ``schema`` into flat typed columns, after the ``keep`` columns."""
-    parsed = df.select(*keep, parse_json_struct(text, schema).alias("_decoded"))
-    fields = [
-        _finite_or_null(F.col("_decoded").getField(f.name), f.dataType).alias(f.name) for f in schema.fields
-    ]
+    """Decode ``text`` against ``schema`` into flat typed columns, after the ``keep`` columns.
+
+    The parsed struct is expanded with ``inline_outer`` over a one-element
+    array, which yields exactly one row per input row (all nulls for an
+    undecodable one). The generator also stops Catalyst from pushing later
+    filters on decoded fields below the parse, where each filter would parse
+    the JSON text again.
+    """
+    parsed = df.select(*keep, F.inline_outer(F.array(parse_json_struct(text, schema))))
+    fields = [_finite_or_null(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
     return parsed.select(*keep, *fields)
 
 
