@@ -5,8 +5,13 @@ Every metric groups by a half-open, epoch-aligned one-day window of
 text compares exactly. Money is summed in whole cents and converted to a
 two-decimal double at the end, and means round half away from zero.
 
-The approximate forms use HyperLogLog sketches, which combine map-side and
-keep constant-size state, so they serve streaming queries too. The exact forms
+The approximate forms count orders with a HyperLogLog sketch (Apache
+DataSketches, 2^12 registers, about 1.6% relative standard error). While a
+group is small the sketch keeps the hashed ids themselves, so small groups
+are counted exactly; Spark's older HyperLogLog++ at its default 5% error
+merges colliding ids even in groups of two or three orders. Sketches combine
+map-side and keep bounded state (a few kilobytes per group at most), so they
+serve streaming queries too. The exact forms
 first group by (day, dimension, order) and then by (day, dimension): the first
 shuffle is keyed by the order as well, so one busy day or category cannot pile
 all of its rows into one task, and the second shuffle moves one partial row
@@ -21,6 +26,13 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import amount_from_cents, cents, line_cents, mean_from_cents
 
 DAY = "1 day"
+# log2 of the sketch's register count: about 1.6% relative standard error.
+SKETCH_LG_K = 12
+
+
+def approx_distinct(column: str):
+    """Approximate number of distinct non-null values of ``column``, as a long."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), SKETCH_LG_K))
 
 
 def _with_day(events: DataFrame, *columns) -> DataFrame:
@@ -31,8 +43,8 @@ def _with_day(events: DataFrame, *columns) -> DataFrame:
 def daily_category_revenue(events: DataFrame, exact: bool = False) -> DataFrame:
     """Per day and category: revenue, distinct orders, mean line value and units sold.
 
-    ``exact=False`` counts orders with a HyperLogLog sketch (5% relative
-    standard deviation), which also works on streams.
+    ``exact=False`` counts orders with a HyperLogLog sketch, which also works
+    on streams.
     """
     day = ["window_start", "window_end"]
     base = _with_day(
@@ -57,7 +69,7 @@ def daily_category_revenue(events: DataFrame, exact: bool = False) -> DataFrame:
     else:
         grouped = base.groupBy(*day, "category").agg(
             F.sum("_cents").alias("_cents"),
-            F.approx_count_distinct("order_id").alias("total_orders"),
+            approx_distinct("order_id").alias("total_orders"),
             F.count("_cents").alias("_lines"),
             F.sum("quantity").alias("total_units_sold"),
         )
@@ -84,7 +96,7 @@ def daily_country_orders(events: DataFrame, exact: bool = False) -> DataFrame:
         )
     else:
         grouped = base.groupBy(*day, "shipping_country").agg(
-            F.approx_count_distinct("order_id").alias("order_count"), F.sum("_cents").alias("_cents")
+            approx_distinct("order_id").alias("order_count"), F.sum("_cents").alias("_cents")
         )
     return grouped.select(
         *day,

@@ -27,7 +27,7 @@ from orderlens.operators.reports import (
 )
 from orderlens.operators.validation import message_rejection_summary, quarantine_rejected_messages
 from orderlens.schemas import EVENT_FIELDS, QUARANTINE_TABLE
-from orderlens.session import new_run_folder, pin_utc
+from orderlens.session import new_run_folder, pin_utc, spread_over_cores
 from orderlens.sinks.batch_folders import batch_folder
 from orderlens.sources.stored import read_quarantine
 from orderlens.sources.tables import table_path
@@ -40,7 +40,7 @@ WIRE_FIELDS = EVENT_FIELDS[:5] + [("discount_code", "string")] + EVENT_FIELDS[5:
 
 def order_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Messages on the order topic, resent copies included; other topics are left out."""
-    return read_topic(spark, table_path(source_dir, TOPIC_TABLE))
+    return spread_over_cores(read_topic(spark, table_path(source_dir, TOPIC_TABLE)))
 
 
 def decode_order_messages_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger("orderlens")
 
@@ -48,3 +48,18 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unused folder for one run of a job, under the shared folder."""
     return f"{shared_folder(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over the session's cores when its scan yields fewer partitions.
+
+    A large input already has more scan partitions than cores and is returned
+    as is; a small file with a single row group would otherwise be parsed and
+    joined by one task while the other cores idle.
+    """
+    if df.isStreaming:
+        return df
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df

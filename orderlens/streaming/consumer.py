@@ -5,8 +5,8 @@ one root: three keep the daily metric tables (stateful aggregations in
 ``update`` mode, upserted by (window_start, dimension)) and one archives every
 valid event (stateless, appended). There is no watermark, so an event of any
 age still updates its day and aggregation state is kept for every day seen;
-the state is one small HyperLogLog sketch and a few counters per (day,
-dimension). A restart resumes from the checkpoints, and a replayed batch
+the state is one HyperLogLog sketch of at most a few kilobytes and a few
+counters per (day, dimension). A restart resumes from the checkpoints, and a replayed batch
 rewrites its own folder, so nothing is lost or counted twice.
 """
 
