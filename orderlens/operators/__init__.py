@@ -20,6 +20,8 @@ from orderlens.operators.reports import (
     top_countries_revenue,
 )
 from orderlens.operators.sample import seeded_sample
+from orderlens.operators.skew import frequent_keys, salted_left_join
+from orderlens.operators.union import union_parts
 from orderlens.operators.validation import (
     classify_messages,
     message_rejection_summary,
@@ -36,6 +38,7 @@ __all__ = [
     "daily_payment_stats",
     "daily_payment_stats_order_grain",
     "enrich_events",
+    "frequent_keys",
     "keep_valid_events",
     "message_rejection_summary",
     "null_profile",
@@ -43,6 +46,7 @@ __all__ = [
     "payment_distribution_amount",
     "quarantine_rejected_messages",
     "rejected_messages",
+    "salted_left_join",
     "required_fields_filter",
     "seeded_sample",
     "stored_event_count",
@@ -50,5 +54,6 @@ __all__ = [
     "top_categories",
     "top_countries",
     "top_countries_revenue",
+    "union_parts",
     "with_event_fields",
 ]

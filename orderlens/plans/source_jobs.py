@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.logs import log_row_count
 from orderlens.operators.events import build_order_events
 from orderlens.operators.metrics import null_profile
-from orderlens.session import spread_over_cores
+from orderlens.operators.skew import frequent_keys
 from orderlens.operators.sample import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, seeded_sample
 from orderlens.sources.tables import read_source_tables
 
@@ -15,10 +15,18 @@ from orderlens.sources.tables import read_source_tables
 def order_events(spark: SparkSession, source_dir: str, log_counts: bool = False) -> DataFrame:
     """The 16-column order-line event table built from the source tables in ``source_dir``."""
     tables = read_source_tables(spark, source_dir)
-    tables["order_lines"] = spread_over_cores(tables["order_lines"])
+    hot_products = frequent_keys(tables["order_lines"], "product_id")
+    hot_customers = frequent_keys(tables["order_headers"], "customer_id")
     if log_counts:
         tables = {name: log_row_count(df, name) for name, df in tables.items()}
-    events = build_order_events(tables["order_lines"], tables["order_headers"], tables["catalog"], tables["shoppers"])
+    events = build_order_events(
+        tables["order_lines"],
+        tables["order_headers"],
+        tables["catalog"],
+        tables["shoppers"],
+        hot_products=hot_products,
+        hot_customers=hot_customers,
+    )
     return log_row_count(events, "order events") if log_counts else events
 
 

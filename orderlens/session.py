@@ -54,8 +54,9 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """Round-robin a batch input over the session's cores when its scan yields fewer partitions.
 
     A large input already has more scan partitions than cores and is returned
-    as is; a small file with a single row group would otherwise be parsed and
-    joined by one task while the other cores idle.
+    as is; a small file with a single row group would otherwise be parsed by
+    one task while the other cores idle. Use it before CPU-heavy row work such
+    as JSON parsing; a join's own shuffle already spreads its input.
     """
     if df.isStreaming:
         return df
