@@ -22,22 +22,28 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_SHARE = 0.01
 DEFAULT_SALT_BUCKETS = 64
 _SALT = "_salt"
+# Items the frequent-items sketch tracks per partial aggregate.
+_SKETCH_ITEMS = 10000
 
 
 def frequent_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE) -> list:
-    """Non-null values of ``key`` held by at least ``min_share`` of the rows, most frequent first.
+    """Non-null values of ``key`` held by about ``min_share`` of the rows or more, most frequent first.
 
-    Reads only the key column: one count and one grouped count, combined
-    map-side. At most ``1 / min_share`` values come back to the Spark driver.
+    One pass over the key column: the row count and a frequent-items sketch
+    (``approx_top_k``), both combined map-side with bounded state. At most
+    ``1 / min_share`` values come back to the Spark driver. Counts are
+    estimates, so a key right at the threshold may be missed; that only
+    changes how evenly a join spreads, never its result.
     """
-    keys = df.select(key)
-    total = keys.count()
-    if total == 0:
+    slots = math.ceil(1 / min_share)
+    summary = df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.expr(f"approx_top_k(`{key}`, {slots}, {max(_SKETCH_ITEMS, 4 * slots)})").alias("top"),
+    ).first()
+    if not summary or not summary["rows"]:
         return []
-    threshold = max(1, math.ceil(min_share * total))
-    counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    frequent = counts.where(F.col("_rows") >= threshold).orderBy(F.col("_rows").desc()).limit(int(1 / min_share) + 1)
-    return [row[key] for row in frequent.collect()]
+    threshold = min_share * summary["rows"]
+    return [item["item"] for item in summary["top"] or [] if item["item"] is not None and item["count"] >= threshold]
 
 
 def salted_left_join(
