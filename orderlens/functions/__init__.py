@@ -1,6 +1,6 @@
 """Column-level functions: money in cents, strict dates, JSON codec."""
 
-from orderlens.functions.dates import utc_day_start
+from orderlens.functions.dates import day_window, utc_day_start
 from orderlens.functions.json_codec import (
     decode_events,
     decode_typed_records,
@@ -13,6 +13,7 @@ from orderlens.functions.money import amount_from_cents, cents, line_cents, mean
 __all__ = [
     "amount_from_cents",
     "cents",
+    "day_window",
     "decode_events",
     "decode_typed_records",
     "encode_events",

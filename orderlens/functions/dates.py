@@ -25,3 +25,8 @@ def utc_day_start(order_date: Column) -> Column:
         F.lit("UTC"),
     )
     return F.when(order_date.rlike(ISO_DAY_PATTERN), parsed)
+
+
+def day_window(timestamp: Column) -> Column:
+    """The half-open, epoch-aligned one-day window ``struct<start, end>`` holding ``timestamp``."""
+    return F.window(timestamp, "1 day")

@@ -23,9 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.dates import day_window
 from orderlens.functions.money import amount_from_cents, cents, line_cents, mean_from_cents
 
-DAY = "1 day"
 # log2 of the sketch's register count: about 1.6% relative standard error.
 SKETCH_LG_K = 12
 
@@ -36,7 +36,7 @@ def approx_distinct(column: str):
 
 
 def _with_day(events: DataFrame, *columns) -> DataFrame:
-    window = F.window("event_timestamp", DAY)
+    window = day_window(F.col("event_timestamp"))
     return events.select(window.start.alias("window_start"), window.end.alias("window_end"), *columns)
 
 

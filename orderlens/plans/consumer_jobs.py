@@ -30,7 +30,12 @@ from orderlens.streaming.consumer import ALL_OUTPUTS, consume_until_caught_up
 def consume_topic(spark: SparkSession, source_dir: str, outputs: Sequence[str] = ALL_OUTPUTS) -> str:
     """Consume ``<source_dir>/topic_messages.parquet`` as a stream into a fresh folder; return it."""
     root = new_run_folder(spark, "consumer")
-    messages = topic_stream(spark, source_dir, file_glob=f"{TOPIC_TABLE}.parquet")
+    messages = topic_stream(
+        spark,
+        source_dir,
+        file_glob=f"{TOPIC_TABLE}.parquet",
+        min_partitions=spark.sparkContext.defaultParallelism,
+    )
     consume_until_caught_up(messages, root, outputs)
     return root
 

@@ -35,9 +35,18 @@ def _as_topic_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def kafka_topic_stream(spark: SparkSession, servers: str, topic: str = ORDER_TOPIC) -> DataFrame:
-    """A stream of the topic's messages from a Kafka cluster (needs the Kafka connector)."""
-    raw = spark.readStream.format("kafka").options(**kafka_read_options(servers, topic)).load()
+def kafka_topic_stream(
+    spark: SparkSession, servers: str, topic: str = ORDER_TOPIC, min_partitions: int | None = None
+) -> DataFrame:
+    """A stream of the topic's messages from a Kafka cluster (needs the Kafka connector).
+
+    ``min_partitions`` splits offset ranges so a micro-batch is decoded by at
+    least that many tasks, without a shuffle.
+    """
+    options = kafka_read_options(servers, topic)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    raw = spark.readStream.format("kafka").options(**options).load()
     return _as_topic_columns(raw)
 
 
@@ -60,15 +69,19 @@ def topic_stream(
     topic: str = ORDER_TOPIC,
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Messages of ``topic`` in the Parquet files of ``folder``, read as a stream.
 
     ``file_glob`` picks files by name; ``max_files_per_trigger`` bounds the
-    size of each micro-batch.
+    size of each micro-batch. ``min_partitions`` spreads each micro-batch's
+    messages over that many tasks before they are decoded, for folders of a
+    few large files.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).where(F.col("topic") == F.lit(topic))
+    messages = reader.parquet(folder).where(F.col("topic") == F.lit(topic))
+    return messages.repartition(min_partitions) if min_partitions else messages

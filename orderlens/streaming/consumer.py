@@ -33,6 +33,8 @@ ALL_OUTPUTS = DAILY_OUTPUTS + (ARCHIVE_TABLE,)
 # The consumer's steady-state trigger, and the bounded run-until-caught-up trigger.
 STEADY_TRIGGER = {"processingTime": "30 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
+# State store that keeps aggregation state in RocksDB on local disk instead of the JVM heap.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def valid_events(messages: DataFrame) -> DataFrame:
@@ -63,14 +65,20 @@ def start_consumer(
     outputs: Sequence[str] = ALL_OUTPUTS,
     trigger: dict | None = None,
     quarantine: bool = True,
+    rocksdb_state: bool = False,
 ) -> list[StreamingQuery]:
     """Start one streaming query per output over the ``messages`` stream; tables live under ``root``.
 
     ``trigger`` defaults to a 30-second processing-time trigger; pass
-    ``CATCH_UP_TRIGGER`` to consume what is available and stop.
+    ``CATCH_UP_TRIGGER`` to consume what is available and stop. With
+    ``rocksdb_state`` the aggregation state lives in RocksDB, which suits
+    state that outgrows executor memory; choose it before the first run, as
+    a checkpoint keeps the provider it started with.
     """
     spark = messages.sparkSession
     pin_utc(spark)
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     root = root.rstrip("/")
     trigger = trigger or STEADY_TRIGGER
     queries = []

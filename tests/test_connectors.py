@@ -37,3 +37,20 @@ def test_consumer_on_the_steady_trigger(spark, scratch):
             query.stop()
     assert len(queries) == 4
     assert read_archive(spark, scratch).count() == valid_events(messages).count() > 0
+
+
+def test_consumer_with_rocksdb_state(spark, scratch):
+    from orderlens.sources.stored import read_daily_table
+    from orderlens.streaming.consumer import CATCH_UP_TRIGGER, await_queries
+    from orderlens.operators.metrics import daily_payment_stats
+    from comparison import normalized
+
+    topic = f"{scratch}/topic"
+    messages = order_messages(spark, data_dir("sf0.001"))
+    publish_to_folder(messages.select("value"), topic, files=1)
+    try:
+        await_queries(start_consumer(topic_stream(spark, topic), scratch, ["payment_method_stats"], CATCH_UP_TRIGGER, rocksdb_state=True))
+    finally:
+        spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    stored = normalized(read_daily_table(spark, scratch, "payment_method_stats").collect())
+    assert stored == normalized(daily_payment_stats(valid_events(messages)).collect())
