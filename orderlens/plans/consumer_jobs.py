@@ -22,7 +22,7 @@ from orderlens.operators.reports import (
 from orderlens.plans.topic_jobs import TOPIC_TABLE
 from orderlens.schemas import ARCHIVE_TABLE
 from orderlens.session import new_run_folder
-from orderlens.sources.stored import read_archive, read_daily_table
+from orderlens.sources.stored import read_archive, read_daily_table, read_quarantine
 from orderlens.sources.topic import topic_stream
 from orderlens.streaming.consumer import ALL_OUTPUTS, consume_until_caught_up
 
@@ -96,3 +96,8 @@ def stored_event_count_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_event_peek_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The archived event with the smallest line id."""
     return stored_event_peek(stream_event_archive_job(spark, source_dir))
+
+
+def stored_rejected_messages_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The quarantine table the archive stream stores: every rejected message with its reason."""
+    return read_quarantine(spark, consume_topic(spark, source_dir, [ARCHIVE_TABLE]))

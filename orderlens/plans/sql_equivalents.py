@@ -45,14 +45,14 @@ _DECODED_FIELDS = ",\n    ".join(_decoded_field(name, type_name) for name, type_
 # Order messages decoded into the 16 event columns, with their partition, offset and value.
 _DECODED_CTE = f"""
 msg AS (
-  SELECT kafka_partition, kafka_offset, value, TRY(decode(value)) AS t
+  SELECT kafka_partition, kafka_offset, publish_ts, value, TRY(decode(value)) AS t
   FROM topic_messages WHERE topic = 'ecommerce-orders'
 ),
 obj AS (
   SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM msg
 ),
 decoded AS (
-  SELECT kafka_partition, kafka_offset, value,
+  SELECT kafka_partition, kafka_offset, publish_ts, value,
     {_DECODED_FIELDS}
   FROM obj
 )"""
@@ -206,3 +206,25 @@ timed AS (
 ),
 valid AS (SELECT * FROM timed WHERE event_timestamp IS NOT NULL AND line_total > 0 AND NOT isnan(line_total)),
 {_daily('valid')}{_CATEGORY_SELECT}"""
+
+# Accepted events per UTC publish day and lateness bucket (publish day minus event day).
+EVENT_LATENESS_PROFILE_SQL = f"""WITH {_CHECKED_CTE},
+late AS (
+  SELECT CAST(publish_ts AS DATE) AS publish_day,
+         datediff('day', CAST(event_timestamp AS DATE), CAST(publish_ts AS DATE)) AS d
+  FROM valid
+)
+SELECT publish_day,
+       CASE WHEN d < 0 THEN 'ahead' WHEN d = 0 THEN 'same_day' WHEN d <= 7 THEN '1_to_7_days'
+            WHEN d <= 30 THEN '8_to_30_days' WHEN d <= 365 THEN '31_to_365_days' ELSE 'over_365_days' END AS lateness,
+       count(*) AS events, CAST(max(d) AS INTEGER) AS max_lateness_days
+FROM late GROUP BY ALL"""
+
+# Order messages per UTC publish day, and those whose bytes were published earlier.
+RESENT_MESSAGE_SUMMARY_SQL = """
+WITH m AS (SELECT * FROM topic_messages WHERE topic = 'ecommerce-orders'),
+per_day AS (SELECT CAST(publish_ts AS DATE) AS publish_day, count(*) AS messages FROM m GROUP BY 1),
+firsts AS (SELECT CAST(min(publish_ts) AS DATE) AS publish_day FROM m GROUP BY value),
+originals AS (SELECT publish_day, count(*) AS n FROM firsts GROUP BY 1)
+SELECT publish_day, messages, messages - coalesce(n, 0) AS resent_messages
+FROM per_day LEFT JOIN originals USING (publish_day)"""

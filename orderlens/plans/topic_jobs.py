@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.json_codec import decode_events, decode_typed_records
-from orderlens.operators.enrich import enrich_events
+from orderlens.operators.enrich import enrich_events, keep_valid_events, with_event_fields
+from orderlens.operators.lateness import event_lateness_profile, resent_message_summary
 from orderlens.operators.metrics import (
     daily_category_revenue,
     daily_country_orders,
@@ -133,3 +134,16 @@ def top_countries_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def payment_distribution_order_grain_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment methods by distinct orders over all days, each order's total counted once."""
     return payment_distribution_amount(daily_payment_stats_order_grain_job(spark, source_dir))
+
+
+def event_lateness_profile_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted events per publish day and lateness bucket, with the largest lateness seen."""
+    pin_utc(spark)
+    decoded = decode_events(order_messages(spark, source_dir), keep=["publish_ts"])
+    return event_lateness_profile(keep_valid_events(with_event_fields(decoded)))
+
+
+def resent_message_summary_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order messages per publish day, and how many of them repeat earlier bytes."""
+    pin_utc(spark)
+    return resent_message_summary(order_messages(spark, source_dir))
