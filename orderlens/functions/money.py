@@ -27,9 +27,9 @@ def amount_from_cents(total_cents: Column) -> Column:
 
 
 def mean_from_cents(total_cents: Column, n: Column) -> Column:
-    """Mean of ``n`` amounts summing to ``total_cents``, rounded half away from zero to a cent."""
+    """Mean of ``n`` amounts summing to ``total_cents``, rounded half away from zero to a cent; null for ``n = 0``."""
     numerator = F.abs(total_cents) * 2 + n
     denominator = n.cast("long") * 2
     # Exact integer division: subtract the remainder, then divide a multiple.
     magnitude = ((numerator - numerator % denominator) / denominator).cast("long")
-    return amount_from_cents(F.signum(total_cents).cast("long") * magnitude)
+    return F.when(n > 0, amount_from_cents(F.signum(total_cents).cast("long") * magnitude))

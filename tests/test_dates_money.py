@@ -40,9 +40,12 @@ def test_day_start_ignores_session_time_zone(spark):
 
 
 def test_cents_and_half_up_mean(spark):
-    df = spark.createDataFrame([(32.27, 3, 1), (1.005, 201, 2), (-0.05, -5, 2), (float("nan"), 1, 1)], "a double, c long, n long")
+    df = spark.createDataFrame(
+        [(32.27, 3, 1), (1.005, 201, 2), (-0.05, -5, 2), (float("nan"), 1, 1), (1e300, None, 0)], "a double, c long, n long"
+    )
     got = df.select(cents(F.col("a")).alias("c1"), mean_from_cents(F.col("c"), F.col("n")).alias("m")).collect()
     assert got[0].c1 == 3227 and got[0].m == 0.03
     assert got[1].m == 1.01
     assert got[2].m == -0.03
     assert got[3].c1 is None
+    assert got[4].c1 is None and got[4].m is None
