@@ -20,10 +20,14 @@ from orderlens.sources.topic import read_topic
 
 
 def order_messages_to_publish(
-    spark: SparkSession, source_dir: str, records: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    source_dir: str,
+    records: int = DEFAULT_SAMPLE_SIZE,
+    seed: int = DEFAULT_SEED,
+    fmt: str = "parquet",
 ) -> DataFrame:
     """The messages the producer sends: ``records`` sampled events (all for 0) as JSON, in send order."""
-    events = order_events(spark, source_dir, log_counts=True)
+    events = order_events(spark, source_dir, log_counts=True, fmt=fmt)
     return log_row_count(encode_events(seeded_sample(events, records, seed)), "messages to publish")
 
 
@@ -36,9 +40,14 @@ def publish_order_events(
     seed: int = DEFAULT_SEED,
     topic: str = ORDER_TOPIC,
     files: int | None = None,
+    fmt: str = "parquet",
 ) -> None:
-    """Publish the producer's messages to Kafka or, without a broker, to a topic folder."""
-    messages = order_messages_to_publish(spark, source_dir, records, seed)
+    """Publish the producer's messages to Kafka or, without a broker, to a topic folder.
+
+    ``fmt`` names how the source tables are stored: ``parquet`` exports or
+    ``csv`` folders of part files, all of which are read.
+    """
+    messages = order_messages_to_publish(spark, source_dir, records, seed, fmt)
     if kafka_servers:
         publish_to_kafka(messages, kafka_servers, topic)
     elif topic_folder:

@@ -12,9 +12,12 @@ from orderlens.operators.sample import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, seeded
 from orderlens.sources.tables import read_source_tables
 
 
-def order_events(spark: SparkSession, source_dir: str, log_counts: bool = False) -> DataFrame:
-    """The 16-column order-line event table built from the source tables in ``source_dir``."""
-    tables = read_source_tables(spark, source_dir)
+def order_events(spark: SparkSession, source_dir: str, log_counts: bool = False, fmt: str = "parquet") -> DataFrame:
+    """The 16-column order-line event table built from the source tables in ``source_dir``.
+
+    ``fmt`` is ``parquet`` for exported tables or ``csv`` for folders of CSV part files.
+    """
+    tables = read_source_tables(spark, source_dir, fmt)
     hot_products = frequent_keys(tables["order_lines"], "product_id")
     hot_customers = frequent_keys(tables["order_headers"], "customer_id")
     if log_counts:

@@ -1,7 +1,9 @@
-"""Source tables exported as Parquet, read with declared schemas.
+"""Source tables read with declared schemas.
 
-Ids are declared as text, so leading zeros and case survive, and only the
-columns an event needs are read from the files.
+Tables come either as Parquet exports, ``<folder>/<table>.parquet``, or as
+folders of CSV part files with a header, ``<folder>/<table>/*.csv``. Ids are
+declared as text, so leading zeros and case survive, and only the columns an
+event needs are read.
 """
 
 from __future__ import annotations
@@ -9,21 +11,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.schemas import SOURCE_FIELDS, schema_from_fields
+from orderlens.sources.csv_parts import read_source_parts
 
 SOURCE_TABLES = ("order_lines", "order_headers", "catalog", "shoppers")
 
 
-def table_path(folder: str, table: str) -> str:
-    """Where an exported table lives: ``<folder>/<table>.parquet``."""
-    return f"{folder.rstrip('/')}/{table}.parquet"
+def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
+    """Where a table lives: ``<folder>/<table>.parquet``, or the folder ``<folder>/<table>`` of CSV parts."""
+    base = f"{folder.rstrip('/')}/{table}"
+    return f"{base}.parquet" if fmt == "parquet" else base
 
 
-def read_source_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """One source table with its declared schema."""
-    schema = schema_from_fields(SOURCE_FIELDS[table])
-    return spark.read.schema(schema).parquet(table_path(folder, table))
+def read_source_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """One source table with its declared schema; ``fmt`` is ``parquet`` or ``csv`` (all part files)."""
+    fields = SOURCE_FIELDS[table]
+    if fmt == "csv":
+        return read_source_parts(spark, table_path(folder, table, fmt), fields, max_files=0)
+    if fmt != "parquet":
+        raise ValueError(f"unknown source format {fmt!r}; expected 'parquet' or 'csv'")
+    return spark.read.schema(schema_from_fields(fields)).parquet(table_path(folder, table))
 
 
-def read_source_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+def read_source_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """The four source tables: order_lines, order_headers, catalog and shoppers."""
-    return {name: read_source_table(spark, folder, name) for name in SOURCE_TABLES}
+    return {name: read_source_table(spark, folder, name, fmt) for name in SOURCE_TABLES}
