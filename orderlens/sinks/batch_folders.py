@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.enrich import ACCEPTED
 from orderlens.operators.validation import rejected_messages
 from orderlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_TABLE, QUARANTINE_TABLE
+from orderlens.sources.stored import compact_keyed_table
 
 logger = logging.getLogger("orderlens.sinks")
 
@@ -46,12 +47,24 @@ class KeyedUpsertWriter:
     """``foreachBatch`` callback that upserts a batch's rows into a keyed table.
 
     Use it with the ``update`` output mode so each batch carries only the keys
-    it changed. Empty batches write nothing.
+    it changed. Empty batches write nothing. With ``compact_every`` set (and
+    the table's ``keys`` and ``schema``), every that-many batch ids the table
+    is also compacted into a snapshot, so reads stay fast on long runs.
     """
 
-    def __init__(self, table_path: str, label: str | None = None):
+    def __init__(
+        self,
+        table_path: str,
+        label: str | None = None,
+        keys: list[str] | None = None,
+        schema=None,
+        compact_every: int | None = None,
+    ):
         self.table_path = table_path.rstrip("/")
         self.label = label or self.table_path
+        self.keys = keys
+        self.schema = schema
+        self.compact_every = compact_every
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
         batch_df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -62,6 +75,9 @@ class KeyedUpsertWriter:
             write_batch_folder(batch_df, self.table_path, batch_id, self.label)
         finally:
             batch_df.unpersist()
+        if self.compact_every and self.keys and self.schema is not None and (batch_id + 1) % self.compact_every == 0:
+            snapshot = compact_keyed_table(batch_df.sparkSession, self.table_path, self.keys, self.schema)
+            logger.info("[batch %d] compacted %s up to batch %s", batch_id, self.label, snapshot)
 
 
 class ArchiveWriter:

@@ -2,6 +2,8 @@
 
 from orderlens.sources.csv_parts import list_csv_files, read_source_parts
 from orderlens.sources.stored import (
+    compact_daily_table,
+    compact_keyed_table,
     read_appended_table,
     read_archive,
     read_daily_table,
@@ -19,6 +21,8 @@ from orderlens.sources.topic import (
 
 __all__ = [
     "SOURCE_TABLES",
+    "compact_daily_table",
+    "compact_keyed_table",
     "kafka_read_options",
     "kafka_topic_batch",
     "kafka_topic_stream",

@@ -2,8 +2,12 @@
 
 Keyed tables are stored as a log of micro-batch folders, ``batch_id=N``, each
 holding the rows that batch inserted or replaced. A key's current row is its
-row from the highest batch id. The event archive and the quarantine table are
-stored in the same folder layout, and every folder's rows count once.
+row from the highest batch id. Compaction writes the resolved table as of
+batch N beside the log, in ``<table>_snapshots/upto=N``; a reader then takes
+the newest snapshot and only the batches after it, which partition pruning
+finds without listing the older folders' files. The event archive and the
+quarantine table are stored in the same folder layout, and every folder's
+rows count once.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.errors import AnalysisException
 from orderlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_TABLE, DAILY_TABLES, EVENT_SCHEMA, QUARANTINE_TABLE
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_COLUMN = "upto"
 
 _DAILY_TYPES = {
     "window_start": T.TimestampType(),
@@ -62,8 +67,8 @@ def quarantine_schema() -> T.StructType:
     )
 
 
-def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    with_batch = T.StructType(schema.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
+def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
+    with_batch = T.StructType(schema.fields + [T.StructField(column, T.LongType())])
     try:
         return spark.read.schema(with_batch).parquet(path)
     except AnalysisException as error:
@@ -72,15 +77,72 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
         raise
 
 
-def read_keyed_table(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> DataFrame:
+def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return _read_partitioned(spark, path, schema, BATCH_COLUMN)
+
+
+def snapshot_path(path: str) -> str:
+    """The folder that holds the compacted snapshots of the keyed table at ``path``."""
+    return f"{path.rstrip('/')}_snapshots"
+
+
+def latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> int | None:
+    """The batch id of the newest compacted snapshot of the table at ``path``, if any."""
+    snapshots = _read_partitioned(spark, snapshot_path(path), schema, SNAPSHOT_COLUMN)
+    return snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+
+
+def _latest_rows(rows: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
+    values = [f.name for f in schema.fields if f.name not in keys]
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
+    return latest.select(
+        *[F.col(f.name) if f.name in keys else F.col("_row").getField(f.name).alias(f.name) for f in schema.fields]
+    )
+
+
+def read_keyed_table(
+    spark: SparkSession, path: str, keys: list[str], schema: T.StructType, upto: int | None = None
+) -> DataFrame:
     """Current rows of an upserted table: per key, the row of the highest batch id.
 
-    Keys compare null-safely: a null key value is a key like any other.
+    Keys compare null-safely: a null key value is a key like any other. The
+    newest snapshot, if any, stands for every batch up to its id. ``upto``
+    reads the table as of that batch id.
     """
     log = _read_batches(spark, path, schema)
-    values = [f.name for f in schema.fields if f.name not in keys]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
-    return latest.select(*[F.col(f.name) if f.name in keys else F.col("_row").getField(f.name).alias(f.name) for f in schema.fields])
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    snapshot_id = latest_snapshot(spark, path, schema)
+    if snapshot_id is not None and (upto is None or snapshot_id <= upto):
+        snapshot = (
+            _read_partitioned(spark, snapshot_path(path), schema, SNAPSHOT_COLUMN)
+            .where(F.col(SNAPSHOT_COLUMN) == snapshot_id)
+            .withColumnRenamed(SNAPSHOT_COLUMN, BATCH_COLUMN)
+        )
+        log = snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > snapshot_id))
+    return _latest_rows(log, keys, schema)
+
+
+def compact_keyed_table(spark: SparkSession, path: str, keys: list[str], schema: T.StructType) -> int | None:
+    """Write the table as of its newest batch as a snapshot; return that batch id (None if empty).
+
+    A table whose newest snapshot is already up to date is left as it is, and
+    a compaction that failed half-way is simply run again. Micro-batches
+    written meanwhile land after the snapshot's id and are read on top of it.
+    Nothing is deleted.
+    """
+    newest = _read_batches(spark, path, schema).agg(F.max(BATCH_COLUMN)).first()[0]
+    if newest is None or newest == latest_snapshot(spark, path, schema):
+        return newest
+    current = read_keyed_table(spark, path, keys, schema, upto=newest)
+    current.write.mode("overwrite").parquet(f"{snapshot_path(path)}/{SNAPSHOT_COLUMN}={newest}")
+    return newest
+
+
+def compact_daily_table(spark: SparkSession, root: str, table: str) -> int | None:
+    """Compact a stored daily table under ``root``; see ``compact_keyed_table``."""
+    keys, _ = DAILY_TABLES[table]
+    return compact_keyed_table(spark, f"{root}/{table}", keys, daily_table_schema(table))
 
 
 def read_daily_table(spark: SparkSession, root: str, table: str) -> DataFrame:

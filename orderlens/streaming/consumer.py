@@ -22,9 +22,10 @@ from orderlens.functions.json_codec import decode_events
 from orderlens.operators.enrich import enrich_events
 from orderlens.operators.metrics import daily_category_revenue, daily_country_orders, daily_payment_stats
 from orderlens.operators.validation import classify_messages
-from orderlens.schemas import ARCHIVE_TABLE
+from orderlens.schemas import ARCHIVE_TABLE, DAILY_TABLES
 from orderlens.session import pin_utc
 from orderlens.sinks.batch_folders import ArchiveWriter, KeyedUpsertWriter
+from orderlens.sources.stored import daily_table_schema
 
 logger = logging.getLogger("orderlens.streaming")
 
@@ -66,6 +67,7 @@ def start_consumer(
     trigger: dict | None = None,
     quarantine: bool = True,
     rocksdb_state: bool = False,
+    compact_every: int | None = None,
 ) -> list[StreamingQuery]:
     """Start one streaming query per output over the ``messages`` stream; tables live under ``root``.
 
@@ -73,7 +75,8 @@ def start_consumer(
     ``CATCH_UP_TRIGGER`` to consume what is available and stop. With
     ``rocksdb_state`` the aggregation state lives in RocksDB, which suits
     state that outgrows executor memory; choose it before the first run, as
-    a checkpoint keeps the provider it started with.
+    a checkpoint keeps the provider it started with. ``compact_every``
+    compacts each daily table every that-many micro-batches.
     """
     spark = messages.sparkSession
     pin_utc(spark)
@@ -86,7 +89,11 @@ def start_consumer(
         if output == ARCHIVE_TABLE:
             frame, mode, writer = classify_messages(messages), "append", ArchiveWriter(root, quarantine)
         else:
-            frame, mode, writer = daily_metric(messages, output), "update", KeyedUpsertWriter(f"{root}/{output}", output)
+            keys, _ = DAILY_TABLES[output]
+            writer = KeyedUpsertWriter(
+                f"{root}/{output}", output, keys, daily_table_schema(output), compact_every
+            )
+            frame, mode = daily_metric(messages, output), "update"
         query = (
             frame.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint_path(root, output))
@@ -110,10 +117,14 @@ def await_queries(queries: Sequence[StreamingQuery]) -> None:
 
 
 def consume_until_caught_up(
-    messages: DataFrame, root: str, outputs: Sequence[str] = ALL_OUTPUTS, quarantine: bool = True
+    messages: DataFrame,
+    root: str,
+    outputs: Sequence[str] = ALL_OUTPUTS,
+    quarantine: bool = True,
+    compact_every: int | None = None,
 ) -> None:
     """Consume every message available now into the tables under ``root``, then stop."""
-    await_queries(start_consumer(messages, root, outputs, CATCH_UP_TRIGGER, quarantine))
+    await_queries(start_consumer(messages, root, outputs, CATCH_UP_TRIGGER, quarantine, compact_every=compact_every))
 
 
 def run_consumer(messages: DataFrame, root: str, outputs: Sequence[str] = ALL_OUTPUTS) -> None:

@@ -52,3 +52,32 @@ def test_archive_appends_once_per_batch_and_quarantines_rejects(spark, scratch):
     assert [r.order_item_id for r in archive] == ["i1"] and archive[0].line_total == 3.0
     reasons = sorted((r.kafka_offset, r.reason) for r in read_quarantine(spark, scratch).collect())
     assert reasons == [(1, "bad_event_time"), (2, "undecodable")]
+
+
+def test_compaction_keeps_the_table_and_prunes_old_batches(spark, scratch):
+    from orderlens.sources.stored import compact_daily_table
+
+    writer = KeyedUpsertWriter(f"{scratch}/payment_method_stats")
+    writer(daily(spark, [(D1, D2, "card", 1, 10.0), (D1, D2, None, 2, 5.0)]), 0)
+    writer(daily(spark, [(D1, D2, "card", 3, 30.0)]), 1)
+    assert compact_daily_table(spark, scratch, "payment_method_stats") == 1
+    compacted = stored(spark, scratch)
+    assert compacted == sorted([(D1, D2, "card", 3, 30.0), (D1, D2, None, 2, 5.0)], key=repr)
+    writer(daily(spark, [(D1, D2, None, 7, 1.0), (D2, D3, "cash", 1, 2.0)]), 2)
+    writer(daily(spark, [(D1, D2, "card", 3, 30.0)]), 1)
+    assert stored(spark, scratch) == sorted(
+        [(D1, D2, "card", 3, 30.0), (D1, D2, None, 7, 1.0), (D2, D3, "cash", 1, 2.0)], key=repr
+    )
+    plan = read_daily_table(spark, scratch, "payment_method_stats")._jdf.queryExecution().executedPlan().toString()
+    assert "batch_id" in plan and "> 1" in plan
+    assert compact_daily_table(spark, scratch, "payment_method_stats") == 2
+    assert compact_daily_table(spark, scratch, "payment_method_stats") == 2
+    assert stored(spark, scratch) == sorted(
+        [(D1, D2, "card", 3, 30.0), (D1, D2, None, 7, 1.0), (D2, D3, "cash", 1, 2.0)], key=repr
+    )
+
+
+def test_compacting_an_empty_table_does_nothing(spark, scratch):
+    from orderlens.sources.stored import compact_daily_table
+
+    assert compact_daily_table(spark, scratch, "payment_method_stats") is None

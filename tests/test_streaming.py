@@ -67,9 +67,10 @@ def test_stream_in_many_batches_equals_batch(spark, scratch, scale):
     for run in ((0, 1, 2), (3, 4, 5)):
         for partition in run:
             publish_to_folder(source.where(F.col("kafka_partition") == partition).select("value"), topic, files=1)
-        consume_until_caught_up(topic_stream(spark, topic, max_files_per_trigger=2), scratch)
+        consume_until_caught_up(topic_stream(spark, topic, max_files_per_trigger=2), scratch, compact_every=2)
     batches = spark.read.parquet(f"{scratch}/revenue_by_category").select("batch_id").distinct().count()
     assert batches >= 3
+    assert spark.read.parquet(f"{scratch}/revenue_by_category_snapshots").select("upto").distinct().count() >= 1
 
     events = valid_events(source)
     assert table_rows(spark, scratch, "revenue_by_category") == normalized(daily_category_revenue(events).collect())
