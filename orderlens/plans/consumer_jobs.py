@@ -23,18 +23,16 @@ from orderlens.plans.topic_jobs import TOPIC_TABLE
 from orderlens.schemas import ARCHIVE_TABLE
 from orderlens.session import new_run_folder
 from orderlens.sources.stored import read_archive, read_daily_table, read_quarantine
-from orderlens.sources.topic import topic_stream
+from orderlens.sources.tables import table_path
+from orderlens.sources.topic import topic_table_stream
 from orderlens.streaming.consumer import ALL_OUTPUTS, consume_until_caught_up
 
 
 def consume_topic(spark: SparkSession, source_dir: str, outputs: Sequence[str] = ALL_OUTPUTS) -> str:
-    """Consume ``<source_dir>/topic_messages.parquet`` as a stream into a fresh folder; return it."""
+    """Consume ``<source_dir>/topic_messages.parquet`` (a file or a folder) as a stream into a fresh folder; return it."""
     root = new_run_folder(spark, "consumer")
-    messages = topic_stream(
-        spark,
-        source_dir,
-        file_glob=f"{TOPIC_TABLE}.parquet",
-        min_partitions=spark.sparkContext.defaultParallelism,
+    messages = topic_table_stream(
+        spark, table_path(source_dir, TOPIC_TABLE), min_partitions=spark.sparkContext.defaultParallelism
     )
     consume_until_caught_up(messages, root, outputs)
     return root

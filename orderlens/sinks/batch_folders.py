@@ -87,6 +87,10 @@ class ArchiveWriter:
     rows go to the event archive without ``processing_time``; with
     ``quarantine`` set, rejected messages go to the quarantine table with the
     reason they were rejected. Both writes are idempotent per batch id.
+
+    The batch is not cached: the two writes each read and decode it, which
+    costs less than caching every message of a large batch and never holds a
+    batch in executor memory.
     """
 
     def __init__(self, root: str, quarantine: bool = True):
@@ -94,17 +98,12 @@ class ArchiveWriter:
         self.quarantine = quarantine
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if batch_df.isEmpty():
-                logger.info("[batch %d] no messages; skipped", batch_id)
-                return
-            accepted = batch_df.where(F.col("outcome") == F.lit(ACCEPTED)).select(*ARCHIVE_COLUMNS)
-            if not accepted.isEmpty():
-                write_batch_folder(accepted, f"{self.root}/{ARCHIVE_TABLE}", batch_id, ARCHIVE_TABLE)
-            if self.quarantine:
-                rejected = rejected_messages(batch_df)
-                if not rejected.isEmpty():
-                    write_batch_folder(rejected, f"{self.root}/{QUARANTINE_TABLE}", batch_id, QUARANTINE_TABLE)
-        finally:
-            batch_df.unpersist()
+        if batch_df.isEmpty():
+            logger.info("[batch %d] no messages; skipped", batch_id)
+            return
+        accepted = batch_df.where(F.col("outcome") == F.lit(ACCEPTED)).select(*ARCHIVE_COLUMNS)
+        write_batch_folder(accepted, f"{self.root}/{ARCHIVE_TABLE}", batch_id, ARCHIVE_TABLE)
+        if self.quarantine:
+            write_batch_folder(
+                rejected_messages(batch_df), f"{self.root}/{QUARANTINE_TABLE}", batch_id, QUARANTINE_TABLE
+            )

@@ -17,6 +17,7 @@ from orderlens.sources.topic import (
     kafka_topic_stream,
     read_topic,
     topic_stream,
+    topic_table_stream,
 )
 
 __all__ = [
@@ -38,4 +39,5 @@ __all__ = [
     "read_topic",
     "table_path",
     "topic_stream",
+    "topic_table_stream",
 ]

@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 
 from orderlens.schemas import ORDER_TOPIC, TOPIC_SCHEMA
 
+# Bounds on one micro-batch, so a first run over a large backlog is consumed
+# in many batches of bounded size instead of one batch holding everything.
+DEFAULT_MAX_BATCH_BYTES = 1 << 30
+DEFAULT_MAX_BATCH_OFFSETS = 5_000_000
+
 
 def kafka_read_options(servers: str, topic: str = ORDER_TOPIC) -> dict[str, str]:
     """Options of a Kafka source: one topic, from the earliest offset, tolerating lost offsets."""
@@ -25,6 +30,21 @@ def kafka_read_options(servers: str, topic: str = ORDER_TOPIC) -> dict[str, str]
     }
 
 
+def kafka_stream_options(
+    servers: str,
+    topic: str = ORDER_TOPIC,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_MAX_BATCH_OFFSETS,
+) -> dict[str, str]:
+    """Options of a Kafka stream: the read options plus bounds on each micro-batch."""
+    options = kafka_read_options(servers, topic)
+    if min_partitions:
+        options["minPartitions"] = str(min_partitions)
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
 def _as_topic_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "topic",
@@ -36,16 +56,19 @@ def _as_topic_columns(df: DataFrame) -> DataFrame:
 
 
 def kafka_topic_stream(
-    spark: SparkSession, servers: str, topic: str = ORDER_TOPIC, min_partitions: int | None = None
+    spark: SparkSession,
+    servers: str,
+    topic: str = ORDER_TOPIC,
+    min_partitions: int | None = None,
+    max_offsets_per_trigger: int | None = DEFAULT_MAX_BATCH_OFFSETS,
 ) -> DataFrame:
     """A stream of the topic's messages from a Kafka cluster (needs the Kafka connector).
 
     ``min_partitions`` splits offset ranges so a micro-batch is decoded by at
-    least that many tasks, without a shuffle.
+    least that many tasks, without a shuffle; ``max_offsets_per_trigger``
+    bounds a micro-batch.
     """
-    options = kafka_read_options(servers, topic)
-    if min_partitions:
-        options["minPartitions"] = str(min_partitions)
+    options = kafka_stream_options(servers, topic, min_partitions, max_offsets_per_trigger)
     raw = spark.readStream.format("kafka").options(**options).load()
     return _as_topic_columns(raw)
 
@@ -70,18 +93,47 @@ def topic_stream(
     file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
     min_partitions: int | None = None,
+    max_bytes_per_trigger: int | None = DEFAULT_MAX_BATCH_BYTES,
 ) -> DataFrame:
     """Messages of ``topic`` in the Parquet files of ``folder``, read as a stream.
 
-    ``file_glob`` picks files by name; ``max_files_per_trigger`` bounds the
-    size of each micro-batch. ``min_partitions`` spreads each micro-batch's
-    messages over that many tasks before they are decoded, for folders of a
-    few large files.
+    ``file_glob`` picks files by name. A micro-batch takes at most
+    ``max_files_per_trigger`` files when that is given, else files up to
+    ``max_bytes_per_trigger`` bytes (always at least one file).
+    ``min_partitions`` spreads each micro-batch's messages over that many
+    tasks before they are decoded, for folders of a few large files.
     """
     reader = spark.readStream.schema(TOPIC_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    elif max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     messages = reader.parquet(folder).where(F.col("topic") == F.lit(topic))
     return messages.repartition(min_partitions) if min_partitions else messages
+
+
+def _is_single_file(spark: SparkSession, path: str) -> bool:
+    # A listing without file contents: a file lists as itself, a folder as its children.
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    return len(listed) == 1 and listed[0]["path"].rstrip("/").endswith("/" + name)
+
+
+def topic_table_stream(
+    spark: SparkSession,
+    path: str,
+    topic: str = ORDER_TOPIC,
+    max_files_per_trigger: int | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Messages of ``topic`` stored as Parquet at ``path``, a single file or a folder of files, as a stream.
+
+    ``min_partitions`` spreads a single file's messages over that many tasks;
+    a folder's files already split the work and are read as they are.
+    """
+    if _is_single_file(spark, path):
+        folder, name = path.rstrip("/").rsplit("/", 1)
+        return topic_stream(spark, folder, topic, name, max_files_per_trigger, min_partitions)
+    return topic_stream(spark, path, topic, None, max_files_per_trigger)

@@ -18,6 +18,26 @@ def test_kafka_source_reads_one_topic_from_the_earliest_offset():
     }
 
 
+def test_kafka_stream_bounds_each_micro_batch():
+    from orderlens.sources.topic import kafka_stream_options
+
+    options = kafka_stream_options("broker:9092", min_partitions=64)
+    assert options["maxOffsetsPerTrigger"] == "5000000" and options["minPartitions"] == "64"
+    assert "maxOffsetsPerTrigger" not in kafka_stream_options("broker:9092", max_offsets_per_trigger=None)
+
+
+def test_file_topic_is_consumed_in_bounded_batches(spark, scratch):
+    from orderlens.streaming.consumer import consume_until_caught_up
+
+    topic = f"{scratch}/topic"
+    messages = order_messages(spark, data_dir("sf0.001"))
+    for part in range(3):
+        publish_to_folder(messages.where(f"kafka_partition % 3 = {part}").select("value"), topic, files=1)
+    consume_until_caught_up(topic_stream(spark, topic, max_bytes_per_trigger=1), scratch, outputs=["orders_raw"])
+    assert spark.read.parquet(f"{scratch}/orders_raw").select("batch_id").distinct().count() == 3
+    assert read_archive(spark, scratch).count() == valid_events(messages).count()
+
+
 def test_kafka_sink_waits_for_all_replicas():
     assert kafka_write_options("broker:9092")["kafka.acks"] == "all"
     assert kafka_write_options("broker:9092", "other")["topic"] == "other"

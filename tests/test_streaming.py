@@ -78,3 +78,17 @@ def test_stream_in_many_batches_equals_batch(spark, scratch, scale):
     assert table_rows(spark, scratch, "payment_method_stats") == normalized(daily_payment_stats(events).collect())
     archive_columns = read_archive(spark, scratch).columns
     assert normalized(read_archive(spark, scratch).collect()) == normalized(events.select(*archive_columns).collect())
+
+
+def test_topic_table_stream_reads_a_file_or_a_folder(spark, scratch):
+    from orderlens.sources.topic import topic_table_stream
+    from orderlens.streaming.consumer import consume_until_caught_up as consume
+
+    single = f"{data_dir('sf0.001')}/topic_messages.parquet"
+    expected = order_messages(spark, data_dir("sf0.001")).count()
+    folder = f"{scratch}/copy/topic_messages.parquet"
+    spark.read.parquet(single).repartition(3).write.parquet(folder)
+    for path, root in ((single, f"{scratch}/a"), (folder, f"{scratch}/b")):
+        consume(topic_table_stream(spark, path), root, outputs=["orders_raw"])
+        assert read_archive(spark, root).count() == valid_events(order_messages(spark, data_dir("sf0.001"))).count()
+    assert expected > 0
