@@ -22,6 +22,13 @@ SCALE_SETTINGS = {
 }
 
 
+def configure_for_scale(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Apply ``SCALE_SETTINGS`` to a session builder; other settings stay the caller's."""
+    for key, value in SCALE_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def pin_utc(spark: SparkSession) -> None:
     """Make the session time zone UTC, so days and printed timestamps are UTC days."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
