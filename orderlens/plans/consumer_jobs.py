@@ -21,7 +21,7 @@ from orderlens.operators.reports import (
 )
 from orderlens.plans.topic_jobs import TOPIC_TABLE
 from orderlens.schemas import ARCHIVE_TABLE
-from orderlens.session import new_run_folder
+from orderlens.session import default_parallelism, new_run_folder
 from orderlens.sources.stored import read_archive, read_daily_table, read_quarantine
 from orderlens.sources.tables import table_path
 from orderlens.sources.topic import topic_table_stream
@@ -32,7 +32,7 @@ def consume_topic(spark: SparkSession, source_dir: str, outputs: Sequence[str] =
     """Consume ``<source_dir>/topic_messages.parquet`` (a file or a folder) as a stream into a fresh folder; return it."""
     root = new_run_folder(spark, "consumer")
     messages = topic_table_stream(
-        spark, table_path(source_dir, TOPIC_TABLE), min_partitions=spark.sparkContext.defaultParallelism
+        spark, table_path(source_dir, TOPIC_TABLE), min_partitions=default_parallelism(spark)
     )
     consume_until_caught_up(messages, root, outputs)
     return root

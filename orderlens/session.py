@@ -57,6 +57,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def default_parallelism(spark: SparkSession) -> int:
+    """The session's core count, or its shuffle width where the core count is not exposed."""
+    try:
+        return spark.sparkContext.defaultParallelism
+    except Exception:
+        return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Round-robin a batch input over the session's cores when its scan yields fewer partitions.
 
@@ -67,8 +75,8 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """
     if df.isStreaming:
         return df
+    target = default_parallelism(df.sparkSession)
     try:
-        target = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
     except Exception:
         # Sessions without access to the RDD layer keep the input as it is.
