@@ -74,3 +74,15 @@ def test_consumer_with_rocksdb_state(spark, scratch):
         spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
     stored = normalized(read_daily_table(spark, scratch, "payment_method_stats").collect())
     assert stored == normalized(daily_payment_stats(valid_events(messages)).collect())
+
+
+def test_offsets_stay_unique_across_appends(spark, scratch):
+    from orderlens.sources.topic import read_topic
+
+    topic = f"{scratch}/topic"
+    messages = order_messages(spark, data_dir("sf0.001")).select("value")
+    publish_to_folder(messages, topic, files=2)
+    publish_to_folder(messages, topic, files=1)
+    stored = read_topic(spark, topic)
+    assert stored.count() == 2 * messages.count()
+    assert stored.select("kafka_offset").distinct().count() == stored.count()
