@@ -8,7 +8,7 @@ dimension in binary text order with null last, so every ranking is total.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import amount_from_cents, cents
@@ -71,3 +71,22 @@ def stored_event_count(archive: DataFrame) -> DataFrame:
 def stored_event_peek(archive: DataFrame) -> DataFrame:
     """The archived event with the smallest line id (nulls last), or no row for an empty archive."""
     return archive.orderBy(F.col("order_item_id").asc_nulls_last()).limit(1)
+
+
+def category_units_mix(daily_categories: DataFrame) -> DataFrame:
+    """Per day and category: units sold, the day's units over all categories, and the category's share.
+
+    Works on the daily category table, one row per (day, category), so each
+    day's window holds only that day's categories. The share is null when the
+    day's units add up to zero.
+    """
+    day = Window.partitionBy("window_start")
+    with_day = daily_categories.select(
+        "window_start",
+        "window_end",
+        "category",
+        F.col("total_units_sold").alias("units_sold"),
+        F.sum("total_units_sold").over(day).cast("long").alias("day_units"),
+    )
+    share = F.when(F.col("day_units") != 0, F.col("units_sold").cast("double") / F.col("day_units").cast("double"))
+    return with_day.withColumn("units_share", share)

@@ -228,3 +228,16 @@ firsts AS (SELECT CAST(min(publish_ts) AS DATE) AS publish_day FROM m GROUP BY v
 originals AS (SELECT publish_day, count(*) AS n FROM firsts GROUP BY 1)
 SELECT publish_day, messages, messages - coalesce(n, 0) AS resent_messages
 FROM per_day LEFT JOIN originals USING (publish_day)"""
+
+# Per day and category: units sold, the day's units and the category's share of them.
+DAILY_CATEGORY_UNITS_MIX_SQL = f"""WITH {_CHECKED_CTE},{_daily('valid')},
+per AS (
+  SELECT window_start, window_end, category, CAST(sum(quantity) AS BIGINT) AS units_sold
+  FROM daily_lines GROUP BY window_start, window_end, category
+),
+with_day AS (
+  SELECT *, CAST(sum(units_sold) OVER (PARTITION BY window_start) AS BIGINT) AS day_units FROM per
+)
+SELECT window_start, window_end, category, units_sold, day_units,
+       CASE WHEN day_units <> 0 THEN CAST(units_sold AS DOUBLE) / CAST(day_units AS DOUBLE) END AS units_share
+FROM with_day"""

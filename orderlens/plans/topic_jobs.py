@@ -21,6 +21,7 @@ from orderlens.operators.metrics import (
     null_profile,
 )
 from orderlens.operators.reports import (
+    category_units_mix,
     payment_distribution_amount,
     top_categories,
     top_countries,
@@ -147,3 +148,8 @@ def resent_message_summary_job(spark: SparkSession, source_dir: str) -> DataFram
     """Order messages per publish day, and how many of them repeat earlier bytes."""
     pin_utc(spark)
     return resent_message_summary(order_messages(spark, source_dir))
+
+
+def daily_category_units_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and category: units sold and their share of the day's units, over valid topic events."""
+    return category_units_mix(daily_category_revenue_exact_job(spark, source_dir))
