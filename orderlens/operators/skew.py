@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +37,30 @@ def frequent_keys(df: DataFrame, key: str, min_share: float = DEFAULT_HOT_SHARE)
     changes how evenly a join spreads, never its result.
     """
     slots = math.ceil(1 / min_share)
-    summary = df.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.expr(f"approx_top_k(`{key}`, {slots}, {max(_SKETCH_ITEMS, 4 * slots)})").alias("top"),
-    ).first()
+    try:
+        summary = df.agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.expr(f"approx_top_k(`{key}`, {slots}, {max(_SKETCH_ITEMS, 4 * slots)})").alias("top"),
+        ).first()
+    except AnalysisException:
+        return _frequent_keys_by_count(df, key, min_share, slots)
     if not summary or not summary["rows"]:
         return []
     threshold = min_share * summary["rows"]
     return [item["item"] for item in summary["top"] or [] if item["item"] is not None and item["count"] >= threshold]
 
 
+def _frequent_keys_by_count(df: DataFrame, key: str, min_share: float, slots: int) -> list:
+    # For runtimes without the frequent-items sketch: an exact grouped count, combined map-side.
+    keys = df.select(key)
+    total = keys.count()
+    if total == 0:
+        return []
+    counts = keys.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    frequent = counts.where(F.col("_rows") >= min_share * total).orderBy(F.col("_rows").desc()).limit(slots)
+    return [row[key] for row in frequent.collect()]
+
+
 def salted_left_join(
     left: DataFrame,
     right: DataFrame,

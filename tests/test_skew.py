@@ -15,6 +15,15 @@ def test_frequent_keys_finds_only_heavy_keys(spark):
     assert frequent_keys(df.limit(0), "k", 0.01) == []
 
 
+def test_exact_fallback_finds_the_same_keys(spark):
+    from orderlens.operators.skew import _frequent_keys_by_count
+
+    # Made-up keys: "hot" holds 40% of the rows, nulls 10%.
+    rows = [("hot",)] * 400 + [(None,)] * 100 + [(f"k{i}",) for i in range(500)]
+    df = spark.createDataFrame(rows, "k string")
+    assert _frequent_keys_by_count(df, "k", 0.01, 100) == frequent_keys(df, "k", 0.01) == ["hot"]
+
+
 def test_salted_join_equals_plain_left_join(spark):
     left = spark.createDataFrame(
         [(i, "hot" if i % 3 else f"k{i % 7}") for i in range(300)] + [(1000, None), (1001, "missing")],
