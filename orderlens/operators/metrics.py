@@ -143,6 +143,41 @@ def daily_payment_stats_order_grain(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_cross_border_orders(events: DataFrame) -> DataFrame:
+    """Per day and shipping country: orders, orders shipped outside the buyer's country, and that revenue.
+
+    Only lines whose buyer account country is known count. An order is cross
+    border when any of its lines ships to a known country other than the
+    buyer's (an unknown destination is not counted as crossing);
+    ``cross_border_revenue`` adds those lines. Orders are counted exactly,
+    grouping by order first so a busy country is spread by order id.
+    """
+    day = ["window_start", "window_end"]
+    crossing = F.col("country") != F.col("shipping_country")
+    base = _with_day(
+        events.where(F.col("country").isNotNull()),
+        "shipping_country",
+        "order_id",
+        crossing.alias("_cross"),
+        F.when(crossing, line_cents(F.col("quantity"), F.col("unit_price"))).alias("_cents"),
+    )
+    per_order = base.groupBy(*day, "shipping_country", "order_id").agg(
+        F.max("_cross").alias("_cross"), F.sum("_cents").alias("_cents")
+    )
+    grouped = per_order.groupBy(*day, "shipping_country").agg(
+        F.count("order_id").alias("orders"),
+        F.count_if(F.col("_cross") & F.col("order_id").isNotNull()).alias("cross_border_orders"),
+        F.sum("_cents").alias("_cents"),
+    )
+    return grouped.select(
+        *day,
+        "shipping_country",
+        F.col("orders").cast("long").alias("orders"),
+        F.col("cross_border_orders").cast("long").alias("cross_border_orders"),
+        F.coalesce(amount_from_cents(F.col("_cents")), F.lit(0.0)).alias("cross_border_revenue"),
+    )
+
+
 def null_profile(df: DataFrame) -> DataFrame:
     """One row holding, under each column's own name, the number of null values in it.
 

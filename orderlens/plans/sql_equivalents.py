@@ -241,3 +241,19 @@ with_day AS (
 SELECT window_start, window_end, category, units_sold, day_units,
        CASE WHEN day_units <> 0 THEN CAST(units_sold AS DOUBLE) / CAST(day_units AS DOUBLE) END AS units_share
 FROM with_day"""
+
+# Per day and shipping country, over lines with a known buyer country: orders, orders with a line
+# shipped outside the buyer's country, and the revenue of such lines.
+DAILY_CROSS_BORDER_ORDERS_SQL = f"""WITH {_CHECKED_CTE},{_daily('valid')},
+lines AS (
+  SELECT *, country <> shipping_country AS crossing FROM daily_lines WHERE country IS NOT NULL
+),
+per_order AS (
+  SELECT window_start, window_end, shipping_country, order_id, bool_or(crossing) AS crossing,
+         sum(CASE WHEN crossing THEN line_cents END) AS cents
+  FROM lines GROUP BY window_start, window_end, shipping_country, order_id
+)
+SELECT window_start, window_end, shipping_country, count(order_id) AS orders,
+       count(*) FILTER (WHERE crossing AND order_id IS NOT NULL) AS cross_border_orders,
+       coalesce(CAST(sum(cents) AS DOUBLE) / 100, 0.0) AS cross_border_revenue
+FROM per_order GROUP BY window_start, window_end, shipping_country"""

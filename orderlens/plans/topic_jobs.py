@@ -17,6 +17,7 @@ from orderlens.operators.metrics import (
     daily_category_revenue,
     daily_country_orders,
     daily_payment_stats,
+    daily_cross_border_orders,
     daily_payment_stats_order_grain,
     null_profile,
 )
@@ -153,3 +154,8 @@ def resent_message_summary_job(spark: SparkSession, source_dir: str) -> DataFram
 def daily_category_units_mix_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and category: units sold and their share of the day's units, over valid topic events."""
     return category_units_mix(daily_category_revenue_exact_job(spark, source_dir))
+
+
+def daily_cross_border_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and shipping country: orders, those shipped outside the buyer's country, and their revenue."""
+    return daily_cross_border_orders(enrich_order_events_job(spark, source_dir))
