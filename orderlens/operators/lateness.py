@@ -57,11 +57,13 @@ def resent_message_summary(messages: DataFrame) -> DataFrame:
     originals first published that day. Both sides are grouped counts that
     combine map-side; no message is joined back to its group, so one value
     repeated a million times (an empty message, say) still spreads evenly.
+    Values are grouped by their SHA-256 digest, so the shuffle moves 32 bytes
+    per message rather than the message itself.
     """
     day = F.to_date("publish_ts").alias("publish_day")
     per_day = messages.groupBy(day).agg(F.count(F.lit(1)).cast("long").alias("messages"))
     originals = (
-        messages.groupBy("value")
+        messages.groupBy(F.unhex(F.sha2(F.col("value"), 256)).alias("_digest"))
         .agg(F.min("publish_ts").alias("publish_ts"))
         .groupBy(day)
         .agg(F.count(F.lit(1)).cast("long").alias("_originals"))
