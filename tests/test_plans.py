@@ -50,3 +50,23 @@ def test_topic_jobs_parse_json_once_without_python(spark, job):
     assert plan.count("from_json") == 1
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,ecommerce-orders)]" in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
+
+
+def test_stream_aggregates_map_side_before_the_state_store(spark, scratch):
+    from orderlens.sources.topic import topic_table_stream
+    from orderlens.streaming.consumer import daily_metric
+
+    stream = topic_table_stream(spark, f"{data_dir('sf0.001')}/topic_messages.parquet")
+    query = (
+        daily_metric(stream, "revenue_by_category")
+        .writeStream.outputMode("update")
+        .format("noop")
+        .option("checkpointLocation", f"{scratch}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    partial = plan.index("partial_sum")
+    assert plan.index("StateStoreSave") < plan.index("StateStoreRestore") < partial
+    assert plan.count("from_json") == 1 and "EvalPython" not in plan
