@@ -2,15 +2,18 @@
 
 from orderlens.operators.enrich import enrich_events, keep_valid_events, with_event_fields
 from orderlens.operators.events import build_order_events, required_fields_filter
+from orderlens.operators.lateness import event_lateness_profile, resent_message_summary
 from orderlens.operators.metrics import (
     daily_category_revenue,
     daily_country_orders,
+    daily_cross_border_orders,
     daily_payment_stats,
     daily_payment_stats_order_grain,
     null_profile,
 )
 from orderlens.operators.reports import (
     category_ranking,
+    category_units_mix,
     payment_distribution,
     payment_distribution_amount,
     stored_event_count,
@@ -32,12 +35,15 @@ from orderlens.operators.validation import (
 __all__ = [
     "build_order_events",
     "category_ranking",
+    "category_units_mix",
     "classify_messages",
     "daily_category_revenue",
     "daily_country_orders",
+    "daily_cross_border_orders",
     "daily_payment_stats",
     "daily_payment_stats_order_grain",
     "enrich_events",
+    "event_lateness_profile",
     "frequent_keys",
     "keep_valid_events",
     "message_rejection_summary",
@@ -46,6 +52,7 @@ __all__ = [
     "payment_distribution_amount",
     "quarantine_rejected_messages",
     "rejected_messages",
+    "resent_message_summary",
     "salted_left_join",
     "required_fields_filter",
     "seeded_sample",
