@@ -2,7 +2,6 @@ from collections import Counter
 
 from comparison import data_dir
 from orderlens.operators.skew import frequent_keys, salted_left_join
-from orderlens.plans import source_jobs
 from orderlens.operators.events import build_order_events
 from orderlens.sources.tables import read_source_tables
 

@@ -1,7 +1,6 @@
 """Decoding of order messages. Every message here is made up for the test."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlens.functions.json_codec import decode_events, decode_typed_records, encode_events
 from orderlens.schemas import EVENT_COLUMNS
