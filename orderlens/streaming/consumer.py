@@ -76,7 +76,10 @@ def start_consumer(
     ``rocksdb_state`` the aggregation state lives in RocksDB, which suits
     state that outgrows executor memory; choose it before the first run, as
     a checkpoint keeps the provider it started with. ``compact_every``
-    compacts each daily table every that-many micro-batches.
+    compacts each daily table every that-many micro-batches. The aggregation
+    state is split into ``spark.sql.shuffle.partitions`` parts when a
+    checkpoint is first created and keeps that split afterwards, so size it
+    for the cluster before the first run.
     """
     spark = messages.sparkSession
     pin_utc(spark)
