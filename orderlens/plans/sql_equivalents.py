@@ -11,7 +11,7 @@ statement here.
 
 from __future__ import annotations
 
-from orderlens.schemas import EVENT_FIELDS
+from orderlens.schemas import EVENT_FIELDS, WIRE_FIELDS
 
 _STRING_JSON_TYPES = "('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE', 'BOOLEAN')"
 _NUMBER_JSON_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE')"
@@ -257,3 +257,13 @@ SELECT window_start, window_end, shipping_country, count(order_id) AS orders,
        count(*) FILTER (WHERE crossing AND order_id IS NOT NULL) AS cross_border_orders,
        coalesce(CAST(sum(cents) AS DOUBLE) / 100, 0.0) AS cross_border_revenue
 FROM per_order GROUP BY window_start, window_end, shipping_country"""
+
+# Order messages decoded against the published field list (the event fields plus the discount code).
+DECODE_TYPED_RECORDS_SQL = (
+    "WITH msg AS (SELECT kafka_partition, kafka_offset, TRY(decode(value)) AS t FROM topic_messages "
+    "WHERE topic = 'ecommerce-orders'),\n"
+    "obj AS (SELECT *, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM msg)\n"
+    "SELECT kafka_partition, kafka_offset, "
+    + ", ".join(_decoded_field(name, type_name) for name, type_name in WIRE_FIELDS)
+    + " FROM obj"
+)

@@ -29,7 +29,7 @@ from orderlens.operators.reports import (
     top_countries_revenue,
 )
 from orderlens.operators.validation import message_rejection_summary, quarantine_rejected_messages
-from orderlens.schemas import EVENT_FIELDS, QUARANTINE_TABLE
+from orderlens.schemas import QUARANTINE_TABLE, WIRE_FIELDS
 from orderlens.session import new_run_folder, pin_utc, spread_over_cores
 from orderlens.sinks.batch_folders import batch_folder
 from orderlens.sources.stored import read_quarantine
@@ -37,8 +37,6 @@ from orderlens.sources.tables import table_path
 from orderlens.sources.topic import read_topic
 
 TOPIC_TABLE = "topic_messages"
-# Fields of an order message as published: the event fields plus the line's discount code.
-WIRE_FIELDS = EVENT_FIELDS[:5] + [("discount_code", "string")] + EVENT_FIELDS[5:]
 
 
 def order_messages(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -61,6 +61,8 @@ EVENT_FIELDS: list[tuple[str, str]] = [
     ("country", "string"),
 ]
 EVENT_SCHEMA = schema_from_fields(EVENT_FIELDS)
+# Fields of an order message as published: the event fields plus the line's discount code.
+WIRE_FIELDS: list[tuple[str, str]] = EVENT_FIELDS[:5] + [("discount_code", "string")] + EVENT_FIELDS[5:]
 EVENT_COLUMNS = [name for name, _ in EVENT_FIELDS]
 
 # Columns added by enrichment; the archive keeps all but processing_time.

@@ -8,6 +8,7 @@ from orderlens.plans import sql_equivalents as sql
 
 BATCH_CASES = [
     (topic_jobs.decode_order_messages_job, sql.DECODE_ORDER_MESSAGES_SQL, False),
+    (topic_jobs.decode_typed_records_job, sql.DECODE_TYPED_RECORDS_SQL, False),
     (topic_jobs.message_null_profile_job, sql.MESSAGE_NULL_PROFILE_SQL, False),
     (topic_jobs.message_rejection_summary_job, sql.MESSAGE_REJECTION_SUMMARY_SQL, False),
     (topic_jobs.quarantine_rejected_messages_job, sql.QUARANTINE_REJECTED_MESSAGES_SQL, False),
