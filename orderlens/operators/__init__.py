@@ -4,6 +4,7 @@ from orderlens.operators.enrich import enrich_events, keep_valid_events, with_ev
 from orderlens.operators.events import build_order_events, required_fields_filter
 from orderlens.operators.lateness import event_lateness_profile, resent_message_summary
 from orderlens.operators.metrics import (
+    daily_brand_revenue,
     daily_category_revenue,
     daily_country_orders,
     daily_cross_border_orders,
@@ -37,6 +38,7 @@ __all__ = [
     "category_ranking",
     "category_units_mix",
     "classify_messages",
+    "daily_brand_revenue",
     "daily_category_revenue",
     "daily_country_orders",
     "daily_cross_border_orders",

@@ -143,6 +143,32 @@ def daily_payment_stats_order_grain(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_brand_revenue(events: DataFrame) -> DataFrame:
+    """Per day and brand: revenue, exact distinct orders and units sold.
+
+    Brands compare as exact text, accents and case included; a null brand
+    (an unknown product) is its own group. Orders are counted exactly,
+    grouping by order first.
+    """
+    day = ["window_start", "window_end"]
+    base = _with_day(
+        events, "brand", "order_id", "quantity", line_cents(F.col("quantity"), F.col("unit_price")).alias("_cents")
+    )
+    per_order = base.groupBy(*day, "brand", "order_id").agg(
+        F.sum("_cents").alias("_cents"), F.sum("quantity").alias("_units")
+    )
+    grouped = per_order.groupBy(*day, "brand").agg(
+        F.sum("_cents").alias("_cents"), F.count("order_id").alias("orders"), F.sum("_units").alias("units_sold")
+    )
+    return grouped.select(
+        *day,
+        "brand",
+        amount_from_cents(F.col("_cents")).alias("total_revenue"),
+        F.col("orders").cast("long").alias("total_orders"),
+        F.col("units_sold").cast("long").alias("total_units_sold"),
+    )
+
+
 def daily_cross_border_orders(events: DataFrame) -> DataFrame:
     """Per day and shipping country: orders, orders shipped outside the buyer's country, and that revenue.
 

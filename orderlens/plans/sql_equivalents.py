@@ -267,3 +267,11 @@ DECODE_TYPED_RECORDS_SQL = (
     + ", ".join(_decoded_field(name, type_name) for name, type_name in WIRE_FIELDS)
     + " FROM obj"
 )
+
+# Per day and brand: revenue, exact distinct orders and units sold.
+DAILY_BRAND_REVENUE_SQL = f"""WITH {_CHECKED_CTE},{_daily('valid')}
+SELECT window_start, window_end, brand,
+       CAST(sum(line_cents) AS DOUBLE) / 100 AS total_revenue,
+       count(DISTINCT order_id) AS total_orders,
+       CAST(sum(quantity) AS BIGINT) AS total_units_sold
+FROM daily_lines GROUP BY window_start, window_end, brand"""

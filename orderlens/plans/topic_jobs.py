@@ -14,6 +14,7 @@ from orderlens.functions.json_codec import decode_events, decode_typed_records
 from orderlens.operators.enrich import enrich_events, keep_valid_events, with_event_fields
 from orderlens.operators.lateness import event_lateness_profile, resent_message_summary
 from orderlens.operators.metrics import (
+    daily_brand_revenue,
     daily_category_revenue,
     daily_country_orders,
     daily_payment_stats,
@@ -157,3 +158,8 @@ def daily_category_units_mix_job(spark: SparkSession, source_dir: str) -> DataFr
 def daily_cross_border_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and shipping country: orders, those shipped outside the buyer's country, and their revenue."""
     return daily_cross_border_orders(enrich_order_events_job(spark, source_dir))
+
+
+def daily_brand_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and brand: revenue, exact distinct orders and units sold, over valid topic events."""
+    return daily_brand_revenue(enrich_order_events_job(spark, source_dir))

@@ -23,6 +23,7 @@ BATCH_CASES = [
     (topic_jobs.event_lateness_profile_job, sql.EVENT_LATENESS_PROFILE_SQL, False),
     (topic_jobs.daily_category_units_mix_job, sql.DAILY_CATEGORY_UNITS_MIX_SQL, False),
     (topic_jobs.daily_cross_border_orders_job, sql.DAILY_CROSS_BORDER_ORDERS_SQL, False),
+    (topic_jobs.daily_brand_revenue_job, sql.DAILY_BRAND_REVENUE_SQL, False),
     (topic_jobs.resent_message_summary_job, sql.RESENT_MESSAGE_SUMMARY_SQL, False),
     (source_jobs.build_order_events_job, sql.ORDER_EVENTS_SQL, False),
     (source_jobs.event_null_profile_job, sql.EVENT_NULL_PROFILE_SQL, False),
