@@ -81,6 +81,9 @@ def start_consumer(
     checkpoint is first created and keeps that split afterwards, so size it
     for the cluster before the first run.
     """
+    unknown = [output for output in outputs if output not in ALL_OUTPUTS]
+    if unknown:
+        raise ValueError(f"unknown consumer outputs {unknown}; expected some of {ALL_OUTPUTS}")
     spark = messages.sparkSession
     pin_utc(spark)
     if rocksdb_state:
@@ -110,9 +113,14 @@ def start_consumer(
 
 
 def await_queries(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to stop; raise the first failure."""
-    for query in queries:
-        query.awaitTermination()
+    """Wait for every query to stop; on a failure, stop the others and raise it."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    finally:
+        for query in queries:
+            if query.isActive:
+                query.stop()
     for query in queries:
         error = query.exception()
         if error is not None:

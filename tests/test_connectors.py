@@ -86,3 +86,12 @@ def test_offsets_stay_unique_across_appends(spark, scratch):
     stored = read_topic(spark, topic)
     assert stored.count() == 2 * messages.count()
     assert stored.select("kafka_offset").distinct().count() == stored.count()
+
+
+def test_unknown_consumer_output_is_rejected(spark, scratch):
+    import pytest
+
+    topic = f"{scratch}/topic"
+    publish_to_folder(order_messages(spark, data_dir("sf0.001")).select("value").limit(5), topic, files=1)
+    with pytest.raises(ValueError):
+        start_consumer(topic_stream(spark, topic), scratch, ["revenue_by_brand"])
