@@ -8,6 +8,8 @@ whole, so a rerun into the same folder leaves one copy of every row.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,9 +32,15 @@ def backfill_daily_metrics(spark: SparkSession, source_dir: str, root: str) -> N
     events = enrich_events(order_events(spark, source_dir, log_counts=True))
     _replace_table(events.select(*ARCHIVE_COLUMNS), f"{root}/{ARCHIVE_TABLE}")
     archive = read_archive(spark, root)
-    _replace_table(daily_category_revenue(archive, exact=True), f"{root}/revenue_by_category")
-    _replace_table(daily_country_orders(archive, exact=True), f"{root}/orders_by_country")
-    _replace_table(daily_payment_stats(archive), f"{root}/payment_method_stats")
+    tables = {
+        "revenue_by_category": daily_category_revenue(archive, exact=True),
+        "orders_by_country": daily_country_orders(archive, exact=True),
+        "payment_method_stats": daily_payment_stats(archive),
+    }
+    # The three tables are independent jobs over the written archive; run them side by side.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        for done in [pool.submit(_replace_table, df, f"{root}/{name}") for name, df in tables.items()]:
+            done.result()
 
 
 def backfill_daily_metrics_job(spark: SparkSession, source_dir: str) -> DataFrame:
