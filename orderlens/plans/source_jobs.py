@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.logs import log_row_count
@@ -18,8 +20,11 @@ def order_events(spark: SparkSession, source_dir: str, log_counts: bool = False,
     ``fmt`` is ``parquet`` for exported tables or ``csv`` for folders of CSV part files.
     """
     tables = read_source_tables(spark, source_dir, fmt)
-    hot_products = frequent_keys(tables["order_lines"], "product_id")
-    hot_customers = frequent_keys(tables["order_headers"], "customer_id")
+    # The two hot-key sketches are small independent jobs; run them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        products = pool.submit(frequent_keys, tables["order_lines"], "product_id")
+        customers = pool.submit(frequent_keys, tables["order_headers"], "customer_id")
+        hot_products, hot_customers = products.result(), customers.result()
     if log_counts:
         tables = {name: log_row_count(df, name) for name, df in tables.items()}
     events = build_order_events(
