@@ -140,8 +140,11 @@ def consume_until_caught_up(
 
 def run_consumer(messages: DataFrame, root: str, outputs: Sequence[str] = ALL_OUTPUTS) -> None:
     """Run the consumer on the steady trigger until any of its queries ends."""
+    streams = messages.sparkSession.streams
+    # Forget queries that ended earlier in this session, so only these count.
+    streams.resetTerminated()
     queries = start_consumer(messages, root, outputs)
-    messages.sparkSession.streams.awaitAnyTermination()
+    streams.awaitAnyTermination()
     for query in queries:
         if query.isActive:
             query.stop()

@@ -95,3 +95,26 @@ def test_unknown_consumer_output_is_rejected(spark, scratch):
     publish_to_folder(order_messages(spark, data_dir("sf0.001")).select("value").limit(5), topic, files=1)
     with pytest.raises(ValueError):
         start_consumer(topic_stream(spark, topic), scratch, ["revenue_by_brand"])
+
+
+def test_run_consumer_stops_every_query_when_one_ends(spark, scratch):
+    import threading
+    import time
+
+    from orderlens.streaming.consumer import run_consumer
+
+    topic = f"{scratch}/topic"
+    publish_to_folder(order_messages(spark, data_dir("sf0.001")).select("value"), topic, files=1)
+    before = {q.id for q in spark.streams.active}
+    runner = threading.Thread(target=run_consumer, args=(topic_stream(spark, topic), scratch), daemon=True)
+    runner.start()
+    deadline = time.time() + 120
+    while len({q.id for q in spark.streams.active} - before) < 4 and time.time() < deadline:
+        time.sleep(0.5)
+    started = [q for q in spark.streams.active if q.id not in before]
+    assert len(started) == 4
+    started[0].processAllAvailable()
+    started[0].stop()
+    runner.join(timeout=120)
+    assert not runner.is_alive()
+    assert not any(q.isActive for q in started)
