@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.source_mix import mix_sources
+from orderlens.llm.toxicity import ChainModel, score_toxicity, train_toxicity_chain
 from orderlens.llm.url_reputation import ALLOW, BLOCK, filter_urls
 
 # Rules of the page filter, by host and path.
@@ -16,12 +19,42 @@ PAGE_RULES = (
     ("net/fr/", BLOCK),
 )
 
+# Documents with at least this probability of being toxic are rejected.
+TOXIC_FROM = 0.5
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def id_remainder(column: str, divisor: int) -> Column:
+    """The remainder of the CRC-32 of an id written as text: a fixed way to hold documents out."""
+    return F.coalesce(F.crc32(F.col(column).cast("string")) % divisor, F.lit(0))
+
+
+def identify_languages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the three quarters that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", id_remainder("doc_id", 4) == 2)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_language(docs.drop("lang"), model).drop("text")
+
+
+def train_on_labels(spark: SparkSession, folder: str) -> ChainModel:
+    """The toxicity chain fitted on the labelled documents of a folder: low quality first, then toxic."""
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("quality").alias("quality"))
+    labels = labels.select("doc_id", "toxic", (1 - F.col("quality")).alias("low_quality"))
+    return train_toxicity_chain(read_table(spark, folder, "documents").select("doc_id", "text"), labels)
+
+
+def score_toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probabilities along the toxicity chain, and the verdict."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, train_on_labels(spark, folder)).drop("text")
+    return scored.withColumn("toxic", F.col("p_toxic") >= TOXIC_FROM)
+
+
 def filter_pages_job(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict on every page's url, by rule or by host reputation."""
     pages = read_table(spark, folder, "pages").select("page_id", "url")
