@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.benchmark_leaks import find_leaks
 from orderlens.llm.language_id import identify_language, train_language_model
+from orderlens.llm.line_dedup import remove_repeated_lines
 from orderlens.llm.source_mix import mix_sources
 from orderlens.llm.toxicity import ChainModel, score_toxicity, train_toxicity_chain
 from orderlens.llm.url_reputation import ALLOW, BLOCK, filter_urls
@@ -65,3 +67,14 @@ def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the source mix takes."""
     mixed = mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
     return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+
+
+def remove_repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the runs of lines that occurred before."""
+    return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def find_benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items found in every document, one row per document and item."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))

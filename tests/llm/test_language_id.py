@@ -22,17 +22,17 @@ def test_codewords_are_far_apart():
 
 def test_held_out_accuracy_and_odd_texts(spark):
     rng = random.Random(3)
-    rows = [(i, made_up_text(rng, lang, rng.randint(15, 60)), lang, "old") for i, lang in enumerate(list(SYLLABLES) * 60)]
+    rows = [(i, made_up_text(rng, lang, rng.randint(15, 60)), lang, "old") for i, lang in enumerate(sorted(SYLLABLES) * 60)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score string")
-    model = train_language_model(docs.where("doc_id % 4 != 2 or lang is null"))
+    model = train_language_model(docs.where("doc_id % 3 != 2"))
     odd = [(900, None), (901, ""), (902, "12 % 34"), (903, "ung " * 2_500_000), (904, "X"), (904, "X")]
-    tested = docs.where("doc_id % 4 = 2").drop("lang").unionByName(spark.createDataFrame(odd, "doc_id long, text string"), True)
+    tested = docs.where("doc_id % 3 = 2").drop("lang").unionByName(spark.createDataFrame(odd, "doc_id long, text string"), True)
     got = identify_language(tested, model).select("doc_id", "lang_pred", "score").collect()
-    assert len(got) == 60 + len(odd)
+    assert len(got) == 80 + len(odd)
     found = {r["doc_id"]: r["lang_pred"] for r in got}
     assert [found[i] for i in (900, 901, 902, 903)] == ["und", "und", "und", "bb"]
     assert found[904] in SYLLABLES
-    assert np.mean([found[i] == lang for i, _, lang, _ in rows if i % 4 == 2]) > 0.95
+    assert np.mean([found[i] == lang for i, _, lang, _ in rows if i % 3 == 2]) > 0.95
     assert all(0 <= r["score"] <= 1 for r in got)
 
 
