@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.benchmark_leaks import find_leaks
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.line_dedup import remove_repeated_lines
+from orderlens.llm.minhash_dedup import near_duplicates
 from orderlens.llm.source_mix import mix_sources
 from orderlens.llm.toxicity import ChainModel, score_toxicity, train_toxicity_chain
 from orderlens.llm.url_reputation import ALLOW, BLOCK, filter_urls
@@ -78,3 +79,8 @@ def find_benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items found in every document, one row per document and item."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return find_leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every document, by the similarity of its word pairs."""
+    return near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"), words_per_shingle=2)

@@ -76,14 +76,17 @@ def remove_repeated_lines(docs: DataFrame, min_words: int = 8, id_column: str =
     fingerprints = docs.select(*owner, F.inline(_windows_column(min_words)(F.col(text_column))))
     fingerprints = materialize(fingerprints, "line-fingerprints")
     shared = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n"), F.max("again").alias("again"))
+    # Written, so that a frequent fingerprint's rows can be split over tasks in the join.
+    shared = materialize(shared.where("n > 1 or again").select("fingerprint"), "line-shared")
     windows = (
         fingerprints.drop("again")
-        .join(shared.where("n > 1 or again").select("fingerprint"), "fingerprint")
+        .join(shared, "fingerprint")
         .select("_id", "_text_hash", F.inline("windows"))
     )
     windows = materialize(windows, "line-windows")
     place = F.struct("_id", "_text_hash", "start")
     first = windows.groupBy("content").agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first != _last")
+    first = materialize(first, "line-first")
     later = windows.join(first.drop("_last"), "content").where(~place.eqNullSafe(F.col("_first")))
     spans = later.groupBy("_id", "_text_hash").agg(F.collect_set(F.struct("start", "stop")).alias("_spans"))
     spans = materialize(spans.withColumnsRenamed({"_id": "_own_id", "_text_hash": "_own_hash"}), "line-spans")
