@@ -8,9 +8,11 @@ the share of equal fields, corrected for chance, drops hopeless candidates, and
 the full shingle sets decide on the rest.
 
 Documents with equal sets are one class. In each band's bucket, every class is
-compared with the least one; classes that end up in another component than most
-of their bucket are compared with all of it. So no link between components is
-lost, and a large group of copies costs no more than a pass over its members.
+compared with the least one. The strays, which end up in another component than
+most of their bucket, are then compared with all of it by signature: first the
+most similar class of each other component is checked, then every likely one of
+the components still apart. So no link between components is lost, while the
+pairs within a component are never listed.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ from orderlens.llm.tokens import ngram_hashes, text_blocks, word_hashes
 # With 32 bands of 5 minima, a pair of similarity 0.8 is missed three times in a million.
 BANDS, ROWS = 32, 5
 LOW_BITS = 4
+# Four standard deviations of the estimate: pairs estimated further below the threshold are not checked.
+MARGIN = 0.13
+# Members of a bucket that are compared with its strays in one go.
+SLICE = 4096
 _FIELDS = 0x1111111111111111
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
@@ -68,7 +74,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     differ = a ^ b
     differ |= differ >> np.uint64(2)
     differ |= differ >> np.uint64(1)
-    equal = 1 - np.bitwise_count(differ & np.uint64(_FIELDS)).sum(axis=1) / (BANDS * ROWS)
+    equal = 1 - np.bitwise_count(differ & np.uint64(_FIELDS)).sum(axis=-1) / (BANDS * ROWS)
     chance = 0.5**LOW_BITS
     return (equal - chance) / (1 - chance)
 
@@ -109,6 +115,44 @@ def band_buckets(rows: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
+def _likely_partners(least: float):
+    """From strays and the members of their buckets, the likely pairs of different components.
+
+    Rows come sorted by bucket, slice and kind: strays (0), then members (1), of
+    which only a block is held at a time.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, strays = None, ()
+        for batch in batches:
+            bucket, part, kind, node, component = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
+            signature = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint64).reshape(len(node), -1)
+            changes = (np.diff(bucket) != 0) | (np.diff(part) != 0) | (np.diff(kind) != 0)
+            cuts = [0, *(np.flatnonzero(changes) + 1), len(node)] if len(node) else []
+            found = []
+            for low, high in zip(cuts, cuts[1:]):
+                own = (node[low:high], component[low:high], signature[low:high])
+                key = (bucket[low], part[low])
+                if kind[low] == 0:
+                    strays = tuple(map(np.concatenate, zip(strays, own))) if key == held else own
+                    held = key
+                elif key == held:
+                    found += _compare_blocks(strays, own, least)
+            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["stray", "node", "other", "estimate"])
+
+    return compare
+
+
+def _compare_blocks(strays: tuple, members: tuple, least: float) -> Iterator[tuple]:
+    for i in range(0, len(strays[0]), 256):
+        for j in range(0, len(members[0]), 1024):
+            (a, own, x), (b, other, y) = ([c[i : i + 256] for c in strays], [c[j : j + 1024] for c in members])
+            similar = estimate(x[:, None], y[None])
+            s, m = np.nonzero((similar >= least) & (own[:, None] != other[None]))
+            yield a[s], b[m], other[m], similar[s, m]
+
+
 def _estimated(a: pa.Array, b: pa.Array) -> pa.Array:
     rows = [np.frombuffer(b"".join(x.to_pylist()), np.uint64).reshape(len(x), -1) for x in (a, b)]
     return pa.array(estimate(*rows))
@@ -152,8 +196,7 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
     def confirm(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(classes.select(F.col("node").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-        # Five standard deviations of the estimate below the threshold.
-        likely = F.arrow_udf(_estimated, "double")("signature_a", "signature_b") >= percent / 100 - 0.17
+        likely = F.arrow_udf(_estimated, "double")("signature_a", "signature_b") >= percent / 100 - MARGIN
         pairs = materialize(pairs.where(likely).select("a", "b"), "minhash-pairs")
         for side in ("a", "b"):
             pairs = pairs.join(passages.select(F.col("node").alias(side), F.col("text").alias(f"text_{side}")), side)
@@ -162,17 +205,14 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
 
     first_pairs = materialize(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "minhash-stars")
     links = confirm(first_pairs)
-    placed = members.join(connected_components(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    placed = materialize(placed, "minhash-placed")
-    counts = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    main = counts.agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n")).where("n > 1")
-    strays = placed.join(materialize(main.select("bucket", F.col("main.component").alias("main")), "minhash-main"), "bucket").where("component != main")
-    strays = strays.select("bucket", F.col("node").alias("stray"), F.col("component").alias("other"))
-    pairs = placed.join(materialize(strays, "minhash-strays"), "bucket").where("component != other")
-    pairs = pairs.select(F.greatest("node", "stray").alias("a"), F.least("node", "stray").alias("b")).distinct()
-    more = confirm(pairs.join(first_pairs, ["a", "b"], "left_anti"))
-
-    linked = connected_components(links.unionByName(more))
+    for nearest_only in (True, False):
+        partners = _partners_of_strays(members, classes, connected_components(links), percent / 100 - MARGIN)
+        if nearest_only:
+            partners = partners.groupBy("stray", "other").agg(F.max_by("node", F.struct("estimate", "node")).alias("node"))
+        pairs = partners.select(F.greatest("node", "stray").alias("a"), F.least("node", "stray").alias("b")).distinct()
+        links = links.unionByName(confirm(pairs))
+
+    linked = connected_components(links)
     rooted = classes.join(linked, "node", "left").select("node", "one", F.coalesce("component", "node").alias("root"))
     rooted = materialize(rooted, "minhash-rooted")
     least_ids = materialize(rooted.groupBy("root").agg(F.min("one.doc").alias("component_id")), "minhash-least")
@@ -180,6 +220,24 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
     return signed.join(named, F.col("set_key") == F.col("node"), "left").select("doc", "text_hash", "n_shingles", "root", "component_id")
 
 
+def _partners_of_strays(members: DataFrame, classes: DataFrame, linked: DataFrame, least: float) -> DataFrame:
+    """Likely links (``stray``, ``node``, ``other``, ``estimate``) between the components that share a bucket."""
+    placed = members.join(linked, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = materialize(placed, "minhash-placed")
+    counts = placed.groupBy("bucket", "component").count().groupBy("bucket")
+    mixed = counts.agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"), F.sum("count").alias("size"))
+    mixed = mixed.where("n > 1").select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("size") / SLICE).alias("slices"))
+    placed = placed.join(materialize(mixed, "minhash-mixed"), "bucket").join(classes.select("node", "signature"), "node")
+    placed = materialize(placed, "minhash-mixed-members")
+    member = placed.select("bucket", F.pmod(F.xxhash64("node"), "slices").alias("slice"), F.lit(1).alias("kind"), "node", "component", "signature")
+    stray = placed.where("component != main").select(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.lit(0).alias("kind"), "node", "component", "signature"
+    )
+    rows = stray.unionByName(member).repartition("bucket", "slice").sortWithinPartitions("bucket", "slice", "kind")
+    found = rows.mapInArrow(_likely_partners(least), "stray long, node long, other long, estimate double")
+    return materialize(found, "minhash-partners")
+
+
 def near_duplicates(
     docs: DataFrame, similarity: float = 0.8, words_per_shingle: int = 5, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
