@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.benchmark_leaks import find_leaks
+from orderlens.llm.embedding_dedup import near_duplicate_vectors
+from orderlens.llm.katz_model import score_texts
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.line_dedup import remove_repeated_lines
 from orderlens.llm.minhash_dedup import near_duplicates
@@ -84,3 +86,15 @@ def find_benchmark_leaks_job(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate component of every document, by the similarity of its word pairs."""
     return near_duplicates(read_table(spark, folder, "documents").select("doc_id", "text"), words_per_shingle=2)
+
+
+def near_duplicate_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of every embedding, and its number of links."""
+    return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def score_texts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The language model's score of every document, learned from the six sevenths that are not held out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    scores = score_texts(docs, id_remainder("doc_id", 7) != 2)
+    return scores.withColumn("held_out", id_remainder("doc_id", 7) == 2)
