@@ -11,6 +11,7 @@ from orderlens.llm.katz_model import score_texts
 from orderlens.llm.language_id import identify_language, train_language_model
 from orderlens.llm.line_dedup import remove_repeated_lines
 from orderlens.llm.minhash_dedup import near_duplicates
+from orderlens.llm.repeated_text import remove_repeated_text
 from orderlens.llm.source_mix import mix_sources
 from orderlens.llm.toxicity import ChainModel, score_toxicity, train_toxicity_chain
 from orderlens.llm.url_reputation import ALLOW, BLOCK, filter_urls
@@ -98,3 +99,9 @@ def score_texts_job(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scores = score_texts(docs, id_remainder("doc_id", 7) != 2)
     return scores.withColumn("held_out", id_remainder("doc_id", 7) == 2)
+
+
+def remove_repeated_text_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated strings of 400 bytes leaves of every document, as a digest."""
+    kept = remove_repeated_text(read_table(spark, folder, "documents").select("doc_id", "text"), 400)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
