@@ -90,7 +90,8 @@ def decode_typed_records(
 def encode_events(events: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One UTF-8 JSON object per row in a binary ``value`` column.
 
-    Missing values are written as JSON ``null``; numbers keep full precision.
+    Missing values, NaN included, are written as JSON ``null``; numbers keep full precision.
     """
-    payload = F.to_json(F.struct(*[F.col(c) for c in columns]), JSON_WRITE_OPTIONS)
+    fields = [_finite_or_null(F.col(c), events.schema[c].dataType).alias(c) for c in columns]
+    payload = F.to_json(F.struct(*fields), JSON_WRITE_OPTIONS)
     return events.select(payload.cast("binary").alias("value"))

@@ -32,7 +32,9 @@ SKETCH_LG_K = 12
 
 def approx_distinct(column: str):
     """Approximate number of distinct non-null values of ``column``, as a long."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(column), SKETCH_LG_K))
+    # The sketch skips empty text, so it gets hashes; a null stays null and isn't counted.
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K))
 
 
 def _with_day(events: DataFrame, *columns) -> DataFrame:

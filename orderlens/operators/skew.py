@@ -72,13 +72,11 @@ def salted_left_join(
     """``left.join(right, key, "left")`` with each hot key's rows spread over ``buckets`` tasks.
 
     ``salt_columns`` (default: all left columns) feed the hash that picks a
-    left row's bucket. The result equals the plain left join, row for row.
+    left row's bucket. Null keys match nothing and are spread as well. The result equals the plain left join, row for row.
     """
-    if not hot_keys:
-        return left.join(right, on=key, how="left")
-    is_hot = F.col(key).isin(list(hot_keys))
+    is_hot = F.col(key).isin(list(hot_keys)) if hot_keys else F.lit(False)
     hashed = F.xxhash64(*[F.col(c) for c in (salt_columns or left.columns)])
-    salted_left = left.withColumn(_SALT, F.when(is_hot, F.pmod(hashed, F.lit(buckets))).otherwise(F.lit(0)).cast("long"))
+    salted_left = left.withColumn(_SALT, F.when(is_hot | F.col(key).isNull(), F.pmod(hashed, F.lit(buckets))).otherwise(F.lit(0)).cast("long"))
     copies = F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
         F.array(F.lit(0).cast("long"))
     )

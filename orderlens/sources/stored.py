@@ -3,9 +3,9 @@
 Keyed tables are stored as a log of micro-batch folders, ``batch_id=N``, each
 holding the rows that batch inserted or replaced. A key's current row is its
 row from the highest batch id. Compaction writes the resolved table as of
-batch N beside the log, in ``<table>_snapshots/upto=N``; a reader then takes
-the newest snapshot and only the batches after it, which partition pruning
-finds without listing the older folders' files. The event archive and the
+batch N inside the table's folder, in ``_snapshots/upto=N``, so that replacing
+the table removes it, too. A reader takes the newest finished snapshot and only
+the batches after it. The event archive and the
 quarantine table are stored in the same folder layout, and every folder's
 rows count once.
 """
@@ -83,13 +83,15 @@ def _read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 def snapshot_path(path: str) -> str:
     """The folder that holds the compacted snapshots of the keyed table at ``path``."""
-    return f"{path.rstrip('/')}_snapshots"
+    return f"{path.rstrip('/')}/_snapshots"
 
 
-def latest_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> int | None:
-    """The batch id of the newest compacted snapshot of the table at ``path``, if any."""
-    snapshots = _read_partitioned(spark, snapshot_path(path), schema, SNAPSHOT_COLUMN)
-    return snapshots.agg(F.max(SNAPSHOT_COLUMN)).first()[0]
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The batch id of the newest finished snapshot of the table at ``path``, if any."""
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{snapshot_path(path)}/{SNAPSHOT_COLUMN}=*/_SUCCESS")
+    system = pattern.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    finished = [f.getPath().getParent().getName() for f in system.globStatus(pattern) or []]
+    return max((int(name.partition("=")[2]) for name in finished), default=None)
 
 
 def _latest_rows(rows: DataFrame, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -112,13 +114,10 @@ def read_keyed_table(
     log = _read_batches(spark, path, schema)
     if upto is not None:
         log = log.where(F.col(BATCH_COLUMN) <= upto)
-    snapshot_id = latest_snapshot(spark, path, schema)
+    snapshot_id = latest_snapshot(spark, path)
     if snapshot_id is not None and (upto is None or snapshot_id <= upto):
-        snapshot = (
-            _read_partitioned(spark, snapshot_path(path), schema, SNAPSHOT_COLUMN)
-            .where(F.col(SNAPSHOT_COLUMN) == snapshot_id)
-            .withColumnRenamed(SNAPSHOT_COLUMN, BATCH_COLUMN)
-        )
+        snapshot = spark.read.schema(schema).parquet(f"{snapshot_path(path)}/{SNAPSHOT_COLUMN}={snapshot_id}")
+        snapshot = snapshot.withColumn(BATCH_COLUMN, F.lit(snapshot_id).cast("long"))
         log = snapshot.unionByName(log.where(F.col(BATCH_COLUMN) > snapshot_id))
     return _latest_rows(log, keys, schema)
 
@@ -132,7 +131,7 @@ def compact_keyed_table(spark: SparkSession, path: str, keys: list[str], schema:
     Nothing is deleted.
     """
     newest = _read_batches(spark, path, schema).agg(F.max(BATCH_COLUMN)).first()[0]
-    if newest is None or newest == latest_snapshot(spark, path, schema):
+    if newest is None or newest == latest_snapshot(spark, path):
         return newest
     current = read_keyed_table(spark, path, keys, schema, upto=newest)
     current.write.mode("overwrite").parquet(f"{snapshot_path(path)}/{SNAPSHOT_COLUMN}={newest}")

@@ -113,18 +113,19 @@ def start_consumer(
 
 
 def await_queries(queries: Sequence[StreamingQuery]) -> None:
-    """Wait for every query to stop; on a failure, stop the others and raise it."""
+    """Wait for every query to stop; as soon as one fails, stop the others and raise its error."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        waiting = list(queries)
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(0.2)]
     finally:
-        for query in queries:
-            if query.isActive:
-                query.stop()
+        _stop(queries)
+
+
+def _stop(queries: Sequence[StreamingQuery]) -> None:
     for query in queries:
-        error = query.exception()
-        if error is not None:
-            raise RuntimeError(f"streaming query {query.id} failed: {error}")
+        if query.isActive:
+            query.stop()
 
 
 def consume_until_caught_up(
@@ -138,14 +139,17 @@ def consume_until_caught_up(
     await_queries(start_consumer(messages, root, outputs, CATCH_UP_TRIGGER, quarantine, compact_every=compact_every))
 
 
-def run_consumer(messages: DataFrame, root: str, outputs: Sequence[str] = ALL_OUTPUTS) -> None:
-    """Run the consumer on the steady trigger until any of its queries ends."""
-    streams = messages.sparkSession.streams
-    # Forget queries that ended earlier in this session, so only these count.
-    streams.resetTerminated()
-    queries = start_consumer(messages, root, outputs)
-    streams.awaitAnyTermination()
-    for query in queries:
-        if query.isActive:
-            query.stop()
-    await_queries(queries)
+def run_consumer(
+    messages: DataFrame, root: str, outputs: Sequence[str] = ALL_OUTPUTS, compact_every: int | None = None
+) -> None:
+    """Run the consumer on the steady trigger until one of its own queries ends; then stop the others.
+
+    The error of a failed query is raised. ``compact_every`` compacts the stored
+    daily tables after so many micro-batches.
+    """
+    queries = start_consumer(messages, root, outputs, compact_every=compact_every)
+    try:
+        while not any(query.awaitTermination(0.5) for query in queries):
+            pass
+    finally:
+        _stop(queries)
