@@ -71,11 +71,13 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     seen = np.zeros((len(letters), n + 1), np.int32)
     for i, letter in enumerate(letters):
         np.cumsum(before == letter, out=seen[i, 1:])
+    seen = np.ascontiguousarray(seen.T)  # what is read together lies together
     known = np.zeros(n + 1, bool)  # boundaries to the suffix before that share fewer than ``length`` bytes
     known[: len(texts)] = known[first] = known[n] = True
     edges = np.flatnonzero(known)
     for _ in range(length - 1):
-        reached = (first[:, None] + seen[:, edges])[seen[:, edges] < counts[:, None]]
+        ahead = seen[edges]
+        reached = (first + ahead)[ahead < counts]
         edges = np.unique(reached[~known[reached]])
         if not len(edges):
             break
