@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.storage import materialize
 
-GRAM = 16
+# Rows of the transform whose letter counts are kept relative to the first of them.
+BLOCK = 128
 # Bytes of the texts that are transformed together; a single anchor's stretches may make a longer one.
 TRANSFORM_BYTES = 1 << 18
 
@@ -35,11 +36,12 @@ def stretches(data: bytes, length: int) -> list[tuple[int, int, int]]:
     """(anchor hash, start, stop) of the stretches of a text; together they hold each string of ``length`` bytes once."""
     if len(data) < length:
         return []
-    grams = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1)
-    for shift in (1, 2, 4, 8):  # hashes of 2, 4, 8 and 16 bytes
-        grams = (grams[:-shift] * np.uint64(0x9E3779B97F4A7C15)) ^ (grams[shift:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
+    grams, size = np.frombuffer(data, np.uint8).astype(np.uint64) + np.uint64(1), 1
+    while size * 6 <= length:  # hashes of 2, 4, 8 bytes and so on; long anchors are seldom equal by chance
+        grams = (grams[:-size] * np.uint64(0x9E3779B97F4A7C15)) ^ (grams[size:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
+        size *= 2
     places = ((grams >> np.uint64(20)) << np.uint64(32)) | np.arange(len(grams), dtype=np.uint64)
-    window, size = length - GRAM + 1, 1
+    window, size = length - size + 1, 1
     while size * 2 <= window:
         places, size = np.minimum(places[:-size], places[size:]), size * 2
     if window > size:
@@ -50,33 +52,50 @@ def stretches(data: bytes, length: int) -> list[tuple[int, int, int]]:
     return list(zip(grams[at[starts]].view(np.int64).tolist(), starts.tolist(), stops.tolist()))
 
 
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the keys, and the rank of each; equal keys have equal ranks."""
+    order, rank = np.argsort(keys), np.empty(len(keys), np.int64)
+    placed = keys[order]
+    rank[order] = np.append(0, placed[1:] != placed[:-1]).cumsum()
+    return order, rank
+
+
+def _counts_before(before: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """How often each letter comes before a row: the counts up to the row's block, and those within the block."""
+    rows = np.flatnonzero(before >= letters[0])
+    inner = np.zeros((len(before) // BLOCK + 1, BLOCK, len(letters)), np.uint8)
+    inner.reshape(-1, len(letters))[rows + 1, np.searchsorted(letters, before[rows])] = 1
+    np.cumsum(inner, axis=1, dtype=np.uint8, out=inner)
+    blocks = inner[:, -1].cumsum(axis=0, dtype=np.int32) - inner[:, -1]
+    return blocks, inner.reshape(-1, len(letters))
+
+
 def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     """For each text, where strings of ``length`` bytes start that also start elsewhere in ``texts``."""
     ends = np.cumsum([len(t) + 1 for t in texts])
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
     joined[ends - 1] = np.arange(len(texts))  # a different end for each text, below all bytes
-    n, step = len(joined), 1
-    order = np.argsort(joined, kind="stable")
-    rank = np.unique(joined, return_inverse=True)[1]
-    while rank.max() < n - 1:  # sort the suffixes by twice as many bytes each time
+    n, symbols = len(joined), len(texts) + 256
+    step = max(1, int(62 / np.log2(symbols)))  # as many symbols as fit into one number
+    key = np.zeros(n, np.int64)
+    for i in range(step):
+        key *= symbols
+        key[: n - i] += joined[i:]
+    order, rank = _sorted(key)
+    while step < length and rank[order[-1]] < n - 1:  # sort the suffixes by twice as many bytes each time
         key = rank * (n + 1)
         key[:-step] += rank[step:] + 1
-        order = np.argsort(key, kind="stable")
-        changes = np.append(0, np.diff(key[order]) != 0).cumsum()
-        rank[order] = changes
+        order, rank = _sorted(key)
         step *= 2
     before = joined[order - 1]
     letters, counts = np.unique(joined[joined >= len(texts)], return_counts=True)
     first = np.cumsum(counts) - counts + len(texts)
-    seen = np.zeros((len(letters), n + 1), np.int32)
-    for i, letter in enumerate(letters):
-        np.cumsum(before == letter, out=seen[i, 1:])
-    seen = np.ascontiguousarray(seen.T)  # what is read together lies together
+    blocks, inner = _counts_before(before, letters)
     known = np.zeros(n + 1, bool)  # boundaries to the suffix before that share fewer than ``length`` bytes
     known[: len(texts)] = known[first] = known[n] = True
     edges = np.flatnonzero(known)
     for _ in range(length - 1):
-        ahead = seen[edges]
+        ahead = blocks[edges // BLOCK] + inner[edges]
         reached = (first + ahead)[ahead < counts]
         edges = np.unique(reached[~known[reached]])
         if not len(edges):
