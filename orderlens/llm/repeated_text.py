@@ -6,8 +6,8 @@ occur more than once can hold repeats, and stretches of different anchors need
 not meet. The stretches of some anchors are joined into one text, and a
 Burrows-Wheeler transform of it gives the common prefixes of neighbouring
 suffixes by breadth-first backward extension: from the boundaries between
-suffixes that share ``n`` bytes follow those that share ``n + 1``. It stops at
-``length``; suffixes without a boundary by then start with a repeated string.
+suffixes that share ``n`` bytes follow those that share ``n + 1``. It begins with
+the few bytes that the first rounds of sorting compare and stops at ``length``; suffixes without a boundary by then start with a repeated string.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from orderlens.llm.storage import materialize
 # Rows of the transform whose letter counts are kept relative to the first of them.
 BLOCK = 128
 # Bytes of the texts that are transformed together; a single anchor's stretches may make a longer one.
-TRANSFORM_BYTES = 1 << 18
+TRANSFORM_BYTES = 1 << 16
 
 
 def _hash(data: bytes) -> int:
@@ -52,12 +52,13 @@ def stretches(data: bytes, length: int) -> list[tuple[int, int, int]]:
     return list(zip(grams[at[starts]].view(np.int64).tolist(), starts.tolist(), stops.tolist()))
 
 
-def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the keys, and the rank of each; equal keys have equal ranks."""
+def _sorted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the keys, the rank of each, and where in the order a new key begins; equal keys have equal ranks."""
     order, rank = np.argsort(keys), np.empty(len(keys), np.int64)
     placed = keys[order]
-    rank[order] = np.append(0, placed[1:] != placed[:-1]).cumsum()
-    return order, rank
+    begins = np.append(True, placed[1:] != placed[:-1])
+    rank[order] = begins.cumsum() - 1
+    return order, rank, begins
 
 
 def _counts_before(before: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -76,35 +77,37 @@ def repeated_starts(texts: list[bytes], length: int) -> list[np.ndarray]:
     joined = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + len(texts)
     joined[ends - 1] = np.arange(len(texts))  # a different end for each text, below all bytes
     n, symbols = len(joined), len(texts) + 256
-    step = max(1, int(62 / np.log2(symbols)))  # as many symbols as fit into one number
+    step = max(1, min(length, int(62 / np.log2(symbols))))  # as many symbols as fit into one number
     key = np.zeros(n, np.int64)
     for i in range(step):
         key *= symbols
         key[: n - i] += joined[i:]
-    order, rank = _sorted(key)
+    order, rank, begins = _sorted(key)
+    known, edges, shared = begins, np.flatnonzero(begins), step  # where suffixes begin that share fewer bytes with the one before
     while step < length and rank[order[-1]] < n - 1:  # sort the suffixes by twice as many bytes each time
         key = rank * (n + 1)
         key[:-step] += rank[step:] + 1
-        order, rank = _sorted(key)
+        order, rank, begins = _sorted(key)
         step *= 2
+        if step <= length // 8:
+            known, edges, shared = begins, np.flatnonzero(begins & ~known), step
     before = joined[order - 1]
     letters, counts = np.unique(joined[joined >= len(texts)], return_counts=True)
     first = np.cumsum(counts) - counts + len(texts)
     blocks, inner = _counts_before(before, letters)
-    known = np.zeros(n + 1, bool)  # boundaries to the suffix before that share fewer than ``length`` bytes
-    known[: len(texts)] = known[first] = known[n] = True
-    edges = np.flatnonzero(known)
-    for _ in range(length - 1):
+    known = np.append(known, True)
+    for _ in range(length - shared):
         ahead = blocks[edges // BLOCK] + inner[edges]
         reached = (first + ahead)[ahead < counts]
-        edges = np.unique(reached[~known[reached]])
+        edges = np.sort(reached[~known[reached]])
         if not len(edges):
             break
+        edges = edges[np.append(True, edges[1:] != edges[:-1])]
         known[edges] = True
     same = np.flatnonzero(~known)
     found = np.unique(np.concatenate([order[same], order[same - 1]])) if len(same) else np.zeros(0, np.int64)
-    owner = np.searchsorted(ends, found, "right")
-    return [found[owner == i] - (ends[i] - len(t) - 1) for i, t in enumerate(texts)]
+    parts = np.split(found, np.searchsorted(found, ends[:-1]))
+    return [part - (end - len(text) - 1) for part, end, text in zip(parts, ends, texts)]
 
 
 def _runs(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
