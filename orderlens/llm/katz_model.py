@@ -4,43 +4,144 @@ Counts are discounted by Good-Turing's estimate. What a context's seen words
 leave over goes to the words not seen after it, in proportion to their
 probability without context; backoff weights make the probabilities after every
 context add up to 1. Without context, the mass left over is that of one unknown
-word. The tables are partitioned by n-gram, and texts meet them in joins.
+word.
+
+Texts are read in blocks of some megabytes. A block holds each of its n-grams
+once and sends them, dealt by hash, to the table of counts, which answers with
+the counts in the whole corpus. The first block to hold a pair adds it to its
+context's sums, so that each distinct pair counts once in the backoff weights.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.storage import materialize
 from orderlens.llm.tokens import text_blocks, word_hashes
 
-# Counts up to this one are discounted.
+# Counts up to this one are discounted; of larger ones SPARE is taken off, so that every context leaves something over.
 MAX_DISCOUNTED = 5
-END = -1
+SPARE = 0.1
+END = np.uint64(0)
+# Tokens and texts of a block; a single longer text makes a larger one.
+BLOCK_TOKENS, BLOCK_TEXTS = 4_000_000, 500_000
+# Tokens of the corpus for each part of the table of counts.
+PART_TOKENS = 4_000_000
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Whole numbers as compressed bytes, all first bytes before all second ones."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``squeeze`` was given."""
+    planes = pa.decompress(data[8:], int.from_bytes(data[:8], "little"), "zstd", asbytes=True)
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _one_row(columns: dict[str, pa.Array]) -> pa.Table:
+    """A table of one row that holds each array as a list."""
+    return pa.table({name: pa.ListArray.from_arrays([0, len(c)], c) for name, c in columns.items()})
+
+
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From rows of id, training flag and text: blocks of texts as places in the sorted hashes of their words."""
+    made = 0
 
+    def block(held: list[tuple]) -> pa.RecordBatch:
+        nonlocal made
+        made += 1
+        ids, train, lengths, tokens = zip(*held)
+        words, places = np.unique(np.concatenate(tokens), return_inverse=True)
+        lists = _one_row({"ids": pa.concat_arrays(ids), "train": pa.concat_arrays(train)})
+        columns = {"lengths": np.concatenate(lengths).astype(np.int32), "words": np.diff(words, prepend=END), "tokens": places.astype(np.int32)}
+        table = lists.add_column(0, "block", pa.array([(TaskContext.get().partitionId() << 32) + made]))
+        for name, values in columns.items():
+            table = table.append_column(name, pa.array([squeeze(values)]))
+        return table.append_column("n_tokens", pa.array([len(places)])).to_batches()[0]
 
-def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows of document key, training flag and text, each document's distinct word pairs with their counts."""
+    held, size, rows = [], 0, 0
     for batch in batches:
-        for first, block in text_blocks(batch.column(2), 2 << 20):
-            words, bounds = word_hashes(block)
-            words = np.insert(words.view(np.int64), bounds[1:], END)  # the end of a text is also what comes before the next
-            owner = np.repeat(np.arange(len(block)), np.diff(bounds) + 1)
-            before = np.concatenate([[END], words[:-1]])
-            order = np.lexsort((words, before, owner))
-            words, before, owner = words[order], before[order], owner[order]
-            new = np.ones(len(words), bool)
-            new[1:] = (np.diff(owner) != 0) | (before[1:] != before[:-1]) | (words[1:] != words[:-1])
-            at = np.flatnonzero(new)
-            counts = np.diff(np.append(at, len(words)))
-            keys = [batch.column(c).slice(first, len(block)).take(pa.array(owner[at])) for c in (0, 1)]
-            columns = [*keys, pa.array(before[at]), pa.array(words[at]), pa.array(counts)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc", "train", "context", "word", "n"])
+        for first, texts in text_blocks(batch.column(2), 2 << 20):
+            words, bounds = word_hashes(texts)
+            tokens = np.insert(np.maximum(words, 1), bounds[1:], END)
+            held.append((batch.column(0).slice(first, len(texts)), batch.column(1).slice(first, len(texts)), np.diff(bounds) + 1, tokens))
+            size, rows = size + len(tokens), rows + len(texts)
+            if size >= BLOCK_TOKENS or rows >= BLOCK_TEXTS:
+                yield block(held)
+                held, size, rows = [], 0, 0
+    if held:
+        yield block(held)
+
+
+class _Block:
+    """A block's words, tokens and distinct pairs."""
+
+    def __init__(self, lengths: bytes, words: bytes, tokens: bytes):
+        self.lengths = unsqueeze(lengths, np.int32)
+        self.words = np.cumsum(unsqueeze(words, np.uint64), dtype=np.uint64)
+        self.tokens = unsqueeze(tokens, np.int32)
+        self.before = np.append(np.int32(0), self.tokens[:-1])  # the end of a text, word 0, is also what comes before the next
+        hashes = self.words * np.uint64(0x9E3779B97F4A7C15)
+        hashes = ((hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F))[self.before] + self.words[self.tokens]
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        self.pairs, self.one, self.pair = np.unique(hashes, return_index=True, return_inverse=True)
+
+
+def _bounds(parts: int) -> np.ndarray:
+    """Where in the range of hashes the parts after the first begin."""
+    return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
+
+
+def _send_ngrams(parts: int):
+    """From blocks: for each order and part of the table of counts, the n-grams and how often training texts hold them."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                block = _Block(row["lengths"], row["words"], row["tokens"])
+                train = np.repeat(np.array(row["train"], bool), block.lengths)
+                for order, keys, places in ((1, block.words, block.tokens), (2, block.pairs, block.pair)):
+                    counts = np.bincount(places[train], minlength=len(keys)).astype(np.int64)
+                    cuts = np.searchsorted(keys, _bounds(parts))
+                    sent = [(p, k, n) for p, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
+                    part, keys_, counts_ = zip(*sent)
+                    columns = [[order] * len(sent), part, [row["block"]] * len(sent)]
+                    columns += [[squeeze(np.diff(k, prepend=END)) for k in keys_], [squeeze(n) for n in counts_]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["order", "part", "block", "ngrams", "counts"])
+
+    return send
+
+
+_COUNTED = "order long, part long, block long, counts binary, frequencies array<long>, tokens long"
+
+
+def _count(table: pa.Table) -> pa.Table:
+    """For one part of the table of counts, each block's n-grams with their counts in the whole corpus.
+
+    A count is doubled, and one more where the block is the first to hold the
+    n-gram. The first row has the part's number of n-grams by count, and their sum.
+    """
+    keys = [np.cumsum(unsqueeze(k.as_py(), np.uint64), dtype=np.uint64) for k in table["ngrams"]]
+    own = np.concatenate([unsqueeze(c.as_py(), np.int64) for c in table["counts"]])
+    _, one, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    counts = np.bincount(places, own).astype(np.int64)
+    found = counts[places] * 2
+    found[one] += 1
+    answers = [squeeze(c) for c in np.split(found, np.cumsum([len(k) for k in keys])[:-1])]
+    frequencies = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3).tolist()
+    rest = len(answers) - 1
+    result = table.select(["order", "part", "block"]).append_column("counts", pa.array(answers, pa.binary()))
+    result = result.append_column("frequencies", pa.array([frequencies] + [None] * rest, pa.list_(pa.int64())))
+    return result.append_column("tokens", pa.array([int(counts.sum())] + [None] * rest, pa.int64()))
 
 
 def discounts(frequencies: dict[int, int]) -> list[float]:
@@ -60,14 +161,54 @@ def discounts(frequencies: dict[int, int]) -> list[float]:
     return [1 - part / r for r in range(1, MAX_DISCOUNTED + 1)]
 
 
-def _discounted(count: Column, factors: list[float]) -> Column:
-    table = F.array(*[F.lit(f) for f in factors])
-    return count * F.when(count > MAX_DISCOUNTED, F.lit(1.0)).otherwise(F.element_at(table, F.greatest(count, F.lit(1)).cast("int")))
+def taken_off(frequencies: list[int]) -> np.ndarray:
+    """What is taken off each count from 0 to ``MAX_DISCOUNTED``, and off all larger ones."""
+    factors = discounts(dict(enumerate(frequencies[: MAX_DISCOUNTED + 2])))
+    return np.array([0.0, *[r * (1 - d) for r, d in enumerate(factors, 1)], SPARE])
+
+
+_SCORED = """block long, docs array<struct<place:int,id:{},n_tokens:long,n_known:long,base_score:double,score:double>>,
+    sums array<struct<context:long,left:double,seen:double>>, unseen array<struct<place:int,context:long,n:long,total:long>>"""
+
 
+def _score(words_off: np.ndarray, pairs_off: np.ndarray, tokens: int, known: int, unknown: float) -> Callable:
+    """From a block and its counts: its texts' scores without backoff weights, its part of their sums, and where they are due."""
 
-def _frequencies(counts: DataFrame, column: str) -> dict[int, int]:
-    rows = counts.where(F.col(column).between(1, MAX_DISCOUNTED + 1)).groupBy(column).count().collect()
-    return {r[column]: r["count"] for r in rows}
+    def off(counts: np.ndarray, table: np.ndarray) -> np.ndarray:
+        return table[np.minimum(counts, MAX_DISCOUNTED + 1)]
+
+    def score(blocks: pa.Table, counted: pa.Table) -> pa.Table:
+        row = blocks.drop_columns(["ids", "train"]).to_pylist()[0]
+        block = _Block(row["lengths"], row["words"], row["tokens"])
+        answers = sorted(counted.select(["order", "part", "counts"]).to_pylist(), key=lambda a: (a["order"], a["part"]))
+        c, r = (np.concatenate([unsqueeze(a["counts"], np.int64) for a in answers if a["order"] == order]) for order in (1, 2))
+        new, c, r = r % 2 == 1, c // 2, r // 2
+        alone = np.where(c > 0, c - off(c, words_off), unknown) / tokens if tokens else np.ones(len(c))
+        context, word = block.before[block.one], block.tokens[block.one]
+
+        starts = np.cumsum(block.lengths) - block.lengths
+        pair_score = np.log10(np.where(r > 0, (r - off(r, pairs_off)) / np.maximum(c[context], 1), alone[word]))
+        word_score = np.log10((c + 1) / (tokens + known + 1))
+        sums = [np.add.reduceat(values, starts) for values in ((c > 0).astype(np.int64)[block.tokens], word_score[block.tokens], pair_score[block.pair])]
+        columns = [np.arange(len(starts), dtype=np.int32), blocks["ids"].combine_chunks().flatten(), block.lengths.astype(np.int64), *sums]
+        docs = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["place", "id", "n_tokens", "n_known", "base_score", "score"])
+
+        hashes, mine = block.words.view(np.int64), new & (r > 0)
+        left = np.bincount(context[mine], off(r[mine], pairs_off), len(c))
+        seen = np.bincount(context[mine], alone[word[mine]], len(c))
+        some = left > 0
+        columns = [hashes[some], left[some].astype(float), seen[some].astype(float)]
+        sums = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["context", "left", "seen"])
+
+        due = (r[block.pair] == 0) & (c[block.before] > 0)
+        place = np.repeat(np.arange(len(starts)), block.lengths)[due]
+        both, n = np.unique(place * len(c) + block.before[due], return_counts=True)
+        before = both % len(c)
+        columns = [(both // len(c)).astype(np.int32), hashes[before], n, c[before]]
+        unseen = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["place", "context", "n", "total"])
+        return _one_row({"docs": docs, "sums": sums, "unseen": unseen}).add_column(0, "block", blocks["block"])
+
+    return score
 
 
 def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -79,48 +220,30 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     probability of the whole text. Null texts count as empty. Rows with equal id
     and text are scored alike, and each is learned from.
     """
-    keyed = docs.select(
-        F.col(id_column).alias("id"), F.xxhash64(id_column, text_column).alias("doc"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text")
+    id_type = docs.schema[id_column].dataType.simpleString()
+    rows = docs.select(F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text"))
+    kind = f"block long, ids array<{id_type}>, train array<boolean>, lengths binary, words binary, tokens binary, n_tokens long"
+    blocks = materialize(rows.mapInArrow(_read_blocks, kind), "lm-blocks")
+    parts = 1 + (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS
+    sent = blocks.mapInArrow(_send_ngrams(parts), "order long, part long, block long, ngrams binary, counts binary")
+    counted = materialize(sent.groupBy("order", "part").applyInArrow(_count, _COUNTED), "lm-counts")
+
+    by_count = [F.coalesce(F.sum(F.col("frequencies")[i]), F.lit(0)) for i in range(MAX_DISCOUNTED + 3)]
+    found = counted.where("frequencies is not null").groupBy("order").agg(F.array(*by_count).alias("n"), F.sum("tokens").alias("tokens")).collect()
+    frequencies = {f["order"]: f["n"] for f in found} or {1: [0] * (MAX_DISCOUNTED + 3), 2: [0] * (MAX_DISCOUNTED + 3)}
+    tokens = max([f["tokens"] for f in found], default=0)
+    words_off, pairs_off = (taken_off(frequencies[order]) for order in (1, 2))
+    # Counts above MAX_DISCOUNTED lie in the last two places.
+    known, unknown = frequencies[1][1:], float(np.dot(frequencies[1][:-1], words_off) + frequencies[1][-1] * SPARE)
+
+    score = _score(words_off, pairs_off, tokens, sum(known), unknown)
+    scored = materialize(blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, _SCORED.format(id_type)), "lm-scores")
+
+    unseen = scored.select("block", F.inline("unseen"))
+    contexts = scored.select(F.inline("sums")).groupBy("context").agg(F.sum("left").alias("left"), F.sum("seen").alias("seen"))
+    weight = F.log10(F.col("left") / F.col("total") / (1 - F.col("seen")))
+    weights = unseen.join(contexts, "context").groupBy("block", "place").agg(F.sum(F.col("n") * weight).alias("backoff"))
+    return scored.select("block", F.inline("docs")).join(materialize(weights, "lm-backoff"), ["block", "place"], "left").select(
+        F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
+        "base_score", (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
     )
-    pairs = keyed.select("doc", "train", "text").mapInArrow(_pairs, "doc long, train boolean, context long, word long, n long")
-    pairs = materialize(pairs, "lm-pairs")
-    bigrams = pairs.groupBy("context", "word").agg(F.sum(F.when(F.col("train"), F.col("n")).otherwise(0)).alias("r"))
-    bigrams = materialize(bigrams, "lm-bigrams")
-
-    words = materialize(bigrams.groupBy("word").agg(F.sum("r").alias("c")), "lm-words")
-    discounted = _discounted(F.col("c"), discounts(_frequencies(words, "c")))
-    totals = words.agg(F.coalesce(F.sum("c"), F.lit(0)).alias("n"), F.count_if(F.col("c") > 0).alias("v"), F.coalesce(F.sum(discounted), F.lit(0.0)).alias("kept")).first()
-    n, v = totals["n"], totals["v"]
-    whole = _room(F.lit(float(n)), F.lit(float(totals["kept"])))
-    alone = F.when(F.col("c") > 0, discounted).otherwise(whole - totals["kept"]) / whole
-    words = materialize(words.withColumn("alone", alone), "lm-unigrams")
-    bigrams = materialize(bigrams.join(words, "word"), "lm-joined")
-
-    kept = _discounted(F.col("r"), discounts(_frequencies(bigrams, "r")))
-    contexts = bigrams.where("r > 0").groupBy("context").agg(F.sum("r").alias("total"), F.sum(kept).alias("kept"), F.sum("alone").alias("seen"))
-    contexts = contexts.withColumn("whole", _room(F.col("total"), F.col("kept")))
-    backoff = (F.col("whole") - F.col("kept")) / F.col("whole") / (1 - F.col("seen"))
-    contexts = materialize(contexts.select("context", "whole", backoff.alias("backoff")), "lm-contexts")
-    probability = F.when(F.col("r") > 0, kept / F.col("whole")).otherwise(F.coalesce("backoff", F.lit(1.0)) * F.col("alone"))
-    model = bigrams.join(contexts, "context", "left").select("context", "word", "c", F.log10(probability).alias("p"))
-
-    base = F.log10((F.col("c") + 1) / F.lit(float(n + v + 1)))
-    scores = pairs.join(materialize(model, "lm-model"), ["context", "word"]).groupBy("doc").agg(
-        F.sum("n").alias("n_tokens"),
-        F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-        F.sum(F.col("n") * base).alias("base_score"),
-        F.sum(F.col("n") * F.col("p")).alias("score"),
-    )
-    repeats = keyed.groupBy("doc").agg(F.count("*").alias("rows"))
-    scores = materialize(scores.join(repeats, "doc"), "lm-scores")
-    return keyed.select("id", "doc").join(scores, "doc").select(
-        F.col("id").alias(id_column),
-        *[(F.col(c) / F.col("rows")).cast("long").alias(c) for c in ("n_tokens", "n_known")],
-        F.lit(n).cast("long").alias("train_tokens"),
-        *[(F.col(c) / F.col("rows")).alias(c) for c in ("base_score", "score")],
-    )
-
-
-def _room(total: Column, kept: Column) -> Column:
-    """The total that probabilities are shares of: one more where discounting has left nothing for what is unseen."""
-    return F.when(total - kept > 1e-6, total.cast("double")).otherwise(total + 1.0)

@@ -4,7 +4,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from orderlens.llm.katz_model import MAX_DISCOUNTED, discounts, score_texts
+from orderlens.llm.katz_model import MAX_DISCOUNTED, SPARE, discounts, score_texts
 
 
 def reference_model(texts):
@@ -16,14 +16,9 @@ def reference_model(texts):
         after.setdefault(a, {})[b] = n
 
     def kept(counts, factors):
-        return {w: n * (factors[n - 1] if n <= MAX_DISCOUNTED else 1) for w, n in counts.items()}
+        return {w: n * factors[n - 1] if n <= MAX_DISCOUNTED else n - SPARE for w, n in counts.items()}
 
-    def room(counts, left):
-        total = sum(counts.values())
-        return total if total - sum(left.values()) > 1e-6 else total + 1
-
-    single = kept(words, discounts(Counter(words.values())))
-    size = room(words, single)
+    single, size = kept(words, discounts(Counter(words.values()))), sum(words.values())
 
     def alone(w):
         return single.get(w, size - sum(single.values())) / size
@@ -33,8 +28,7 @@ def reference_model(texts):
     def probability(a, b):
         if a not in after:
             return alone(b)
-        seen = kept(after[a], factors)
-        total = room(after[a], seen)
+        seen, total = kept(after[a], factors), sum(after[a].values())
         return seen[b] / total if b in seen else (1 - sum(seen.values()) / total) / (1 - sum(map(alone, seen))) * alone(b)
 
     return words, probability
