@@ -17,7 +17,7 @@ from orderlens.operators.enrich import enrich_events
 from orderlens.operators.metrics import daily_category_revenue, daily_country_orders, daily_payment_stats
 from orderlens.plans.source_jobs import order_events
 from orderlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_TABLE
-from orderlens.session import new_run_folder, pin_utc
+from orderlens.session import hash_sketches, new_run_folder, pin_utc
 from orderlens.sources.stored import BATCH_COLUMN, read_archive, read_daily_table
 
 
@@ -28,6 +28,7 @@ def _replace_table(df: DataFrame, path: str) -> None:
 def backfill_daily_metrics(spark: SparkSession, source_dir: str, root: str) -> None:
     """Write orders_raw, revenue_by_category, orders_by_country and payment_method_stats under ``root``."""
     pin_utc(spark)
+    hash_sketches(spark)
     root = root.rstrip("/")
     events = enrich_events(order_events(spark, source_dir, log_counts=True))
     _replace_table(events.select(*ARCHIVE_COLUMNS), f"{root}/{ARCHIVE_TABLE}")

@@ -31,7 +31,7 @@ from orderlens.operators.reports import (
 )
 from orderlens.operators.validation import message_rejection_summary, quarantine_rejected_messages
 from orderlens.schemas import QUARANTINE_TABLE, WIRE_FIELDS
-from orderlens.session import new_run_folder, pin_utc, spread_over_cores
+from orderlens.session import hash_sketches, new_run_folder, pin_utc, spread_over_cores
 from orderlens.sinks.batch_folders import batch_folder
 from orderlens.sources.stored import read_quarantine
 from orderlens.sources.tables import table_path
@@ -65,6 +65,7 @@ def decode_typed_records_job(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_category_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily revenue, approximate distinct orders, mean line value and units per category."""
+    hash_sketches(spark)
     return daily_category_revenue(enrich_order_events_job(spark, source_dir), exact=False)
 
 
@@ -75,6 +76,7 @@ def daily_category_revenue_exact_job(spark: SparkSession, source_dir: str) -> Da
 
 def daily_country_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily approximate distinct orders and revenue per shipping country."""
+    hash_sketches(spark)
     return daily_country_orders(enrich_order_events_job(spark, source_dir), exact=False)
 
 

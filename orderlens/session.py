@@ -34,6 +34,11 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def hash_sketches(spark: SparkSession) -> None:
+    """Let a task keep the sketches of 16,384 groups, some 4 KB each, before it sorts its rows by group."""
+    spark.conf.set("spark.sql.objectHashAggregate.sortBased.fallbackThreshold", "16384")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, where jobs keep their outputs.
 

@@ -1,6 +1,7 @@
 """Sinks: replay-safe stored tables and the order topic."""
 
 from orderlens.sinks.batch_folders import ArchiveWriter, KeyedUpsertWriter, batch_folder, write_batch_folder
+from orderlens.sinks.database import DatabaseTable
 from orderlens.sinks.topic_publish import (
     as_topic_rows,
     kafka_write_options,
@@ -10,6 +11,7 @@ from orderlens.sinks.topic_publish import (
 
 __all__ = [
     "ArchiveWriter",
+    "DatabaseTable",
     "KeyedUpsertWriter",
     "as_topic_rows",
     "batch_folder",

@@ -88,9 +88,8 @@ class ArchiveWriter:
     ``quarantine`` set, rejected messages go to the quarantine table with the
     reason they were rejected. Both writes are idempotent per batch id.
 
-    The batch is not cached: the two writes each read and decode it, which
-    costs less than caching every message of a large batch and never holds a
-    batch in executor memory.
+    The batch is decoded once and kept on the executors' disks for both
+    writes. Where it has no accepted or no rejected rows, nothing is written.
     """
 
     def __init__(self, root: str, quarantine: bool = True):
@@ -98,12 +97,16 @@ class ArchiveWriter:
         self.quarantine = quarantine
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        if batch_df.isEmpty():
-            logger.info("[batch %d] no messages; skipped", batch_id)
-            return
-        accepted = batch_df.where(F.col("outcome") == F.lit(ACCEPTED)).select(*ARCHIVE_COLUMNS)
-        write_batch_folder(accepted, f"{self.root}/{ARCHIVE_TABLE}", batch_id, ARCHIVE_TABLE)
-        if self.quarantine:
-            write_batch_folder(
-                rejected_messages(batch_df), f"{self.root}/{QUARANTINE_TABLE}", batch_id, QUARANTINE_TABLE
-            )
+        batch_df.persist(StorageLevel.DISK_ONLY)
+        try:
+            accepted = batch_df.where(F.col("outcome") == F.lit(ACCEPTED)).select(*ARCHIVE_COLUMNS)
+            outputs = {ARCHIVE_TABLE: accepted}
+            if self.quarantine:
+                outputs[QUARANTINE_TABLE] = rejected_messages(batch_df)
+            for table, rows in outputs.items():
+                if rows.isEmpty():
+                    logger.info("[batch %d] no rows for %s; skipped", batch_id, table)
+                else:
+                    write_batch_folder(rows, f"{self.root}/{table}", batch_id, table)
+        finally:
+            batch_df.unpersist()

@@ -23,7 +23,7 @@ from orderlens.operators.enrich import enrich_events
 from orderlens.operators.metrics import daily_category_revenue, daily_country_orders, daily_payment_stats
 from orderlens.operators.validation import classify_messages
 from orderlens.schemas import ARCHIVE_TABLE, DAILY_TABLES
-from orderlens.session import pin_utc
+from orderlens.session import hash_sketches, pin_utc
 from orderlens.sinks.batch_folders import ArchiveWriter, KeyedUpsertWriter
 from orderlens.sources.stored import daily_table_schema
 
@@ -86,6 +86,7 @@ def start_consumer(
         raise ValueError(f"unknown consumer outputs {unknown}; expected some of {ALL_OUTPUTS}")
     spark = messages.sparkSession
     pin_utc(spark)
+    hash_sketches(spark)
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     root = root.rstrip("/")

@@ -81,3 +81,10 @@ def test_compacting_an_empty_table_does_nothing(spark, scratch):
     from orderlens.sources.stored import compact_daily_table
 
     assert compact_daily_table(spark, scratch, "payment_method_stats") is None
+
+
+def test_archive_writes_no_folder_without_rows(spark, scratch):
+    messages = spark.createDataFrame([(0, 1, bytearray(b"not json"))], "kafka_partition int, kafka_offset long, value binary")
+    ArchiveWriter(scratch)(classify_messages(messages), 0)
+    assert os.listdir(scratch) == ["rejected_messages"]
+    assert read_archive(spark, scratch).count() == 0
