@@ -30,9 +30,9 @@ MAX_DISCOUNTED = 5
 SPARE = 0.1
 END = np.uint64(0)
 # Tokens and texts of a block; a single longer text makes a larger one.
-BLOCK_TOKENS, BLOCK_TEXTS = 4_000_000, 500_000
+BLOCK_TOKENS, BLOCK_TEXTS = 2_500_000, 500_000
 # Tokens of the corpus for each part of the table of counts.
-PART_TOKENS = 4_000_000
+PART_TOKENS = 2_500_000
 
 
 def squeeze(values: np.ndarray) -> bytes:
