@@ -1,9 +1,14 @@
 """Near-duplicate vectors by a pivot-permutation index.
 
-Some vectors serve as pivots. Every vector is described by its nearest pivots in
-order, and entered in an inverted list for each. Vectors that share enough of
-their pivots are candidates, found in the list of the first pivot they share;
-their cosine, in double precision, decides. Equal vectors are indexed once.
+Some vectors serve as pivots. Every vector is entered in an inverted list for each
+of its nearest pivots. Vectors that share a pivot are candidates, compared in the
+list of the first one they share; their cosine, in double precision, decides.
+Equal vectors are indexed once.
+
+Pivots lie at least twice the angle of a link apart, so that a dense group shares
+its pivot however large it is. All that links with a vector this near to a pivot
+lies within twice that angle of the pivot, so such a vector needs no other lists
+than those of the pivots within that reach.
 """
 
 from __future__ import annotations
@@ -18,8 +23,8 @@ from pyspark.sql import functions as F
 from orderlens.llm.graph import connected_components
 from orderlens.llm.storage import materialize
 
-NEAREST, SHARED = 12, 2
-# The pivots are a sample that grows with the root of the number of vectors, up to this bound.
+NEAREST = 12
+# The pivots are chosen from a sample that grows with the root of the number of vectors, up to this bound.
 MAX_PIVOTS = 4096
 # Longer lists are cut into slices, and every two slices meet in a task of their own.
 SLICE = 2048
@@ -31,34 +36,61 @@ def _matrix(vectors: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _nearest_pivots(pivots: np.ndarray):
+def _reach(least_cosine: float) -> float:
+    """Cosine of twice the angle of a link."""
+    return 2 * least_cosine**2 - 1 if least_cosine > 0 else -1.0
+
+
+def spread_pivots(sample: np.ndarray, least_cosine: float) -> np.ndarray:
+    """The unit vectors of ``sample`` that lie further than twice the angle of a link from all chosen before."""
+    chosen, covered = [], np.zeros(len(sample), bool)
+    for i in range(len(sample)):
+        if not covered[i]:
+            chosen.append(i)
+            covered |= sample @ sample[i] >= _reach(least_cosine)
+    return sample[chosen]
+
+
+def _nearest_pivots(pivots: np.ndarray, least_cosine: float):
+    """The pivots in whose lists each vector is entered, filled up with -1."""
+    k = min(NEAREST, len(pivots))
+
+    def chosen(rows: np.ndarray) -> np.ndarray:
+        cosines = rows @ pivots.T
+        order = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+        near = np.take_along_axis(cosines, order, axis=1)
+        return np.where((near[:, :1] < least_cosine) | (near >= _reach(least_cosine)), order, -1)
+
     def nearest(vectors: pa.Array) -> pa.Array:
-        k = min(NEAREST, len(pivots))
-        lists = [np.argsort(-(_matrix(vectors.slice(i, 1024)) @ pivots.T), axis=1, kind="stable")[:, :k] for i in range(0, len(vectors), 1024)]
+        lists = [chosen(_matrix(vectors.slice(i, 1024))) for i in range(0, len(vectors), 1024)]
         flat = np.concatenate([x.ravel() for x in lists]) if lists else np.zeros(0, int)
         return pa.ListArray.from_arrays(pa.array(np.arange(len(vectors) + 1, dtype=np.int32) * k), pa.array(flat.astype(np.int32)))
 
     return nearest
 
 
-def _links_in_list(least_cosine: float, shared: int):
+def _links_in_list(least_cosine: float):
     def links(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
         pivot, left, right = (table[c][0].as_py() for c in ("pivot", "left", "right"))
         node, copies, part = (table[c].to_numpy() for c in ("node", "copies", "slice"))
         rows = _matrix(table["embedding"].combine_chunks())
         order = table["pivots"].combine_chunks().flatten().to_numpy().reshape(len(node), -1)
-        cosines = rows @ rows.T
-        a, b = np.nonzero(np.triu(cosines >= least_cosine, 1))
-        if left != right:
-            a, b = a[part[a] != part[b]], b[part[a] != part[b]]
-        counted = []
-        for i in range(0, len(a), 1 << 16):
-            x, y = order[a[i : i + (1 << 16)]], order[b[i : i + (1 << 16)]]
-            common = (x[:, :, None] == y[:, None, :]).any(axis=2)
-            first = np.where(common, x, np.iinfo(np.int32).max).min(axis=1)
-            counted.append((common.sum(axis=1) >= shared) & (first == pivot))  # each pair counts in one list only
-        keep = np.concatenate(counted) if counted else np.zeros(0, bool)
+        if left == right:
+            a, b = np.nonzero(np.triu(rows @ rows.T >= least_cosine, 1))
+        else:
+            i, j = np.flatnonzero(part == left), np.flatnonzero(part == right)
+            a, b = np.nonzero(rows[i] @ rows[j].T >= least_cosine)
+            a, b = i[a], j[b]
+        # Each pair counts in one list only, that of the first pivot the two share.
+        earlier = np.where((order >= 0) & (order < pivot), order, -1)
+        some = (earlier >= 0).any(axis=1)
+        keep = np.ones(len(a), bool)
+        unsure = np.flatnonzero(some[a] & some[b])
+        for start in range(0, len(unsure), 1 << 16):
+            k = unsure[start : start + (1 << 16)]
+            x, y = earlier[a[k]], earlier[b[k]]
+            keep[k] = ~((x[:, :, None] == y[:, None, :]) & (x >= 0)[:, :, None]).any(axis=(1, 2))
         a, b = a[keep], b[keep]
         partners = np.bincount(a, copies[b], len(node)) + np.bincount(b, copies[a], len(node))
         label, before = np.arange(len(node)), None
@@ -81,8 +113,9 @@ def near_duplicate_vectors(
     ``least_cosine``; ``component_id`` is the least id reachable over such links.
     Null and zero vectors, those with null or non-finite components, and those of
     another length than most link with nothing. Rows that repeat an id are
-    judged one by one. Pivots are drawn by hash, about four times the root of
-    the number of distinct vectors unless ``pivots`` says how many.
+    judged one by one. Pivots are chosen from a sample drawn by hash, of about
+    four times the root of the number of distinct vectors unless ``pivots`` says
+    how many.
     """
     given = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("embedding"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("embedding", lambda x: x != 0)
@@ -97,15 +130,15 @@ def near_duplicate_vectors(
     wanted = min(MAX_PIVOTS, pivots or max(16, math.ceil(4 * math.sqrt(n))))
     sample = classes.orderBy(F.xxhash64(F.lit(1), "node"), "node").limit(wanted).collect()
     points = _matrix(pa.array([r["embedding"] for r in sample])) if sample else np.zeros((0, 1))
+    points = spread_pivots(points, least_cosine)
 
-    described = classes.select("node", "copies", "embedding", F.arrow_udf(_nearest_pivots(points), "array<int>")("embedding").alias("pivots"))
-    postings = materialize(described.select("*", F.explode("pivots").alias("pivot")), "vector-postings")
+    described = classes.select("node", "copies", "embedding", F.arrow_udf(_nearest_pivots(points, least_cosine), "array<int>")("embedding").alias("pivots"))
+    postings = materialize(described.select("*", F.explode(F.filter("pivots", lambda p: p >= 0)).alias("pivot")), "vector-postings")
     sizes = postings.groupBy("pivot").agg(F.ceil(F.count("*") / SLICE).alias("slices"))
     cut = postings.join(materialize(sizes, "vector-lists"), "pivot").withColumn("slice", F.pmod(F.xxhash64("node"), "slices"))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)))
     cut = cut.withColumns({"left": F.least("slice", "other"), "right": F.greatest("slice", "other")}).drop("other", "slices")
-    shared = min(SHARED, len(sample))
-    found = cut.groupBy("pivot", "left", "right").applyInArrow(_links_in_list(least_cosine, shared), "node long, links long, root long")
+    found = cut.groupBy("pivot", "left", "right").applyInArrow(_links_in_list(least_cosine), "node long, links long, root long")
     found = materialize(found, "vector-links")
 
     components = connected_components(found.select(F.col("node").alias("a"), F.col("root").alias("b")))

@@ -20,3 +20,18 @@ def test_links_and_components_against_all_pairs(spark):
     assert all(got[i]["component_id"] == i and got[i]["n_links"] == 0 and got[i]["kept"] for i, _ in odd)
     assert all(got[480 + i]["component_id"] == got[i % 40]["component_id"] for i in range(45))
     assert near_duplicate_vectors(table.limit(0)).collect() == []
+
+
+def test_links_within_a_group_of_a_third_of_all_vectors(spark):
+    rng = np.random.default_rng(2)
+    group = rng.normal(size=16) + 0.1 * rng.normal(size=(2000, 16))
+    pairs = np.repeat(rng.normal(size=(2000, 16)), 2, axis=0) + 0.1 * rng.normal(size=(4000, 16))
+    vectors = np.vstack([group, pairs])
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in near_duplicate_vectors(table).collect()}
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(axis=1) - 1
+    found = np.array([got[i]["n_links"] for i in range(len(vectors))])
+    assert (found <= links).all()
+    assert found[:2000].sum() >= 0.97 * links[:2000].sum() and found[2000:].sum() >= 0.97 * links[2000:].sum() > 0
+    assert len({got[i]["component_id"] for i in range(2000)}) == 1
