@@ -1,9 +1,9 @@
 """Benchmark items that leaked into training documents, edited or not.
 
-Word trigrams of the test items that are rare in the corpus are the seeds. Where
-a document holds one, its surroundings are aligned with the whole item
-(Smith-Waterman on words), so copies with changed, missing or added words still
-score high.
+All word trigrams of the test items are seeds, common ones too: an edited copy may
+have no other left. Where a document holds one, its surroundings are aligned with
+the whole item (Smith-Waterman on words), so copies with changed, missing or added
+words still score high. Many passages are aligned at a time.
 """
 
 from __future__ import annotations
@@ -22,22 +22,38 @@ SEED_WORDS = 3
 # Test items handled in one pass over the documents; larger benchmarks take several passes.
 ITEMS_PER_PASS = 20_000
 MATCH, MISMATCH, GAP = 1.0, -0.5, -0.5
+# Words of the passages aligned at a time; a single longer passage is aligned alone.
+PASSAGE_WORDS = 1 << 15
 
 
-def align(item: np.ndarray, passage: np.ndarray) -> tuple[float, int]:
-    """Best local alignment score of two word sequences, and the passage position where it ends."""
-    steps = np.arange(len(passage) + 1) * -GAP
-    row, best, end = np.zeros(len(passage) + 1), 0.0, 0
-    for word in item:
+def align(item: np.ndarray, passage: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Best local alignment score of two word sequences, and the passage position where it ends.
+
+    Words lie along the last axis; with more axes, each item is aligned with the
+    passage at its place.
+    """
+    steps = np.arange(passage.shape[-1] + 1) * -GAP
+    row = np.zeros((*passage.shape[:-1], len(steps)))
+    best, end = np.zeros(passage.shape[:-1]), np.zeros(passage.shape[:-1], int)
+    for i in range(item.shape[-1]):
         new = np.maximum(row + GAP, 0.0)
-        np.maximum(new[1:], row[:-1] + np.where(passage == word, MATCH, MISMATCH), out=new[1:])
-        row = np.maximum.accumulate(new + steps) - steps  # gaps along the passage
-        k = int(row.argmax())
-        if row[k] > best:
-            best, end = float(row[k]), k
+        np.maximum(new[..., 1:], row[..., :-1] + np.where(passage == item[..., i, None], MATCH, MISMATCH), out=new[..., 1:])
+        row = np.maximum.accumulate(new + steps, axis=-1) - steps  # gaps along the passage
+        top = row.max(axis=-1)
+        if (top > best).any():
+            end = np.where(top > best, row.argmax(axis=-1), end)
+            best = np.maximum(top, best)
     return best, end
 
 
+def _padded(sequences: list[np.ndarray], word: int) -> np.ndarray:
+    """The sequences as rows of one array, filled up with ``word``."""
+    rows = np.full((len(sequences), max(map(len, sequences))), word, np.uint64)
+    for row, sequence in zip(rows, sequences):
+        row[: len(sequence)] = sequence
+    return rows
+
+
 class _Items:
     """The items of one pass, with their seeds sorted by hash."""
 
@@ -50,16 +66,6 @@ class _Items:
         order = np.argsort(grams, kind="stable")
         self.grams, self.owner, self.offset = grams[order], owner[order], (at - bounds[owner])[order]
 
-    def keep_rare(self, documents: dict[int, int]) -> None:
-        """Keep the seeds in no more documents than twice the median of their item's seeds."""
-        seen = np.array([documents.get(int(g.view(np.int64)), 0) for g in self.grams])
-        rare = np.ones(len(seen), bool)
-        order = np.argsort(self.owner, kind="stable")
-        for part in np.split(order, np.flatnonzero(np.diff(self.owner[order])) + 1):
-            if len(part):
-                rare[part] = seen[part] <= 2 * np.median(seen[part]) + 1
-        self.grams, self.owner, self.offset = self.grams[rare], self.owner[rare], self.offset[rare]
-
     def hits(self, grams: np.ndarray) -> np.ndarray:
         """Which of ``grams`` are seeds."""
         if not len(self.grams):
@@ -76,18 +82,27 @@ def _leaks(items: _Items, words: np.ndarray, bounds: np.ndarray, least: float) -
         first, last = np.searchsorted(items.grams, grams[i], "left"), np.searchsorted(items.grams, grams[i], "right")
         for k in range(first, last):
             found.setdefault((doc, int(items.owner[k])), []).append(int(at[i] - items.offset[k]))
+    passages = []
     for (doc, k), starts in found.items():
-        item = items.words[k]
-        slack = len(item) // 2 + 1
-        best, start = (0.0, 0), None
+        length, start = len(items.words[k]), None
+        slack = length // 2 + 1
         for begin in sorted(set(starts)):
             if start is None or begin > start + slack:  # else the passage around the last seed covers this one, too
                 start = begin
-                low = max(int(bounds[doc]), begin - slack)
-                score, end = align(item, words[low : min(int(bounds[doc + 1]), begin + len(item) + 2 * slack)])
-                best = max(best, (score / (MATCH * len(item)), low + end - int(bounds[doc])))
-        if best[0] >= least:
-            yield doc, {"item_id": items.ids[k], "score": best[0], "end_word": best[1]}
+                low, high = max(int(bounds[doc]), begin - slack), min(int(bounds[doc + 1]), begin + length + 2 * slack)
+                passages.append((length, doc, k, low, high))
+    passages.sort(reverse=True)  # items of like length together
+    best, done = dict.fromkeys(found, (0.0, 0)), 0
+    while done < len(passages):
+        some = passages[done : done + max(1, PASSAGE_WORDS // (3 * passages[done][0]))]
+        done += len(some)
+        # The two fillings match neither each other nor a word.
+        scores, ends = align(_padded([items.words[k] for _, _, k, _, _ in some], 0), _padded([words[low:high] for *_, low, high in some], 1))
+        for (length, doc, k, low, _), score, end in zip(some, scores.tolist(), ends.tolist()):
+            best[doc, k] = max(best[doc, k], (score / (MATCH * length), low + end - int(bounds[doc])))
+    for (doc, k), (score, end) in best.items():
+        if score >= least:
+            yield doc, {"item_id": items.ids[k], "score": score, "end_word": end}
 
 
 def find_leaks(
@@ -108,32 +123,11 @@ def find_leaks(
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).collect()
         seeds = _Items([r["item_id"] for r in part], [r["text"] for r in part])
-        seeds.keep_rare(_document_counts(docs.select(text_column), seeds))
         found.append(_leak_column(seeds, least_score, empty)(F.col(text_column)))
     leaks = F.concat(*found) if found else F.array().cast(empty)
     return docs.select(*[c for c in docs.columns if c != "leaks"], leaks.alias("leaks"))
 
 
-def _document_counts(texts: DataFrame, items: _Items) -> dict[int, int]:
-    """In how many documents each seed occurs; as many entries as there are seeds at most."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(items.grams), np.int64)
-        for batch in batches:
-            for _, block in text_blocks(batch.column(0)):
-                words, bounds = word_hashes(block, plain=True)
-                grams, at = ngram_hashes(words, bounds, SEED_WORDS)
-                hits = items.hits(grams)
-                doc = np.searchsorted(bounds, at[hits], "right")
-                pairs = np.unique(np.stack([doc, np.searchsorted(items.grams, grams[hits])]), axis=1)
-                np.add.at(totals, pairs[1], 1)
-        seen = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(items.grams[seen].view(np.int64)), pa.array(totals[seen])], ["seed", "n"])
-
-    counted = texts.mapInArrow(count, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
-    return {r["seed"]: r["n"] for r in counted.collect()}
-
-
 def _leak_column(items: _Items, least: float, kind: str):
     @F.arrow_udf(kind)
     def leaks(texts: pa.Array) -> pa.Array:

@@ -48,3 +48,17 @@ def test_edited_copies_are_found_and_clean_documents_are_not(spark):
     assert {(r["doc_id"], leak["item_id"]) for r in got for leak in r["leaks"]} == want | {(502, "q3")}
     assert all(r["leaks"] == [] for r in find_leaks(docs, benchmark.limit(0)).collect())
     assert find_leaks(docs.limit(0), benchmark).collect() == []
+
+
+def test_an_edited_copy_that_many_documents_hold_is_found(spark):
+    rng = random.Random(4)
+    vocabulary = ["".join(rng.choices("abcdefgh", k=4)) for _ in range(2000)]
+    items = [(f"q{i}", " ".join(rng.choices(vocabulary, k=30))) for i in range(10)]
+    rows = []
+    for i in range(60):
+        copy = items[i % 10][1].split()
+        copy[2::5] = ["edited"] * 6  # leaves 10 of 28 trigrams, the same ones in every document
+        rows.append((i, " ".join(rng.choices(vocabulary, k=50) + copy + rng.choices(vocabulary, k=50))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = find_leaks(docs, spark.createDataFrame(items, "item_id string, text string")).collect()
+    assert {(r["doc_id"], leak["item_id"], leak["score"]) for r in got for leak in r["leaks"]} == {(i, f"q{i % 10}", 0.7) for i in range(60)}
