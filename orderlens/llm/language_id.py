@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
-# Texts per language that the classifiers are fitted on; more languages than this are not told apart.
+# Texts that the classifiers are fitted on, per language and in all; many languages get fewer each, but one at least.
 TEXTS_PER_LANGUAGE = 400
-MAX_LANGUAGES = 200
+TRAINING_TEXTS = 40_000
 _PIECE = 1 << 21  # code points hashed at a time, which bounds memory for any length of text
 _LETTERS = np.array([chr(i).isalpha() for i in range(0x10000)])
 
@@ -78,37 +78,48 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_language_model(docs: DataFrame, text_column: str = "text", lang_column: str = "lang", id_column: str = "doc_id") -> LanguageModel:
     """Fit the bit classifiers on a bounded sample of labelled texts.
 
-    About ``TEXTS_PER_LANGUAGE`` texts of each of the ``MAX_LANGUAGES`` most
-    frequent languages are drawn by a hash of id and text. Rows without a
-    language or a letter teach nothing.
+    Every language is learned. About ``TEXTS_PER_LANGUAGE`` texts of each, or an
+    equal share of ``TRAINING_TEXTS`` if that is less, are drawn by a hash of id
+    and text. Rows without a language or a letter teach nothing.
     """
+    draw = F.pmod(F.xxhash64(F.col(id_column), F.col(text_column)), F.lit(1 << 30)) / F.lit(float(1 << 30))
     usable = docs.where(F.col(lang_column).isNotNull() & F.col(text_column).rlike(r"\p{L}"))
-    frequent = usable.groupBy(F.col(lang_column).alias("lang")).count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
-    if not frequent:
+    usable = usable.select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"), draw.alias("draw"))
+    found = usable.groupBy("lang").agg(F.count("*").alias("texts"), F.min("draw").alias("least")).collect()
+    if not found:
         return LanguageModel([], np.zeros((0, 1)), np.zeros((DIMENSIONS + 1, 1)), np.ones(1))
-    draw = F.pmod(F.xxhash64(F.col(id_column), F.col(text_column)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    share = F.create_map(*[x for r in frequent for x in (F.lit(r["lang"]), F.lit(TEXTS_PER_LANGUAGE / r["count"]))])
-    sample = usable.where(draw < share[F.col(lang_column)]).select(F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
+    wanted = min(TEXTS_PER_LANGUAGE, TRAINING_TEXTS / len(found))
+    limits = docs.sparkSession.createDataFrame([(r["lang"], max(wanted / r["texts"], r["least"])) for r in found], "lang string, most double")
+    sample = usable.join(F.broadcast(limits), "lang").where("draw <= most").select("text", "lang")
     rows = sample.mapInArrow(_profiles, "profile binary, lang string").collect()
-    languages = sorted({r["lang"] for r in rows})
     rows.sort(key=lambda r: (r["lang"], bytes(r["profile"])))
-    x = np.stack([np.frombuffer(r["profile"], np.float16) for r in rows]).astype(float)
-    x = np.hstack([x, np.ones((len(x), 1))])
-    which = np.array([languages.index(r["lang"]) for r in rows])
+    languages, which = np.unique([r["lang"] for r in rows], return_inverse=True)
     codes = codewords(len(languages))
+    bits = codes[which]
+
+    def features(part: slice) -> np.ndarray:
+        x = np.stack([np.frombuffer(r["profile"], np.float16) for r in rows[part]]).astype(float)
+        return np.hstack([x, np.ones((len(x), 1))])
+
     # Ridge regression of the bits, with each language weighing the same.
-    scale = np.sqrt(1 / np.bincount(which)[which])[:, None] * np.sqrt(len(rows) / len(languages))
-    scaled = x * scale
-    solved = np.linalg.solve(scaled @ scaled.T + 0.1 * np.eye(len(x)), codes[which] * scale)
-    weights = scaled.T @ solved
-    right = (np.sign(x @ weights) == codes[which]).mean(axis=0)
-    return LanguageModel(languages, codes, weights, np.maximum(2 * right - 1, 0.01))
+    weight = len(rows) / len(languages) / np.bincount(which)[which]
+    squares, products = 0.1 * np.eye(DIMENSIONS + 1), np.zeros((DIMENSIONS + 1, codes.shape[1]))
+    parts = [slice(i, i + 4096) for i in range(0, len(rows), 4096)]
+    for part in parts:
+        x = features(part)
+        scaled = x.T * weight[part]
+        squares += scaled @ x
+        products += scaled @ bits[part]
+    weights = np.linalg.solve(squares, products)
+    right = sum((np.sign(features(part) @ weights) == bits[part]).sum(axis=0) for part in parts) / len(rows)
+    return LanguageModel(languages.tolist(), codes, weights, np.maximum(2 * right - 1, 0.01))
 
 
 def decode(model: LanguageModel, profiles: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Index of the nearest codeword, its probability, and that of the runner-up."""
     margins = profiles @ model.weights[:-1] + model.weights[-1]
-    losses = np.stack([(np.exp(-2 * margins * code) * model.trust).sum(axis=1) for code in model.codes], axis=1) / model.trust.sum()
+    losses = (np.exp(-2 * margins) * model.trust) @ (model.codes > 0).T + (np.exp(2 * margins) * model.trust) @ (model.codes < 0).T
+    losses /= model.trust.sum()
     odds = np.exp(-4 * (losses - losses.min(axis=1, keepdims=True)))
     odds /= odds.sum(axis=1, keepdims=True)
     order = np.argsort(-odds, axis=1, kind="stable")

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from orderlens.llm import language_id
 from orderlens.llm.language_id import codewords, identify_language, train_language_model
 
 SYLLABLES = {"aa": "ka lo mi nu", "bb": "ßt öch ung ver", "cc": "éa oui ment tre", "dd": "ción ñor esa llo"}
@@ -40,3 +41,19 @@ def test_nothing_to_learn_from(spark):
     docs = spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string")
     assert identify_language(docs, train_language_model(docs)).first()["lang_pred"] == "und"
     assert identify_language(docs.limit(0), train_language_model(docs)).collect() == []
+
+
+def test_every_labelled_language_is_learned(spark, monkeypatch):
+    rng = random.Random(5)
+    rows = []
+    for k in range(230):  # made-up languages, each of a few syllables of its own
+        syllables = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(6)]
+        for _ in range(4 if k < 200 else 3):
+            rows.append((len(rows), " ".join("".join(rng.choices(syllables, k=2)) for _ in range(40)), f"l{k:03}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").coalesce(4)
+    model = train_language_model(docs)
+    assert model.languages == [f"l{k:03}" for k in range(230)]
+    got = identify_language(docs, model).select("lang", "lang_pred").collect()
+    assert np.mean([r["lang"] == r["lang_pred"] for r in got if r["lang"] >= "l200"]) > 0.95
+    monkeypatch.setattr(language_id, "TRAINING_TEXTS", 50)
+    assert train_language_model(docs).languages == model.languages
