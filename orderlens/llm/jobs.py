@@ -15,6 +15,8 @@ from orderlens.llm.repeated_text import remove_repeated_text
 from orderlens.llm.source_mix import mix_sources
 from orderlens.llm.toxicity import ChainModel, score_toxicity, train_toxicity_chain
 from orderlens.llm.url_reputation import ALLOW, BLOCK, filter_urls
+from orderlens.llm.warc import read_archive, with_originals, write_archive
+from orderlens.session import new_run_folder
 
 # Rules of the page filter, by host and path.
 PAGE_RULES = (
@@ -105,3 +107,13 @@ def remove_repeated_text_job(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated strings of 400 bytes leaves of every document, as a digest."""
     kept = remove_repeated_text(read_table(spark, folder, "documents").select("doc_id", "text"), 400)
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256"))
+
+
+def archive_pages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, equal pages once, and list the records read back from them."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", F.col("html").cast("binary").alias("payload"))
+    path = new_run_folder(spark, "archive")
+    write_archive(with_originals(pages), path)
+    page_id, refers_to = (F.col(c).cast(pages.schema["page_id"].dataType).alias(c) for c in ("page_id", "refers_to"))
+    records = read_archive(spark, path, payloads=False)
+    return records.select(page_id, "payload_bytes", "payload_digest", "record_type", refers_to, "target_uri", "problem")
