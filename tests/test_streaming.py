@@ -12,7 +12,7 @@ from orderlens.operators import build_order_events, daily_category_revenue, dail
 from orderlens.plans.topic_jobs import order_messages
 from orderlens.sinks.batch_folders import KeyedUpsertWriter
 from orderlens.sinks.topic_publish import publish_to_folder
-from orderlens.sources.stored import read_archive, read_daily_table
+from orderlens.sources.stored import read_archive, read_daily_table, snapshot_path
 from orderlens.sources.topic import topic_stream
 from orderlens.streaming.consumer import DAILY_OUTPUTS, consume_until_caught_up, valid_events
 
@@ -70,7 +70,7 @@ def test_stream_in_many_batches_equals_batch(spark, scratch, scale):
         consume_until_caught_up(topic_stream(spark, topic, max_files_per_trigger=2), scratch, compact_every=2)
     batches = spark.read.parquet(f"{scratch}/revenue_by_category").select("batch_id").distinct().count()
     assert batches >= 3
-    assert spark.read.parquet(f"{scratch}/revenue_by_category_snapshots").select("upto").distinct().count() >= 1
+    assert spark.read.parquet(snapshot_path(f"{scratch}/revenue_by_category")).select("upto").distinct().count() >= 1
 
     events = valid_events(source)
     assert table_rows(spark, scratch, "revenue_by_category") == normalized(daily_category_revenue(events).collect())
