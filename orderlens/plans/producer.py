@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.json_codec import encode_events
 from orderlens.logs import log_row_count
-from orderlens.operators.sample import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, seeded_sample
-from orderlens.plans.source_jobs import order_events
+from orderlens.operators.sample import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED
+from orderlens.plans.source_jobs import sample_order_events
 from orderlens.schemas import ORDER_TOPIC
 from orderlens.session import new_run_folder
 from orderlens.sinks.topic_publish import publish_to_folder, publish_to_kafka
@@ -27,8 +27,8 @@ def order_messages_to_publish(
     fmt: str = "parquet",
 ) -> DataFrame:
     """The messages the producer sends: ``records`` sampled events (all for 0) as JSON, in send order."""
-    events = order_events(spark, source_dir, log_counts=True, fmt=fmt)
-    return log_row_count(encode_events(seeded_sample(events, records, seed)), "messages to publish")
+    events = sample_order_events(spark, source_dir, records, seed, log_counts=True, fmt=fmt)
+    return log_row_count(encode_events(events), "messages to publish")
 
 
 def publish_order_events(

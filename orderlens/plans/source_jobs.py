@@ -38,6 +38,20 @@ def order_events(spark: SparkSession, source_dir: str, log_counts: bool = False,
     return log_row_count(events, "order events") if log_counts else events
 
 
+def sample_order_events(
+    spark: SparkSession,
+    source_dir: str,
+    n: int = DEFAULT_SAMPLE_SIZE,
+    seed: int = DEFAULT_SEED,
+    log_counts: bool = False,
+    fmt: str = "parquet",
+) -> DataFrame:
+    """The producer's sample of the order-line events: ``n`` of them (all for ``n <= 0``), shuffled."""
+    # There are about as many events as order lines, which are counted without any join.
+    lines = read_source_tables(spark, source_dir, fmt)["order_lines"].count() if n > 0 else None
+    return seeded_sample(order_events(spark, source_dir, log_counts, fmt), n, seed, expected_rows=lines)
+
+
 def build_order_events_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order lines joined with header, product and customer into 16-column events."""
     return order_events(spark, source_dir)
@@ -52,4 +66,4 @@ def seeded_event_sample_job(
     spark: SparkSession, source_dir: str, n: int = DEFAULT_SAMPLE_SIZE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The producer's sample: ``n`` events (all for ``n <= 0``) drawn with ``seed``, shuffled."""
-    return seeded_sample(order_events(spark, source_dir), n, seed)
+    return sample_order_events(spark, source_dir, n, seed)
