@@ -1,4 +1,4 @@
-"""Column-level functions: money in cents, strict dates, JSON codec."""
+"""Column-level functions: exact money, strict dates, JSON codec."""
 
 from orderlens.functions.dates import day_window, utc_day_start
 from orderlens.functions.json_codec import (
@@ -8,18 +8,18 @@ from orderlens.functions.json_codec import (
     parse_json_struct,
     without_bare_nan,
 )
-from orderlens.functions.money import amount_from_cents, cents, line_cents, mean_from_cents
+from orderlens.functions.money import exact_amount, exact_line, rounded_amount, rounded_mean
 
 __all__ = [
-    "amount_from_cents",
-    "cents",
     "day_window",
     "decode_events",
     "decode_typed_records",
     "encode_events",
-    "line_cents",
-    "mean_from_cents",
+    "exact_amount",
+    "exact_line",
     "parse_json_struct",
+    "rounded_amount",
+    "rounded_mean",
     "utc_day_start",
     "without_bare_nan",
 ]

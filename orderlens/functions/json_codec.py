@@ -9,6 +9,7 @@ therefore rewrites bare ``NaN`` tokens that stand outside string literals to
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from orderlens.schemas import EVENT_COLUMNS, EVENT_SCHEMA, schema_from_fields
 # up to the end, which means the token itself is not inside a string.
 BARE_NAN_PATTERN = r'\bNaN\b(?=(?:[^"\\]++|\\.)*+(?:"(?:[^"\\]++|\\.)*+"(?:[^"\\]++|\\.)*+)*+$)'
 
+JSON_NUMBER_PATTERN = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
 # Timestamps are written with microseconds; Spark's default keeps milliseconds.
 JSON_WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -41,12 +44,25 @@ def _finite_or_null(value: Column, data_type: T.DataType) -> Column:
     return value
 
 
+def with_quoted_numbers(text: Column, schema: T.StructType) -> Column:
+    """JSON text in which the numbers of text fields are strings, so that they keep their digits.
+
+    Spark would parse such a number and print it again: 12.50 would become 12.5.
+    Quotes within a string are escaped, so what the pattern finds is never within one.
+    """
+    names = "|".join(re.escape(f.name) for f in schema.fields if isinstance(f.dataType, T.StringType))
+    if not names:
+        return text
+    return F.regexp_replace(text, rf'"({names})"(\s*:\s*)({JSON_NUMBER_PATTERN})(?=[\s,}}])', '"$1"$2"$3"')
+
+
 def parse_json_struct(text: Column, schema: T.StructType) -> Column:
     """Parse JSON object text against ``schema`` (case-sensitive names, unknown fields ignored).
 
-    Malformed, truncated, empty or non-object text gives a null struct.
+    Malformed, truncated, empty or non-object text gives a null struct. A text
+    field takes a number's literal text.
     """
-    return F.from_json(without_bare_nan(text), schema, {"mode": "PERMISSIVE"})
+    return F.from_json(with_quoted_numbers(without_bare_nan(text), schema), schema, {"mode": "PERMISSIVE"})
 
 
 def decode_struct_fields(df: DataFrame, text: Column, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:

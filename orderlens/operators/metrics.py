@@ -2,8 +2,8 @@
 
 Every metric groups by a half-open, epoch-aligned one-day window of
 ``event_timestamp`` and one dimension; a null dimension is its own group and
-text compares exactly. Money is summed in whole cents and converted to a
-two-decimal double at the end, and means round half away from zero.
+text compares exactly. Money is summed as decimals and rounded once, at the
+end, half away from zero to a cent.
 
 The approximate forms count orders with a HyperLogLog sketch (Apache
 DataSketches, 2^12 registers, about 1.6% relative standard error). While a
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import day_window
-from orderlens.functions.money import amount_from_cents, cents, line_cents, mean_from_cents
+from orderlens.functions.money import exact_amount, exact_line, rounded_amount, rounded_mean
 
 # log2 of the sketch's register count: about 1.6% relative standard error.
 SKETCH_LG_K = 12
@@ -54,33 +54,33 @@ def daily_category_revenue(events: DataFrame, exact: bool = False) -> DataFrame:
         "category",
         "order_id",
         "quantity",
-        line_cents(F.col("quantity"), F.col("unit_price")).alias("_cents"),
+        exact_line(F.col("quantity"), F.col("unit_price")).alias("_amount"),
     )
     if exact:
         per_order = base.groupBy(*day, "category", "order_id").agg(
-            F.sum("_cents").alias("_cents"),
-            F.count("_cents").alias("_lines"),
+            F.sum("_amount").alias("_amount"),
+            F.count("_amount").alias("_lines"),
             F.sum("quantity").alias("_units"),
         )
         grouped = per_order.groupBy(*day, "category").agg(
-            F.sum("_cents").alias("_cents"),
+            F.sum("_amount").alias("_amount"),
             F.count("order_id").alias("total_orders"),
             F.sum("_lines").alias("_lines"),
             F.sum("_units").alias("total_units_sold"),
         )
     else:
         grouped = base.groupBy(*day, "category").agg(
-            F.sum("_cents").alias("_cents"),
+            F.sum("_amount").alias("_amount"),
             approx_distinct("order_id").alias("total_orders"),
-            F.count("_cents").alias("_lines"),
+            F.count("_amount").alias("_lines"),
             F.sum("quantity").alias("total_units_sold"),
         )
     return grouped.select(
         *day,
         "category",
-        amount_from_cents(F.col("_cents")).alias("total_revenue"),
+        rounded_amount(F.col("_amount")).alias("total_revenue"),
         F.col("total_orders").cast("long").alias("total_orders"),
-        mean_from_cents(F.col("_cents"), F.col("_lines")).alias("avg_line_value"),
+        rounded_mean(F.col("_amount"), F.col("_lines")).alias("avg_line_value"),
         F.col("total_units_sold").cast("long").alias("total_units_sold"),
     )
 
@@ -89,22 +89,22 @@ def daily_country_orders(events: DataFrame, exact: bool = False) -> DataFrame:
     """Per day and shipping country (the order's, not the buyer's): distinct orders and revenue."""
     day = ["window_start", "window_end"]
     base = _with_day(
-        events, "shipping_country", "order_id", line_cents(F.col("quantity"), F.col("unit_price")).alias("_cents")
+        events, "shipping_country", "order_id", exact_line(F.col("quantity"), F.col("unit_price")).alias("_amount")
     )
     if exact:
-        per_order = base.groupBy(*day, "shipping_country", "order_id").agg(F.sum("_cents").alias("_cents"))
+        per_order = base.groupBy(*day, "shipping_country", "order_id").agg(F.sum("_amount").alias("_amount"))
         grouped = per_order.groupBy(*day, "shipping_country").agg(
-            F.count("order_id").alias("order_count"), F.sum("_cents").alias("_cents")
+            F.count("order_id").alias("order_count"), F.sum("_amount").alias("_amount")
         )
     else:
         grouped = base.groupBy(*day, "shipping_country").agg(
-            approx_distinct("order_id").alias("order_count"), F.sum("_cents").alias("_cents")
+            approx_distinct("order_id").alias("order_count"), F.sum("_amount").alias("_amount")
         )
     return grouped.select(
         *day,
         "shipping_country",
         F.col("order_count").cast("long").alias("order_count"),
-        amount_from_cents(F.col("_cents")).alias("total_revenue"),
+        rounded_amount(F.col("_amount")).alias("total_revenue"),
     )
 
 
@@ -116,32 +116,32 @@ def daily_payment_stats(events: DataFrame) -> DataFrame:
     ``daily_payment_stats_order_grain`` counts each order once.
     """
     day = ["window_start", "window_end"]
-    base = _with_day(events, "payment_method", "order_item_id", cents(F.col("total_amount")).alias("_cents"))
+    base = _with_day(events, "payment_method", "order_item_id", exact_amount(F.col("total_amount")).alias("_amount"))
     grouped = base.groupBy(*day, "payment_method").agg(
-        F.count("order_item_id").alias("transaction_count"), F.sum("_cents").alias("_cents")
+        F.count("order_item_id").alias("transaction_count"), F.sum("_amount").alias("_amount")
     )
     return grouped.select(
         *day,
         "payment_method",
         F.col("transaction_count").cast("long").alias("transaction_count"),
-        amount_from_cents(F.col("_cents")).alias("total_amount"),
+        rounded_amount(F.col("_amount")).alias("total_amount"),
     )
 
 
 def daily_payment_stats_order_grain(events: DataFrame) -> DataFrame:
     """Per day and payment method: distinct orders, and each distinct (order, total) pair summed once."""
     day = ["window_start", "window_end"]
-    base = _with_day(events, "payment_method", "order_id", cents(F.col("total_amount")).alias("_cents"))
-    per_order = base.groupBy(*day, "payment_method", "order_id").agg(F.sum_distinct("_cents").alias("_cents"))
+    base = _with_day(events, "payment_method", "order_id", exact_amount(F.col("total_amount")).alias("_amount"))
+    per_order = base.groupBy(*day, "payment_method", "order_id").agg(F.sum_distinct("_amount").alias("_amount"))
     grouped = per_order.groupBy(*day, "payment_method").agg(
         F.count("order_id").alias("transaction_count"),
-        F.sum(F.when(F.col("order_id").isNotNull(), F.col("_cents"))).alias("_cents"),
+        F.sum(F.when(F.col("order_id").isNotNull(), F.col("_amount"))).alias("_amount"),
     )
     return grouped.select(
         *day,
         "payment_method",
         F.col("transaction_count").cast("long").alias("transaction_count"),
-        amount_from_cents(F.col("_cents")).alias("total_amount"),
+        rounded_amount(F.col("_amount")).alias("total_amount"),
     )
 
 
@@ -154,18 +154,18 @@ def daily_brand_revenue(events: DataFrame) -> DataFrame:
     """
     day = ["window_start", "window_end"]
     base = _with_day(
-        events, "brand", "order_id", "quantity", line_cents(F.col("quantity"), F.col("unit_price")).alias("_cents")
+        events, "brand", "order_id", "quantity", exact_line(F.col("quantity"), F.col("unit_price")).alias("_amount")
     )
     per_order = base.groupBy(*day, "brand", "order_id").agg(
-        F.sum("_cents").alias("_cents"), F.sum("quantity").alias("_units")
+        F.sum("_amount").alias("_amount"), F.sum("quantity").alias("_units")
     )
     grouped = per_order.groupBy(*day, "brand").agg(
-        F.sum("_cents").alias("_cents"), F.count("order_id").alias("orders"), F.sum("_units").alias("units_sold")
+        F.sum("_amount").alias("_amount"), F.count("order_id").alias("orders"), F.sum("_units").alias("units_sold")
     )
     return grouped.select(
         *day,
         "brand",
-        amount_from_cents(F.col("_cents")).alias("total_revenue"),
+        rounded_amount(F.col("_amount")).alias("total_revenue"),
         F.col("orders").cast("long").alias("total_orders"),
         F.col("units_sold").cast("long").alias("total_units_sold"),
     )
@@ -187,22 +187,22 @@ def daily_cross_border_orders(events: DataFrame) -> DataFrame:
         "shipping_country",
         "order_id",
         crossing.alias("_cross"),
-        F.when(crossing, line_cents(F.col("quantity"), F.col("unit_price"))).alias("_cents"),
+        F.when(crossing, exact_line(F.col("quantity"), F.col("unit_price"))).alias("_amount"),
     )
     per_order = base.groupBy(*day, "shipping_country", "order_id").agg(
-        F.max("_cross").alias("_cross"), F.sum("_cents").alias("_cents")
+        F.max("_cross").alias("_cross"), F.sum("_amount").alias("_amount")
     )
     grouped = per_order.groupBy(*day, "shipping_country").agg(
         F.count("order_id").alias("orders"),
         F.count_if(F.col("_cross") & F.col("order_id").isNotNull()).alias("cross_border_orders"),
-        F.sum("_cents").alias("_cents"),
+        F.sum("_amount").alias("_amount"),
     )
     return grouped.select(
         *day,
         "shipping_country",
         F.col("orders").cast("long").alias("orders"),
         F.col("cross_border_orders").cast("long").alias("cross_border_orders"),
-        F.coalesce(amount_from_cents(F.col("_cents")), F.lit(0.0)).alias("cross_border_revenue"),
+        F.coalesce(rounded_amount(F.col("_amount")), F.lit(0.0)).alias("cross_border_revenue"),
     )
 
 

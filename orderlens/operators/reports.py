@@ -1,8 +1,8 @@
 """Rankings over the stored daily tables.
 
 Reports add up the daily rows over all days. Adding daily distinct-order
-counts is sound because an order has a single date. Revenue is re-added in
-whole cents so the totals carry no floating-point drift. Ties rank by the
+counts is sound because an order has a single date. Revenue is re-added as
+decimals so the totals carry no floating-point drift. Ties rank by the
 dimension in binary text order with null last, so every ranking is total.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import amount_from_cents, cents
+from orderlens.functions.money import exact_amount, rounded_amount
 
 
 def _ranked(df: DataFrame, measure: str, dimension: str, limit: int | None) -> DataFrame:
@@ -22,7 +22,7 @@ def _ranked(df: DataFrame, measure: str, dimension: str, limit: int | None) -> D
 def category_ranking(daily_categories: DataFrame, limit: int | None = None) -> DataFrame:
     """Categories by revenue over all days, with summed daily order counts."""
     totals = daily_categories.groupBy("category").agg(
-        amount_from_cents(F.sum(cents(F.col("total_revenue")))).alias("total_revenue"),
+        rounded_amount(F.sum(exact_amount(F.col("total_revenue")))).alias("total_revenue"),
         F.sum("total_orders").cast("long").alias("total_orders"),
     )
     return _ranked(totals, "total_revenue", "category", limit)
@@ -37,7 +37,7 @@ def top_countries_revenue(daily_countries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` shipping countries with the most orders over all days, with revenue."""
     totals = daily_countries.groupBy("shipping_country").agg(
         F.sum("order_count").cast("long").alias("order_count"),
-        amount_from_cents(F.sum(cents(F.col("total_revenue")))).alias("total_revenue"),
+        rounded_amount(F.sum(exact_amount(F.col("total_revenue")))).alias("total_revenue"),
     )
     return _ranked(totals, "order_count", "shipping_country", k)
 
@@ -53,7 +53,7 @@ def payment_distribution_amount(daily_payments: DataFrame) -> DataFrame:
     """Payment methods by transactions over all days, with summed amounts (counts, not shares)."""
     totals = daily_payments.groupBy("payment_method").agg(
         F.sum("transaction_count").cast("long").alias("total_transactions"),
-        amount_from_cents(F.sum(cents(F.col("total_amount")))).alias("total_amount"),
+        rounded_amount(F.sum(exact_amount(F.col("total_amount")))).alias("total_amount"),
     )
     return _ranked(totals, "total_transactions", "payment_method", None)
 

@@ -2,8 +2,8 @@
 
 Each statement reads the tables as views under their own names
 (``topic_messages``, ``order_lines``, ``order_headers``, ``catalog``,
-``shoppers``) and returns the same columns as its job. Money is summed in whole
-cents, as in the jobs, so both engines round the same way. Queries whose
+``shoppers``) and returns the same columns as its job. Money is summed as
+decimals, as in the jobs, so both engines round the same way. Queries whose
 results are approximate (HyperLogLog counts), time-dependent
 (``processing_time``) or open (sample choice, JSON byte layout, ties) have no
 statement here.
@@ -94,40 +94,40 @@ def _daily(source: str) -> str:
     return f"""
 daily_lines AS (
   SELECT event_timestamp AS window_start, event_timestamp + INTERVAL 1 DAY AS window_end, *,
-         CAST(quantity AS BIGINT) * CAST(round(unit_price * 100) AS BIGINT) AS line_cents,
-         CAST(round(total_amount * 100) AS BIGINT) AS amount_cents
+         CAST(quantity AS DECIMAL(10, 0)) * CAST(unit_price AS DECIMAL(24, 10)) AS line_amount,
+         CAST(total_amount AS DECIMAL(28, 10)) AS order_amount
   FROM {source}
 )"""
 
 
 _CATEGORY_SELECT = """
 SELECT window_start, window_end, category,
-       CAST(sum(line_cents) AS DOUBLE) / 100 AS total_revenue,
+       CAST(round(sum(line_amount), 2) AS DOUBLE) AS total_revenue,
        count(DISTINCT order_id) AS total_orders,
-       CAST((2 * sum(line_cents) + count(line_cents)) // (2 * count(line_cents)) AS DOUBLE) / 100 AS avg_line_value,
+       CAST((CAST(sum(line_amount) * 10000000000 AS HUGEINT) // 50000000 + count(line_amount)) // (2 * count(line_amount)) AS DOUBLE) / 100 AS avg_line_value,
        CAST(sum(quantity) AS BIGINT) AS total_units_sold
 FROM daily_lines GROUP BY window_start, window_end, category"""
 
 _COUNTRY_SELECT = """
 SELECT window_start, window_end, shipping_country,
        count(DISTINCT order_id) AS order_count,
-       CAST(sum(line_cents) AS DOUBLE) / 100 AS total_revenue
+       CAST(round(sum(line_amount), 2) AS DOUBLE) AS total_revenue
 FROM daily_lines GROUP BY window_start, window_end, shipping_country"""
 
 _PAYMENT_SELECT = """
 SELECT window_start, window_end, payment_method,
        count(order_item_id) AS transaction_count,
-       CAST(sum(amount_cents) AS DOUBLE) / 100 AS total_amount
+       CAST(round(sum(order_amount), 2) AS DOUBLE) AS total_amount
 FROM daily_lines GROUP BY window_start, window_end, payment_method"""
 
 _PAYMENT_ORDER_GRAIN_SELECT = """
 , per_order AS (
-  SELECT window_start, window_end, payment_method, order_id, sum(DISTINCT amount_cents) AS order_cents
+  SELECT window_start, window_end, payment_method, order_id, sum(DISTINCT order_amount) AS order_amount
   FROM daily_lines GROUP BY window_start, window_end, payment_method, order_id
 )
 SELECT window_start, window_end, payment_method,
        count(order_id) AS transaction_count,
-       CAST(sum(CASE WHEN order_id IS NOT NULL THEN order_cents END) AS DOUBLE) / 100 AS total_amount
+       CAST(round(sum(CASE WHEN order_id IS NOT NULL THEN order_amount END), 2) AS DOUBLE) AS total_amount
 FROM per_order GROUP BY window_start, window_end, payment_method"""
 
 DECODE_ORDER_MESSAGES_SQL = f"WITH {_DECODED_CTE}\nSELECT {_EVENT_NAMES} FROM decoded"
@@ -250,12 +250,12 @@ lines AS (
 ),
 per_order AS (
   SELECT window_start, window_end, shipping_country, order_id, bool_or(crossing) AS crossing,
-         sum(CASE WHEN crossing THEN line_cents END) AS cents
+         sum(CASE WHEN crossing THEN line_amount END) AS crossing_amount
   FROM lines GROUP BY window_start, window_end, shipping_country, order_id
 )
 SELECT window_start, window_end, shipping_country, count(order_id) AS orders,
        count(*) FILTER (WHERE crossing AND order_id IS NOT NULL) AS cross_border_orders,
-       coalesce(CAST(sum(cents) AS DOUBLE) / 100, 0.0) AS cross_border_revenue
+       coalesce(CAST(round(sum(crossing_amount), 2) AS DOUBLE), 0.0) AS cross_border_revenue
 FROM per_order GROUP BY window_start, window_end, shipping_country"""
 
 # Order messages decoded against the published field list (the event fields plus the discount code).
@@ -271,7 +271,7 @@ DECODE_TYPED_RECORDS_SQL = (
 # Per day and brand: revenue, exact distinct orders and units sold.
 DAILY_BRAND_REVENUE_SQL = f"""WITH {_CHECKED_CTE},{_daily('valid')}
 SELECT window_start, window_end, brand,
-       CAST(sum(line_cents) AS DOUBLE) / 100 AS total_revenue,
+       CAST(round(sum(line_amount), 2) AS DOUBLE) AS total_revenue,
        count(DISTINCT order_id) AS total_orders,
        CAST(sum(quantity) AS BIGINT) AS total_units_sold
 FROM daily_lines GROUP BY window_start, window_end, brand"""

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlens.functions.money import cents, mean_from_cents
+from orderlens.functions.money import exact_amount, rounded_mean
 from orderlens.operators.skew import salted_left_join
 
 SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
@@ -15,7 +15,7 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 @given(st.lists(st.tuples(st.integers(-10**12, 10**12), st.integers(1, 10**6)), min_size=1, max_size=200))
 def test_half_up_mean_matches_decimal(spark, pairs):
     df = spark.createDataFrame(pairs, "c long, n long")
-    got = [r.m for r in df.select(mean_from_cents(F.col("c"), F.col("n")).alias("m")).collect()]
+    got = [r.m for r in df.select(rounded_mean(F.col("c").cast("decimal(28,10)") / 100, F.col("n")).alias("m")).collect()]
     expected = [
         float((Decimal(c) / Decimal(n)).quantize(Decimal(1), rounding=ROUND_HALF_UP) / 100) for c, n in pairs
     ]
@@ -24,10 +24,10 @@ def test_half_up_mean_matches_decimal(spark, pairs):
 
 @SETTINGS
 @given(st.lists(st.integers(-10**9, 10**9), min_size=1, max_size=200))
-def test_cents_of_two_decimal_amounts_are_exact(spark, values):
+def test_two_decimal_amounts_are_exact(spark, values):
     amounts = [v / 100 for v in values]
     df = spark.createDataFrame([(a,) for a in amounts], "a double")
-    assert [r.c for r in df.select(cents(F.col("a")).alias("c")).collect()] == values
+    assert [r.c for r in df.select(exact_amount(F.col("a")).alias("c")).collect()] == [Decimal(v) / 100 for v in values]
 
 
 KEYS = st.sampled_from(["a", "b", "c", "d", None])

@@ -49,6 +49,17 @@ def test_number_in_string_field_is_text(spark):
     assert decode_one(spark, '{"customer_id": 12}')["customer_id"] == "12"
 
 
+@pytest.mark.parametrize("number", ["12.50", "-0.10", "1e5", "1.0E+2", "12345678901234567890123", "0"])
+def test_a_number_in_a_text_field_keeps_its_digits(spark, number):
+    row = decode_one(spark, '{"brand": "\\"category\\": 1.50, x", "category" : ' + number + ', "unit_price": 2.50}')
+    assert row["category"] == number and row["brand"] == '"category": 1.50, x' and row["unit_price"] == 2.5
+
+
+@pytest.mark.parametrize("token", ["007", "1.", "1.2.3", "12abc", "+1"])
+def test_a_malformed_number_in_a_text_field_spoils_the_message(spark, token):
+    assert set(decode_one(spark, '{"order_id": "x", "category": ' + token + "}").values()) == {None}
+
+
 @pytest.mark.parametrize("text", ['{"order_id": "ORD-1"', "[1, 2]", "", None, "not json"])
 def test_undecodable_gives_all_nulls(spark, text):
     row = decode_one(spark, text)
