@@ -1,7 +1,9 @@
 """Sinks: replay-safe stored tables and the order topic."""
 
-from orderlens.sinks.batch_folders import ArchiveWriter, KeyedUpsertWriter, batch_folder, write_batch_folder
+from orderlens.sinks.archive import ArchiveWriter
+from orderlens.sinks.batch_folders import KeyedUpsertWriter, batch_folder, write_batch_folder
 from orderlens.sinks.database import DatabaseTable
+from orderlens.sinks.stores import DocumentStore, FolderStore, TableStore
 from orderlens.sinks.topic_publish import (
     as_topic_rows,
     kafka_write_options,
@@ -12,7 +14,10 @@ from orderlens.sinks.topic_publish import (
 __all__ = [
     "ArchiveWriter",
     "DatabaseTable",
+    "DocumentStore",
+    "FolderStore",
     "KeyedUpsertWriter",
+    "TableStore",
     "as_topic_rows",
     "batch_folder",
     "kafka_write_options",

@@ -16,9 +16,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from orderlens.operators.enrich import ACCEPTED
-from orderlens.operators.validation import rejected_messages
-from orderlens.schemas import ARCHIVE_COLUMNS, ARCHIVE_TABLE, QUARANTINE_TABLE
 from orderlens.sources.stored import compact_keyed_table
 
 logger = logging.getLogger("orderlens.sinks")
@@ -78,35 +75,3 @@ class KeyedUpsertWriter:
         if self.compact_every and self.keys and self.schema is not None and (batch_id + 1) % self.compact_every == 0:
             snapshot = compact_keyed_table(batch_df.sparkSession, self.table_path, self.keys, self.schema)
             logger.info("[batch %d] compacted %s up to batch %s", batch_id, self.label, snapshot)
-
-
-class ArchiveWriter:
-    """``foreachBatch`` callback that appends accepted events to the archive.
-
-    The batch holds classified messages (see ``classify_messages``). Accepted
-    rows go to the event archive without ``processing_time``; with
-    ``quarantine`` set, rejected messages go to the quarantine table with the
-    reason they were rejected. Both writes are idempotent per batch id.
-
-    The batch is decoded once and kept on the executors' disks for both
-    writes. Where it has no accepted or no rejected rows, nothing is written.
-    """
-
-    def __init__(self, root: str, quarantine: bool = True):
-        self.root = root.rstrip("/")
-        self.quarantine = quarantine
-
-    def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        batch_df.persist(StorageLevel.DISK_ONLY)
-        try:
-            accepted = batch_df.where(F.col("outcome") == F.lit(ACCEPTED)).select(*ARCHIVE_COLUMNS)
-            outputs = {ARCHIVE_TABLE: accepted}
-            if self.quarantine:
-                outputs[QUARANTINE_TABLE] = rejected_messages(batch_df)
-            for table, rows in outputs.items():
-                if rows.isEmpty():
-                    logger.info("[batch %d] no rows for %s; skipped", batch_id, table)
-                else:
-                    write_batch_folder(rows, f"{self.root}/{table}", batch_id, table)
-        finally:
-            batch_df.unpersist()

@@ -67,6 +67,13 @@ def quarantine_schema() -> T.StructType:
     )
 
 
+def stored_schema(table: str) -> T.StructType:
+    """Schema of any stored table."""
+    if table == ARCHIVE_TABLE:
+        return archive_schema()
+    return quarantine_schema() if table == QUARANTINE_TABLE else daily_table_schema(table)
+
+
 def _read_partitioned(spark: SparkSession, path: str, schema: T.StructType, column: str) -> DataFrame:
     with_batch = T.StructType(schema.fields + [T.StructField(column, T.LongType())])
     try:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -22,10 +23,10 @@ from orderlens.functions.json_codec import decode_events
 from orderlens.operators.enrich import enrich_events
 from orderlens.operators.metrics import daily_category_revenue, daily_country_orders, daily_payment_stats
 from orderlens.operators.validation import classify_messages
-from orderlens.schemas import ARCHIVE_TABLE, DAILY_TABLES
+from orderlens.schemas import ARCHIVE_TABLE
 from orderlens.session import hash_sketches, pin_utc
-from orderlens.sinks.batch_folders import ArchiveWriter, KeyedUpsertWriter
-from orderlens.sources.stored import daily_table_schema
+from orderlens.sinks.archive import ArchiveWriter
+from orderlens.sinks.stores import FolderStore, TableStore
 
 logger = logging.getLogger("orderlens.streaming")
 
@@ -68,9 +69,13 @@ def start_consumer(
     quarantine: bool = True,
     rocksdb_state: bool = False,
     compact_every: int | None = None,
+    store: TableStore | None = None,
 ) -> list[StreamingQuery]:
     """Start one streaming query per output over the ``messages`` stream; tables live under ``root``.
 
+    With a ``store``, such as a document database, the tables go there and only
+    the checkpoints lie under ``root``. Keep to one store per ``root``.
+
     ``trigger`` defaults to a 30-second processing-time trigger; pass
     ``CATCH_UP_TRIGGER`` to consume what is available and stop. With
     ``rocksdb_state`` the aggregation state lives in RocksDB, which suits
@@ -90,17 +95,14 @@ def start_consumer(
     if rocksdb_state:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     root = root.rstrip("/")
+    store = store or FolderStore(root, compact_every)
     trigger = trigger or STEADY_TRIGGER
     queries = []
     for output in outputs:
         if output == ARCHIVE_TABLE:
-            frame, mode, writer = classify_messages(messages), "append", ArchiveWriter(root, quarantine)
+            frame, mode, writer = classify_messages(messages), "append", ArchiveWriter(store, quarantine)
         else:
-            keys, _ = DAILY_TABLES[output]
-            writer = KeyedUpsertWriter(
-                f"{root}/{output}", output, keys, daily_table_schema(output), compact_every
-            )
-            frame, mode = daily_metric(messages, output), "update"
+            frame, mode, writer = daily_metric(messages, output), "update", partial(store.write, output)
         query = (
             frame.writeStream.outputMode(mode)
             .option("checkpointLocation", checkpoint_path(root, output))
@@ -135,20 +137,28 @@ def consume_until_caught_up(
     outputs: Sequence[str] = ALL_OUTPUTS,
     quarantine: bool = True,
     compact_every: int | None = None,
+    store: TableStore | None = None,
 ) -> None:
-    """Consume every message available now into the tables under ``root``, then stop."""
-    await_queries(start_consumer(messages, root, outputs, CATCH_UP_TRIGGER, quarantine, compact_every=compact_every))
+    """Consume every message available now into the tables under ``root``, then stop.
+
+    The tables go to ``store`` where one is given.
+    """
+    await_queries(start_consumer(messages, root, outputs, CATCH_UP_TRIGGER, quarantine, compact_every=compact_every, store=store))
 
 
 def run_consumer(
-    messages: DataFrame, root: str, outputs: Sequence[str] = ALL_OUTPUTS, compact_every: int | None = None
+    messages: DataFrame,
+    root: str,
+    outputs: Sequence[str] = ALL_OUTPUTS,
+    compact_every: int | None = None,
+    store: TableStore | None = None,
 ) -> None:
     """Run the consumer on the steady trigger until one of its own queries ends; then stop the others.
 
     The error of a failed query is raised. ``compact_every`` compacts the stored
     daily tables after so many micro-batches.
     """
-    queries = start_consumer(messages, root, outputs, compact_every=compact_every)
+    queries = start_consumer(messages, root, outputs, compact_every=compact_every, store=store)
     try:
         while not any(query.awaitTermination(0.5) for query in queries):
             pass

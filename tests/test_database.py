@@ -1,4 +1,17 @@
-from orderlens.sinks import DatabaseTable
+import logging
+
+import pytest
+from pyspark import cloudpickle
+from pyspark.sql import functions as F
+
+import document_source
+from comparison import data_dir, normalized
+from orderlens.operators import top_categories
+from orderlens.plans.topic_jobs import order_messages
+from orderlens.sinks import ArchiveWriter, DatabaseTable, DocumentStore, FolderStore, publish_to_folder
+from orderlens.sources.topic import topic_stream
+from orderlens.streaming.consumer import ALL_OUTPUTS, consume_until_caught_up
+from orderlens.operators.validation import classify_messages
 
 WHERE = {"connection.uri": "mongodb://store:27017", "database": "orders"}
 
@@ -8,6 +21,7 @@ def test_keyed_table_replaces_by_key():
     assert table.write_options() == {
         **WHERE,
         "collection": "revenue_by_category",
+        "writeConcern.w": "majority",
         "operationType": "replace",
         "upsertDocument": "true",
         "idFieldList": "window_start,category",
@@ -16,7 +30,7 @@ def test_keyed_table_replaces_by_key():
 
 
 def test_table_without_keys_inserts():
-    assert DatabaseTable("events", (), WHERE).write_options() == {**WHERE, "collection": "events", "operationType": "insert"}
+    assert DatabaseTable("events", (), WHERE).write_options() == {**WHERE, "collection": "events", "writeConcern.w": "majority", "operationType": "insert"}
 
 
 def test_batches_go_through_the_named_format(spark, scratch):
@@ -24,3 +38,50 @@ def test_batches_go_through_the_named_format(spark, scratch):
     table(spark.range(3), 0)
     table(spark.range(3, 5), 1)
     assert sorted(r["id"] for r in table.read(spark, "id long").collect()) == [0, 1, 2, 3, 4]
+
+
+@pytest.fixture
+def documents(spark, scratch):
+    """A store in the made-up document database."""
+    cloudpickle.register_pickle_by_value(document_source)
+    spark.dataSource.register(document_source.DocumentSource)
+    return DocumentStore({"path": f"{scratch}/database", "database": "shop"}, format="documents")
+
+
+def test_consumer_keeps_the_same_tables_in_either_store(spark, scratch, documents):
+    source = order_messages(spark, data_dir("sf0.001"))
+    folder = FolderStore(f"{scratch}/tables")
+    for part in (source.where("kafka_partition < 3"), source.where("kafka_partition >= 3")):
+        publish_to_folder(part.select("value"), f"{scratch}/topic", files=1)
+        for root, store in ((f"{scratch}/a", folder), (f"{scratch}/b", documents)):
+            consume_until_caught_up(topic_stream(spark, f"{scratch}/topic"), root, store=store)
+    for table in (*ALL_OUTPUTS, "rejected_messages"):
+        kept = normalized(folder.read(spark, table).collect())
+        assert kept and normalized(documents.read(spark, table).collect()) == kept
+    report = [top_categories(store.read(spark, "revenue_by_category")).collect() for store in (folder, documents)]
+    assert report[0] == report[1]
+
+
+def test_a_replayed_batch_adds_no_documents(spark, documents):
+    messages = classify_messages(order_messages(spark, data_dir("sf0.001")).limit(50))
+    writer = ArchiveWriter(documents)
+    writer(messages, 3)
+    before = normalized(documents.read(spark, "orders_raw").collect())
+    writer(messages.repartition(5), 3)
+    assert before and normalized(documents.read(spark, "orders_raw").collect()) == before
+
+
+def test_an_empty_batch_is_skipped_and_others_are_logged(spark, documents, caplog):
+    day = "timestamp'2024-01-05' window_start, timestamp'2024-01-06' window_end, cast(null as string) payment_method, 1L transaction_count, id / 2 total_amount"
+    rows = spark.range(1).selectExpr(*day.split(", "))
+    with caplog.at_level(logging.INFO, "orderlens.sinks"):
+        documents.write("payment_method_stats", rows.where(F.lit(False)), 0)
+        assert documents.read(spark, "payment_method_stats").count() == 0
+        for batch in (1, 2):
+            documents.write("payment_method_stats", rows, batch)
+    assert documents.read(spark, "payment_method_stats").count() == 1
+    assert [r.getMessage() for r in caplog.records] == [
+        "[batch 0] no rows for payment_method_stats; skipped",
+        "[batch 1] wrote 1 rows to payment_method_stats",
+        "[batch 2] wrote 1 rows to payment_method_stats",
+    ]

@@ -1,7 +1,7 @@
 import datetime
 import os
 
-from orderlens.sinks.batch_folders import ArchiveWriter, KeyedUpsertWriter
+from orderlens.sinks import ArchiveWriter, KeyedUpsertWriter
 from orderlens.sources.stored import daily_table_schema, read_archive, read_daily_table, read_quarantine
 from orderlens.operators.validation import classify_messages
 
