@@ -83,7 +83,7 @@ def kafka_topic_batch(spark: SparkSession, servers: str, topic: str = ORDER_TOPI
 
 def read_topic(spark: SparkSession, path: str, topic: str = ORDER_TOPIC) -> DataFrame:
     """Messages of ``topic`` stored as Parquet at ``path`` (a file or a folder), as a batch table."""
-    return spark.read.schema(TOPIC_SCHEMA).parquet(path).where(F.col("topic") == F.lit(topic))
+    return spark.read.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true").parquet(path).where(F.col("topic") == F.lit(topic))
 
 
 def topic_stream(
@@ -103,7 +103,7 @@ def topic_stream(
     ``min_partitions`` spreads each micro-batch's messages over that many
     tasks before they are decoded, for folders of a few large files.
     """
-    reader = spark.readStream.schema(TOPIC_SCHEMA)
+    reader = spark.readStream.schema(TOPIC_SCHEMA).option("recursiveFileLookup", "true")
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -115,8 +115,8 @@ def topic_stream(
 
 
 def _is_single_file(spark: SparkSession, path: str) -> bool:
-    # A listing without file contents: a file lists as itself, a folder as its children.
-    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    # A listing without file contents: a file lists as itself, a folder as the files in it.
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path").limit(2).collect()
     name = path.rstrip("/").rsplit("/", 1)[-1]
     return len(listed) == 1 and listed[0]["path"].rstrip("/").endswith("/" + name)
 

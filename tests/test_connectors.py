@@ -88,6 +88,22 @@ def test_offsets_stay_unique_across_appends(spark, scratch):
     assert stored.select("kafka_offset").distinct().count() == stored.count()
 
 
+def test_publishers_at_the_same_time_get_offsets_of_their_own(spark, scratch):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from orderlens.sources.topic import read_topic
+
+    topic = f"{scratch}/topic"
+    values = [spark.range(n * 1000, n * 1000 + 500, numPartitions=4).selectExpr("cast(string(id) as binary) value") for n in range(6)]
+    with ThreadPoolExecutor(len(values)) as pool:
+        list(pool.map(lambda messages: publish_to_folder(messages, topic), values))
+    stored = read_topic(spark, topic).selectExpr("string(value) id", "kafka_offset").collect()
+    assert len(stored) == 3000 == len({r.id for r in stored}) == len({r.kafka_offset for r in stored})
+    publish_to_folder(values[0], topic)
+    largest = max(r.kafka_offset for r in stored)
+    assert read_topic(spark, topic).where(f"kafka_offset > {largest}").count() == 500
+
+
 def test_unknown_consumer_output_is_rejected(spark, scratch):
     import pytest
 
