@@ -104,6 +104,9 @@ SOURCE_FIELDS: dict[str, list[tuple[str, str]]] = {
     "catalog": CATALOG_FIELDS,
     "shoppers": SHOPPERS_FIELDS,
 }
+# Tables with free text, whose quoted values may hold line breaks in CSV files.
+# Such a file is read by a single task; those of other tables are split.
+LINE_BREAK_TABLES = frozenset({"catalog", "shoppers"})
 
 # Messages on the order topic, in the column names a stream source delivers.
 TOPIC_SCHEMA = T.StructType(

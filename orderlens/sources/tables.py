@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.schemas import SOURCE_FIELDS, schema_from_fields
+from orderlens.schemas import LINE_BREAK_TABLES, SOURCE_FIELDS, schema_from_fields
 from orderlens.sources.csv_parts import read_source_parts
 
 SOURCE_TABLES = ("order_lines", "order_headers", "catalog", "shoppers")
@@ -22,16 +22,22 @@ def table_path(folder: str, table: str, fmt: str = "parquet") -> str:
     return f"{base}.parquet" if fmt == "parquet" else base
 
 
-def read_source_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """One source table with its declared schema; ``fmt`` is ``parquet`` or ``csv`` (all part files)."""
+def read_source_table(spark: SparkSession, folder: str, table: str, fmt: str = "parquet", max_files: int = 0) -> DataFrame:
+    """One source table with its declared schema; ``fmt`` is ``parquet`` or ``csv``.
+
+    Of CSV part files, the first ``max_files`` in name order are read, or all for 0.
+    """
     fields = SOURCE_FIELDS[table]
     if fmt == "csv":
-        return read_source_parts(spark, table_path(folder, table, fmt), fields, max_files=0)
+        return read_source_parts(spark, table_path(folder, table, fmt), fields, max_files, table in LINE_BREAK_TABLES)
     if fmt != "parquet":
         raise ValueError(f"unknown source format {fmt!r}; expected 'parquet' or 'csv'")
     return spark.read.schema(schema_from_fields(fields)).parquet(table_path(folder, table))
 
 
-def read_source_tables(spark: SparkSession, folder: str, fmt: str = "parquet") -> dict[str, DataFrame]:
-    """The four source tables: order_lines, order_headers, catalog and shoppers."""
-    return {name: read_source_table(spark, folder, name, fmt) for name in SOURCE_TABLES}
+def read_source_tables(spark: SparkSession, folder: str, fmt: str = "parquet", max_files: int = 0) -> dict[str, DataFrame]:
+    """The four source tables: order_lines, order_headers, catalog and shoppers.
+
+    ``max_files`` holds for the CSV part files of each table.
+    """
+    return {name: read_source_table(spark, folder, name, fmt, max_files) for name in SOURCE_TABLES}
