@@ -20,7 +20,9 @@ per group and task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.dates import day_window
@@ -37,6 +39,30 @@ def approx_distinct(column: str):
     return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_LG_K))
 
 
+# An order total is added up from its bits; totals above 2^43 cents count as that.
+AMOUNT_BITS = 43
+# A sketch of 1 KB for each bit, with about 3.3% relative standard error.
+AMOUNT_SKETCH_LG_K = 10
+
+
+def approx_sum_distinct(item: Column, amount: Column) -> Column:
+    """Approximate sum of ``amount`` over distinct values of ``item``, in bounded space.
+
+    ``item`` is a hash that stands for its amount. For each bit of an amount in
+    cents, a sketch counts the distinct items that have it set, and the counts
+    add up with the bits' values. Amounts below zero have sketches of their own.
+    Like other sketches, these are exact for small groups and merge in any order.
+    """
+    cents = F.rint(amount * 100).cast("long")
+    size = F.least(F.abs(cents), F.lit((1 << AMOUNT_BITS) - 1))
+    terms = []
+    for bit in range(AMOUNT_BITS):
+        is_set = size.bitwiseAND(F.lit(1 << bit)) != 0
+        above, below = (F.hll_sketch_agg(F.when(is_set & side, item), AMOUNT_SKETCH_LG_K) for side in (cents > 0, cents < 0))
+        terms.append((F.hll_sketch_estimate(above) - F.hll_sketch_estimate(below)) * F.lit((1 << bit) / 100))
+    return reduce(Column.__add__, terms)
+
+
 def _with_day(events: DataFrame, *columns) -> DataFrame:
     window = day_window(F.col("event_timestamp"))
     return events.select(window.start.alias("window_start"), window.end.alias("window_end"), *columns)
@@ -128,9 +154,22 @@ def daily_payment_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_payment_stats_order_grain(events: DataFrame) -> DataFrame:
-    """Per day and payment method: distinct orders, and each distinct (order, total) pair summed once."""
+def daily_payment_stats_order_grain(events: DataFrame, exact: bool = True) -> DataFrame:
+    """Per day and payment method: distinct orders, and each distinct (order, total) pair summed once.
+
+    ``exact=False`` estimates both from sketches, which also works on streams:
+    the state of a group does not grow with its orders.
+    """
     day = ["window_start", "window_end"]
+    if not exact:
+        # Only totals that belong to an order count.
+        total = F.when(F.col("order_id").isNotNull(), F.col("total_amount"))
+        base = _with_day(events, "payment_method", "order_id", total.alias("_total"))
+        pair = F.xxhash64("order_id", "_total")
+        return base.groupBy(*day, "payment_method").agg(
+            approx_distinct("order_id").alias("transaction_count"),
+            F.when(F.count("_total") > 0, F.round(approx_sum_distinct(pair, F.col("_total")), 2)).alias("total_amount"),
+        )
     base = _with_day(events, "payment_method", "order_id", exact_amount(F.col("total_amount")).alias("_amount"))
     per_order = base.groupBy(*day, "payment_method", "order_id").agg(F.sum_distinct("_amount").alias("_amount"))
     grouped = per_order.groupBy(*day, "payment_method").agg(
@@ -145,6 +184,18 @@ def daily_payment_stats_order_grain(events: DataFrame) -> DataFrame:
     )
 
 
+def daily_discount_usage(events: DataFrame) -> DataFrame:
+    """Per day and discount code: order lines, exact distinct orders and revenue; no code is a group of its own."""
+    day = ["window_start", "window_end"]
+    amount = exact_line(F.col("quantity"), F.col("unit_price")).alias("_amount")
+    base = _with_day(events, "discount_code", "order_id", amount)
+    per_order = base.groupBy(*day, "discount_code", "order_id").agg(F.count(F.lit(1)).alias("_lines"), F.sum("_amount").alias("_amount"))
+    grouped = per_order.groupBy(*day, "discount_code").agg(
+        F.sum("_lines").alias("order_lines"), F.count("order_id").alias("total_orders"), F.sum("_amount").alias("_amount")
+    )
+    return grouped.select(*day, "discount_code", "order_lines", "total_orders", rounded_amount(F.col("_amount")).alias("total_revenue"))
+
+
 def daily_brand_revenue(events: DataFrame) -> DataFrame:
     """Per day and brand: revenue, exact distinct orders and units sold.
 

@@ -8,10 +8,13 @@ dimension in binary text order with null last, so every ranking is total.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_amount, rounded_amount
+from orderlens.operators.union import union_parts
 
 
 def _ranked(df: DataFrame, measure: str, dimension: str, limit: int | None) -> DataFrame:
@@ -90,3 +93,22 @@ def category_units_mix(daily_categories: DataFrame) -> DataFrame:
     )
     share = F.when(F.col("day_units") != 0, F.col("units_sold").cast("double") / F.col("day_units").cast("double"))
     return with_day.withColumn("units_share", share)
+
+
+# The amount that is added up over a stored table.
+TABLE_AMOUNTS = {
+    "orders_raw": "line_total",
+    "revenue_by_category": "total_revenue",
+    "orders_by_country": "total_revenue",
+    "payment_method_stats": "total_amount",
+}
+
+
+def stored_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stored table: its number of rows and its total amount, to compare stores and runs."""
+    totals = [
+        table.agg(F.count(F.lit(1)).alias("documents"), rounded_amount(F.sum(exact_amount(F.col(TABLE_AMOUNTS[name])))).alias("amount"))
+        .select(F.lit(name).alias("collection"), "documents", "amount")
+        for name, table in tables.items()
+    ]
+    return union_parts(totals)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.json_codec import decode_events
-from orderlens.operators.enrich import ACCEPTED, validation_outcome, with_event_fields
+from orderlens.operators.enrich import ACCEPTED, keep_valid_events, validation_outcome, with_event_fields
+from orderlens.schemas import ARCHIVE_COLUMNS
 
 MESSAGE_KEY_COLUMNS = ["kafka_partition", "kafka_offset", "value"]
 
@@ -42,3 +43,19 @@ def message_rejection_summary(messages: DataFrame) -> DataFrame:
         .groupBy("outcome")
         .agg(F.count(F.lit(1)).cast("long").alias("messages"))
     )
+
+
+def latest_order_lines(messages: DataFrame) -> DataFrame:
+    """One event per order line, from its latest valid message, so that resent messages count once.
+
+    The latest message has the largest ``publish_ts``, then partition, then
+    offset. All columns come from that message, nulls included. Messages without
+    a line id give no row.
+    """
+    place = ["publish_ts", "kafka_partition", "kafka_offset"]
+    valid = keep_valid_events(with_event_fields(decode_events(messages, keep=place)))
+    values = [c for c in ARCHIVE_COLUMNS if c != "order_item_id"]
+    latest = valid.where(F.col("order_item_id").isNotNull()).groupBy("order_item_id").agg(
+        F.max_by(F.struct(*values), F.struct(*place)).alias("_latest")
+    )
+    return latest.select("order_item_id", "_latest.*")

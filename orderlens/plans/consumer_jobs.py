@@ -17,24 +17,31 @@ from orderlens.operators.reports import (
     payment_distribution_amount,
     stored_event_count,
     stored_event_peek,
+    stored_totals,
     top_categories,
 )
 from orderlens.plans.topic_jobs import TOPIC_TABLE
 from orderlens.schemas import ARCHIVE_TABLE
 from orderlens.session import default_parallelism, new_run_folder
+from orderlens.sinks.stores import FolderStore, TableStore
 from orderlens.sources.stored import read_archive, read_daily_table, read_quarantine
 from orderlens.sources.tables import table_path
 from orderlens.sources.topic import topic_table_stream
 from orderlens.streaming.consumer import ALL_OUTPUTS, consume_until_caught_up
 
 
-def consume_topic(spark: SparkSession, source_dir: str, outputs: Sequence[str] = ALL_OUTPUTS) -> str:
-    """Consume ``<source_dir>/topic_messages.parquet`` (a file or a folder) as a stream into a fresh folder; return it."""
+def consume_topic(
+    spark: SparkSession, source_dir: str, outputs: Sequence[str] = ALL_OUTPUTS, store: TableStore | None = None
+) -> str:
+    """Consume ``<source_dir>/topic_messages.parquet`` (a file or a folder) as a stream into a fresh folder; return it.
+
+    With a ``store``, the folder holds only the checkpoints.
+    """
     root = new_run_folder(spark, "consumer")
     messages = topic_table_stream(
         spark, table_path(source_dir, TOPIC_TABLE), min_partitions=default_parallelism(spark)
     )
-    consume_until_caught_up(messages, root, outputs)
+    consume_until_caught_up(messages, root, outputs, store=store)
     return root
 
 
@@ -99,3 +106,19 @@ def stored_event_peek_job(spark: SparkSession, source_dir: str) -> DataFrame:
 def stored_rejected_messages_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The quarantine table the archive stream stores: every rejected message with its reason."""
     return read_quarantine(spark, consume_topic(spark, source_dir, [ARCHIVE_TABLE]))
+
+
+def stream_payment_method_orders_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored daily payment table that counts each order once, as the stream leaves it."""
+    root = consume_topic(spark, source_dir, ["payment_method_orders"])
+    return read_daily_table(spark, root, "payment_method_orders")
+
+
+def consume_into_store_job(spark: SparkSession, source_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Run all consumer outputs into a store, such as a ``DocumentStore``, and total each table as read back from it.
+
+    Without one, the tables go to a folder behind the same interface.
+    """
+    store = store or FolderStore(new_run_folder(spark, "store"))
+    consume_topic(spark, source_dir, store=store)
+    return stored_totals({table: store.read(spark, table) for table in ALL_OUTPUTS})

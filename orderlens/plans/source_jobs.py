@@ -7,11 +7,14 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.logs import log_row_count
+from orderlens.operators.audits import order_total_audit, source_join_audit
 from orderlens.operators.events import build_order_events
 from orderlens.operators.metrics import null_profile
 from orderlens.operators.skew import frequent_keys
 from orderlens.operators.sample import DEFAULT_SAMPLE_SIZE, DEFAULT_SEED, seeded_sample
-from orderlens.sources.tables import read_source_tables
+from orderlens.operators.shopping import customer_retention, frequently_bought_together
+from orderlens.session import pin_utc
+from orderlens.sources.tables import read_source_table, read_source_tables, table_path
 
 
 def order_events(spark: SparkSession, source_dir: str, log_counts: bool = False, fmt: str = "parquet") -> DataFrame:
@@ -67,3 +70,27 @@ def seeded_event_sample_job(
 ) -> DataFrame:
     """The producer's sample: ``n`` events (all for ``n <= 0``) drawn with ``seed``, shuffled."""
     return sample_order_events(spark, source_dir, n, seed)
+
+
+def order_total_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every order's billed total beside the sum of its exported lines."""
+    # All columns count when equal lines are dropped, also those that no event needs.
+    lines = spark.read.parquet(table_path(source_dir, "order_lines"))
+    return order_total_audit(lines, read_source_table(spark, source_dir, "order_headers"))
+
+
+def source_join_audit_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many rows of the source tables lack a partner, by join."""
+    tables = read_source_tables(spark, source_dir)
+    return source_join_audit(tables["order_lines"], tables["order_headers"], tables["catalog"], tables["shoppers"])
+
+
+def frequently_bought_together_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each product, the ten products most strongly tied to it by common orders."""
+    return frequently_bought_together(read_source_table(spark, source_dir, "order_lines"))
+
+
+def customer_retention_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers who order again, by month of their first order."""
+    pin_utc(spark)
+    return customer_retention(read_source_table(spark, source_dir, "order_headers"))

@@ -275,3 +275,97 @@ SELECT window_start, window_end, brand,
        count(DISTINCT order_id) AS total_orders,
        CAST(sum(quantity) AS BIGINT) AS total_units_sold
 FROM daily_lines GROUP BY window_start, window_end, brand"""
+
+# Per day and discount code: order lines, distinct orders and revenue.
+DAILY_DISCOUNT_USAGE_SQL = f"""WITH {_CHECKED_CTE.replace(_DECODED_FIELDS, _DECODED_FIELDS + "," + _decoded_field("discount_code", "string"))},
+{_daily('valid')}
+SELECT window_start, window_end, discount_code, count(*) AS order_lines, count(DISTINCT order_id) AS total_orders,
+       CAST(round(sum(line_amount), 2) AS DOUBLE) AS total_revenue
+FROM daily_lines GROUP BY window_start, window_end, discount_code"""
+
+# The latest valid message of every order line.
+LATEST_ORDER_LINES_SQL = f"""WITH {_CHECKED_CTE}
+SELECT {_EVENT_NAMES}, line_total, event_timestamp FROM valid WHERE order_item_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY order_item_id ORDER BY publish_ts DESC, kafka_partition DESC, kafka_offset DESC) = 1"""
+
+# Each order's billed total beside the sum of its lines.
+ORDER_TOTAL_AUDIT_SQL = """
+WITH lines AS (
+  SELECT order_id, count(*) AS line_count,
+         coalesce(sum(CAST(quantity AS DECIMAL(10, 0)) * CAST(unit_price AS DECIMAL(24, 10))), 0) AS lines_total
+  FROM (SELECT DISTINCT * FROM order_lines WHERE order_id IS NOT NULL) GROUP BY order_id
+),
+billed AS (
+  SELECT DISTINCT order_id, CASE WHEN isfinite(total_amount) THEN total_amount END AS total_amount, true AS has_header
+  FROM order_headers WHERE order_id IS NOT NULL
+)
+SELECT order_id, total_amount, coalesce(has_header, false) AS has_header, coalesce(line_count, 0) AS line_count,
+       CAST(round(coalesce(lines_total, 0), 2) AS DOUBLE) AS lines_total,
+       CAST(round(CAST(total_amount AS DECIMAL(28, 10)) - coalesce(lines_total, 0), 2) AS DOUBLE) AS difference
+FROM billed FULL JOIN lines USING (order_id)"""
+
+
+def _join_audit(table: str, key: str, partners: str) -> str:
+    cleaned = "lower(trim({0}, ' '))"
+    return f"""
+SELECT '{table}.{key}' AS relation, count(*) AS total_rows, count(*) FILTER (WHERE t.{key} IS NULL) AS null_keys,
+       count(*) FILTER (WHERE t.{key} IS NOT NULL AND n IS NULL) AS unmatched_rows,
+       count(*) FILTER (WHERE n IS NULL AND {cleaned.format(f't.{key}')} IN (SELECT {cleaned.format(key)} FROM {partners} WHERE {key} IS NOT NULL)) AS repairable_rows,
+       CAST(coalesce(sum(n - 1), 0) AS BIGINT) AS added_rows
+FROM {table} t LEFT JOIN (SELECT {key}, count(*) AS n FROM {partners} GROUP BY {key}) p ON t.{key} = p.{key}"""
+
+
+# How the joins that build the events turn out.
+SOURCE_JOIN_AUDIT_SQL = " UNION ALL ".join(
+    [
+        _join_audit("order_lines", "order_id", "order_headers"),
+        _join_audit("order_lines", "product_id", "catalog"),
+        _join_audit("order_headers", "customer_id", "shoppers"),
+    ]
+)
+
+# For each product, the ten products with the largest share of common orders.
+FREQUENTLY_BOUGHT_TOGETHER_SQL = """
+WITH held AS (SELECT DISTINCT order_id, product_id FROM order_lines WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sizes AS (SELECT product_id, count(*) AS orders FROM held GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id, b.product_id AS partner_id, count(*) AS orders_together
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_id <> b.product_id GROUP BY ALL
+),
+strengths AS (
+  SELECT p.product_id, partner_id, orders_together,
+         CAST(orders_together AS DOUBLE) / (s.orders + t.orders - orders_together) AS strength
+  FROM pairs p JOIN sizes s ON p.product_id = s.product_id JOIN sizes t ON p.partner_id = t.product_id
+)
+SELECT product_id, CAST(row_number() OVER (PARTITION BY product_id ORDER BY strength DESC, orders_together DESC, partner_id) AS INTEGER)
+         AS partner_rank, partner_id, orders_together, strength
+FROM strengths QUALIFY partner_rank <= 10"""
+
+# Customers who order again, by month of their first order.
+CUSTOMER_RETENTION_SQL = """
+WITH dated AS (
+  SELECT DISTINCT customer_id, CAST(date_trunc('month', try_strptime(order_date, '%Y-%m-%d')) AS DATE) AS month
+  FROM order_headers WHERE customer_id IS NOT NULL AND regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+),
+first AS (SELECT customer_id, min(month) AS cohort_month FROM dated GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_customers FROM first WHERE cohort_month IS NOT NULL GROUP BY cohort_month)
+SELECT cohort_month, CAST(datediff('month', cohort_month, month) AS INTEGER) AS months_since,
+       count(*) AS active_customers, any_value(cohort_customers) AS cohort_customers
+FROM dated JOIN first USING (customer_id) JOIN sizes USING (cohort_month)
+WHERE month IS NOT NULL GROUP BY cohort_month, month"""
+
+# Events of the source tables whose order line is in no decodable message.
+UNSENT_EVENTS_SQL = f"""WITH {_ORDER_EVENTS_CTE},{_DECODED_CTE}
+SELECT * FROM events WHERE order_item_id NOT IN (SELECT order_item_id FROM decoded WHERE order_item_id IS NOT NULL)"""
+
+# Rows and total amount of each stored table.
+STORED_TOTALS_SQL = f"""WITH {_CHECKED_CTE},{_daily('valid')},
+categories AS ({_CATEGORY_SELECT}), countries AS ({_COUNTRY_SELECT}), payments AS ({_PAYMENT_SELECT}),
+amounts AS (
+  SELECT 'orders_raw' AS collection, line_total AS amount FROM valid
+  UNION ALL SELECT 'revenue_by_category', total_revenue FROM categories
+  UNION ALL SELECT 'orders_by_country', total_revenue FROM countries
+  UNION ALL SELECT 'payment_method_stats', total_amount FROM payments
+)
+SELECT collection, count(*) AS documents, CAST(round(sum(CAST(amount AS DECIMAL(28, 10))), 2) AS DOUBLE) AS amount
+FROM amounts GROUP BY collection"""

@@ -19,6 +19,7 @@ from orderlens.operators.metrics import (
     daily_country_orders,
     daily_payment_stats,
     daily_cross_border_orders,
+    daily_discount_usage,
     daily_payment_stats_order_grain,
     null_profile,
 )
@@ -29,7 +30,7 @@ from orderlens.operators.reports import (
     top_countries,
     top_countries_revenue,
 )
-from orderlens.operators.validation import message_rejection_summary, quarantine_rejected_messages
+from orderlens.operators.validation import latest_order_lines, message_rejection_summary, quarantine_rejected_messages
 from orderlens.schemas import QUARANTINE_TABLE, WIRE_FIELDS
 from orderlens.session import hash_sketches, new_run_folder, pin_utc, spread_over_cores
 from orderlens.sinks.batch_folders import batch_folder
@@ -165,3 +166,16 @@ def daily_cross_border_orders_job(spark: SparkSession, source_dir: str) -> DataF
 def daily_brand_revenue_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per day and brand: revenue, exact distinct orders and units sold, over valid topic events."""
     return daily_brand_revenue(enrich_order_events_job(spark, source_dir))
+
+
+def daily_discount_usage_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day and discount code: order lines, distinct orders and revenue, over valid topic events."""
+    pin_utc(spark)
+    decoded = decode_typed_records(order_messages(spark, source_dir), "value", WIRE_FIELDS)
+    return daily_discount_usage(keep_valid_events(with_event_fields(decoded)))
+
+
+def latest_order_lines_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current state of every order line on the topic."""
+    pin_utc(spark)
+    return latest_order_lines(order_messages(spark, source_dir))

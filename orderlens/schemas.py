@@ -134,6 +134,10 @@ DAILY_TABLES: dict[str, tuple[list[str], list[str]]] = {
         ["window_start", "payment_method"],
         ["window_start", "window_end", "payment_method", "transaction_count", "total_amount"],
     ),
+    "payment_method_orders": (
+        ["window_start", "payment_method"],
+        ["window_start", "window_end", "payment_method", "transaction_count", "total_amount"],
+    ),
 }
 ARCHIVE_TABLE = "orders_raw"
 QUARANTINE_TABLE = "rejected_messages"

@@ -21,7 +21,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.functions.json_codec import decode_events
 from orderlens.operators.enrich import enrich_events
-from orderlens.operators.metrics import daily_category_revenue, daily_country_orders, daily_payment_stats
+from orderlens.operators.metrics import (
+    daily_category_revenue,
+    daily_country_orders,
+    daily_payment_stats,
+    daily_payment_stats_order_grain,
+)
 from orderlens.operators.validation import classify_messages
 from orderlens.schemas import ARCHIVE_TABLE
 from orderlens.session import hash_sketches, pin_utc
@@ -32,6 +37,8 @@ logger = logging.getLogger("orderlens.streaming")
 
 DAILY_OUTPUTS = ("revenue_by_category", "orders_by_country", "payment_method_stats")
 ALL_OUTPUTS = DAILY_OUTPUTS + (ARCHIVE_TABLE,)
+# Kept only where asked for: payments with each order counted once.
+FURTHER_OUTPUTS = ("payment_method_orders",)
 # The consumer's steady-state trigger, and the bounded run-until-caught-up trigger.
 STEADY_TRIGGER = {"processingTime": "30 seconds"}
 CATCH_UP_TRIGGER = {"availableNow": True}
@@ -53,7 +60,9 @@ def daily_metric(messages: DataFrame, table: str) -> DataFrame:
         return daily_country_orders(events)
     if table == "payment_method_stats":
         return daily_payment_stats(events)
-    raise ValueError(f"unknown daily table {table!r}; expected one of {DAILY_OUTPUTS}")
+    if table == "payment_method_orders":
+        return daily_payment_stats_order_grain(events, exact=False)
+    raise ValueError(f"unknown daily table {table!r}; expected one of {DAILY_OUTPUTS + FURTHER_OUTPUTS}")
 
 
 def checkpoint_path(root: str, output: str) -> str:
@@ -86,9 +95,9 @@ def start_consumer(
     checkpoint is first created and keeps that split afterwards, so size it
     for the cluster before the first run.
     """
-    unknown = [output for output in outputs if output not in ALL_OUTPUTS]
+    unknown = [output for output in outputs if output not in ALL_OUTPUTS + FURTHER_OUTPUTS]
     if unknown:
-        raise ValueError(f"unknown consumer outputs {unknown}; expected some of {ALL_OUTPUTS}")
+        raise ValueError(f"unknown consumer outputs {unknown}; expected some of {ALL_OUTPUTS + FURTHER_OUTPUTS}")
     spark = messages.sparkSession
     pin_utc(spark)
     hash_sketches(spark)

@@ -3,9 +3,15 @@
 import pytest
 
 from comparison import assert_same_rows, data_dir
-from orderlens.plans import backfill, consumer_jobs, source_jobs, topic_jobs
+from orderlens.functions.json_codec import decode_events
+from orderlens.plans import backfill, consumer_jobs, producer, source_jobs, topic_jobs
 from orderlens.plans import sql_equivalents as sql
 
+
+def unsent_events(spark, folder):
+    return decode_events(producer.publish_unsent_events_job(spark, folder))
+
+
 BATCH_CASES = [
     (topic_jobs.decode_order_messages_job, sql.DECODE_ORDER_MESSAGES_SQL, False),
     (topic_jobs.decode_typed_records_job, sql.DECODE_TYPED_RECORDS_SQL, False),
@@ -27,6 +33,13 @@ BATCH_CASES = [
     (topic_jobs.resent_message_summary_job, sql.RESENT_MESSAGE_SUMMARY_SQL, False),
     (source_jobs.build_order_events_job, sql.ORDER_EVENTS_SQL, False),
     (source_jobs.event_null_profile_job, sql.EVENT_NULL_PROFILE_SQL, False),
+    (topic_jobs.daily_discount_usage_job, sql.DAILY_DISCOUNT_USAGE_SQL, False),
+    (topic_jobs.latest_order_lines_job, sql.LATEST_ORDER_LINES_SQL, False),
+    (source_jobs.order_total_audit_job, sql.ORDER_TOTAL_AUDIT_SQL, False),
+    (source_jobs.source_join_audit_job, sql.SOURCE_JOIN_AUDIT_SQL, False),
+    (source_jobs.frequently_bought_together_job, sql.FREQUENTLY_BOUGHT_TOGETHER_SQL, False),
+    (source_jobs.customer_retention_job, sql.CUSTOMER_RETENTION_SQL, False),
+    (unsent_events, sql.UNSENT_EVENTS_SQL, False),
     (backfill.backfill_daily_metrics_job, sql.BACKFILL_DAILY_CATEGORY_REVENUE_SQL, False),
 ]
 
@@ -35,6 +48,7 @@ STREAM_CASES = [
     (consumer_jobs.stream_payment_method_stats_job, sql.DAILY_PAYMENT_STATS_SQL, False),
     (consumer_jobs.stored_event_count_job, sql.STORED_EVENT_COUNT_SQL, False),
     (consumer_jobs.consume_order_stream_job, sql.EVENT_ARCHIVE_SQL, False),
+    (consumer_jobs.consume_into_store_job, sql.STORED_TOTALS_SQL, False),
 ]
 
 

@@ -104,6 +104,19 @@ def test_publishers_at_the_same_time_get_offsets_of_their_own(spark, scratch):
     assert read_topic(spark, topic).where(f"kafka_offset > {largest}").count() == 500
 
 
+def test_publishing_unsent_events_again_publishes_nothing(spark, scratch):
+    from orderlens.plans.producer import publish_unsent_events
+    from orderlens.sources.topic import read_topic
+
+    shop, topic = data_dir("odd"), f"{scratch}/topic"
+    publish_to_folder(order_messages(spark, shop).select("value"), topic, files=2)
+    before = read_topic(spark, topic).count()
+    publish_unsent_events(spark, shop, read_topic(spark, topic), topic_folder=topic)
+    after = read_topic(spark, topic).count()
+    publish_unsent_events(spark, shop, read_topic(spark, topic), topic_folder=topic)
+    assert before < after == read_topic(spark, topic).count()
+
+
 def test_unknown_consumer_output_is_rejected(spark, scratch):
     import pytest
 

@@ -9,6 +9,7 @@ from comparison import data_dir, normalized
 from fixtures import golden_tables
 from orderlens.functions.json_codec import encode_events
 from orderlens.operators import build_order_events, daily_category_revenue, daily_country_orders, daily_payment_stats
+from orderlens.operators.metrics import daily_payment_stats_order_grain
 from orderlens.plans.topic_jobs import order_messages
 from orderlens.sinks.batch_folders import KeyedUpsertWriter
 from orderlens.sinks.topic_publish import publish_to_folder
@@ -92,3 +93,29 @@ def test_topic_table_stream_reads_a_file_or_a_folder(spark, scratch):
         consume(topic_table_stream(spark, path), root, outputs=["orders_raw"])
         assert read_archive(spark, root).count() == valid_events(order_messages(spark, data_dir("sf0.001"))).count()
     assert expected > 0
+
+
+def test_order_grain_payments_on_a_stream_are_close_to_the_exact_ones(spark, scratch):
+    source = order_messages(spark, data_dir("odd"))
+    exact = {r[:3]: r[3:] for r in map(tuple, daily_payment_stats_order_grain(valid_events(source)).collect())}
+    for half in (source.where("kafka_partition < 3"), source.where("kafka_partition >= 2")):
+        publish_to_folder(half.select("value"), f"{scratch}/topic", files=3)
+        messages = topic_stream(spark, f"{scratch}/topic", max_files_per_trigger=2)
+        consume_until_caught_up(messages, scratch, ["payment_method_orders"])
+    stored = {r[:3]: r[3:] for r in map(tuple, read_daily_table(spark, scratch, "payment_method_orders").collect())}
+    assert stored.keys() == exact.keys()
+    for key, (orders, total) in exact.items():
+        assert abs(stored[key][0] - orders) <= 0.15 * orders
+        assert stored[key][1] is total is None or abs(stored[key][1] - total) <= 0.15 * abs(total)
+
+
+def test_order_grain_sketches_of_a_large_group(spark):
+    # Made-up orders with repeated lines and some refunds.
+    columns = "timestamp'2024-01-05' event_timestamp, 'card' payment_method, string(id % 50000) order_id"
+    total = "double(hash(id % 50000) % 100000) / 100 + 200 total_amount"
+    events = spark.range(150_000).selectExpr(*columns.split(", "), total)
+    (exact,) = daily_payment_stats_order_grain(events).collect()
+    (close,) = daily_payment_stats_order_grain(events, exact=False).collect()
+    absolute = events.selectExpr("order_id", "abs(total_amount) a").distinct().agg(F.sum("a")).first()[0]
+    assert abs(close.transaction_count - exact.transaction_count) < 0.05 * exact.transaction_count
+    assert abs(close.total_amount - exact.total_amount) < 0.05 * absolute
