@@ -9,10 +9,12 @@ the full shingle sets decide on the rest.
 
 Documents with equal sets are one class. In each band's bucket, every class is
 compared with the least one. The strays, which end up in another component than
-most of their bucket, are then compared with all of it by signature: first the
-most similar class of each other component is checked, then every likely one of
-the components still apart. So no link between components is lost, while the
-pairs within a component are never listed.
+most of their bucket, are then compared with all of it, first by signature, and
+where a link is likely, by the full sets. Both happen where the classes of a
+bucket meet. What leaves a task is which classes have likely partners, and then
+the links that join components, at most one fewer than there are components. So
+no link between components is lost, and no list of pairs grows with the square
+of a bucket.
 """
 
 from __future__ import annotations
@@ -34,8 +36,8 @@ BANDS, ROWS = 32, 5
 LOW_BITS = 4
 # Four standard deviations of the estimate: pairs estimated further below the threshold are not checked.
 MARGIN = 0.13
-# Members of a bucket that are compared with its strays in one go.
-SLICE = 4096
+# A bucket's members and strays meet in parts of about so many each.
+SLICE = 512
 _FIELDS = 0x1111111111111111
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint32) | np.uint32(1)
 
@@ -115,42 +117,93 @@ def band_buckets(rows: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def _likely_partners(least: float):
-    """From strays and the members of their buckets, the likely pairs of different components.
-
-    Rows come sorted by bucket, slice and kind: strays (0), then members (1), of
-    which only a block is held at a time.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, strays = None, ()
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each meeting, from rows sorted by the three columns that name it."""
+    held, meeting = [], None
+    for batch in batches:
+        keys = np.stack([batch.column(i).to_numpy() for i in range(3)], axis=1)
+        changes = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+        for low, high in zip([0, *changes], [*changes, len(keys)]):
+            if low < high:
+                if held and meeting != tuple(keys[low]):
+                    yield pa.Table.from_batches(held)
+                    held = []
+                meeting = tuple(keys[low])
+                held.append(batch.slice(low, high - low))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _strays_and_members(meeting: pa.Table) -> tuple[np.ndarray, ...]:
+    """Where the strays and the members stand, all nodes and components, and which pairs are how similar by signature."""
+    stray, node, component = (meeting.column(i).to_numpy() for i in (3, 4, 5))
+    signature = np.frombuffer(b"".join(meeting.column(6).to_pylist()), np.uint64).reshape(len(node), -1)
+    strays, members = np.flatnonzero(stray), np.flatnonzero(~stray)
+    return strays, members, node, component, estimate(signature[strays][:, None], signature[members][None])
+
+
+def _in_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
+    """Record batches of rows that come as small groups of arrays."""
+    held, size = [], 0
+    for columns in rows:
+        held.append(columns)
+        size += len(columns[0])
+        if size > 10_000:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
+
+
+def _likely(least: float):
+    """The classes of each meeting that have a likely partner in another component."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for meeting in _meetings(batches):
+            strays, members, node, component, similar = _strays_and_members(meeting)
+            likely = (similar >= least) & (component[strays][:, None] != component[members][None])
+            nodes = np.append(node[strays[likely.any(axis=1)]], node[members[likely.any(axis=0)]])
+            yield np.full(len(nodes), meeting.column(0)[0].as_py()), nodes
+
+    return lambda batches: _in_batches(found(batches), ["bucket", "node"])
+
+
+def _similar_to(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the other sets share at least so many percent of their union with a set; all are sorted."""
+    sizes, joined = np.array([len(o) for o in others]), np.concatenate(others)
+    within = own[np.minimum(np.searchsorted(own, joined), len(own) - 1)] == joined
+    shared = np.add.reduceat(within, np.append(0, np.cumsum(sizes)[:-1]), dtype=np.int64)
+    return 100 * shared >= percent * (len(own) + sizes - shared)
+
+
+def _joining_links(percent: int):
+    """Links between the classes of each meeting that join its components, as few as will do."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for meeting in _meetings(batches):
+            strays, members, node, component, similar = _strays_and_members(meeting)
+            sets, component = [np.frombuffer(s, np.uint64) for s in meeting.column(7).to_pylist()], component.copy()
+            for stray, likely in zip(strays, similar >= percent / 100 - MARGIN):
+                apart = members[likely & (component[members] != component[stray])]
+                if len(apart):
+                    linked = apart[_similar_to(sets[stray], [sets[i] for i in apart], percent)]
+                    joined, first = np.unique(component[linked], return_index=True)
+                    component[np.isin(component, joined)] = component[stray]
+                    yield np.full(len(first), node[stray]), node[linked[first]]
+
+    return lambda batches: _in_batches(found(batches), ["a", "b"])
+
+
+def _with_sets(words_per_shingle: int):
+    """From rows of class and text, the class and its sorted shingles as bytes."""
+
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bucket, part, kind, node, component = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(5))
-            signature = np.frombuffer(b"".join(batch.column(5).to_pylist()), np.uint64).reshape(len(node), -1)
-            changes = (np.diff(bucket) != 0) | (np.diff(part) != 0) | (np.diff(kind) != 0)
-            cuts = [0, *(np.flatnonzero(changes) + 1), len(node)] if len(node) else []
-            found = []
-            for low, high in zip(cuts, cuts[1:]):
-                own = (node[low:high], component[low:high], signature[low:high])
-                key = (bucket[low], part[low])
-                if kind[low] == 0:
-                    strays = tuple(map(np.concatenate, zip(strays, own))) if key == held else own
-                    held = key
-                elif key == held:
-                    found += _compare_blocks(strays, own, least)
-            columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["stray", "node", "other", "estimate"])
-
-    return compare
-
-
-def _compare_blocks(strays: tuple, members: tuple, least: float) -> Iterator[tuple]:
-    for i in range(0, len(strays[0]), 256):
-        for j in range(0, len(members[0]), 1024):
-            (a, own, x), (b, other, y) = ([c[i : i + 256] for c in strays], [c[j : j + 1024] for c in members])
-            similar = estimate(x[:, None], y[None])
-            s, m = np.nonzero((similar >= least) & (own[:, None] != other[None]))
-            yield a[s], b[m], other[m], similar[s, m]
+            for first, block in text_blocks(batch.column(1)):
+                sets = [s.tobytes() for s in shingle_sets(block, words_per_shingle)]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(block)), pa.array(sets, pa.binary())], ["node", "shingles"])
+
+    return make
 
 
 def _estimated(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -205,12 +258,15 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
 
     first_pairs = materialize(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "minhash-stars")
     links = confirm(first_pairs)
-    for nearest_only in (True, False):
-        partners = _partners_of_strays(members, classes, connected_components(links), percent / 100 - MARGIN)
-        if nearest_only:
-            partners = partners.groupBy("stray", "other").agg(F.max_by("node", F.struct("estimate", "node")).alias("node"))
-        pairs = partners.select(F.greatest("node", "stray").alias("a"), F.least("node", "stray").alias("b")).distinct()
-        links = links.unionByName(confirm(pairs))
+    linked = connected_components(links)
+    placed = members.join(linked, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    placed = materialize(placed.join(classes.select("node", "signature"), "node"), "minhash-placed")
+    least = percent / 100 - MARGIN
+    likely = materialize(_bring_together(placed).mapInArrow(_likely(least), "bucket long, node long").distinct(), "minhash-likely")
+    sets = passages.join(likely.select("node").distinct(), "node").select("node", "text")
+    sets = materialize(sets.mapInArrow(_with_sets(words_per_shingle), "node long, shingles binary"), "minhash-sets")
+    placed = placed.join(likely, ["bucket", "node"]).join(sets, "node")
+    links = links.unionByName(materialize(_bring_together(placed).mapInArrow(_joining_links(percent), "a long, b long"), "minhash-joining"))
 
     linked = connected_components(links)
     rooted = classes.join(linked, "node", "left").select("node", "one", F.coalesce("component", "node").alias("root"))
@@ -220,22 +276,31 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
     return signed.join(named, F.col("set_key") == F.col("node"), "left").select("doc", "text_hash", "n_shingles", "root", "component_id")
 
 
-def _partners_of_strays(members: DataFrame, classes: DataFrame, linked: DataFrame, least: float) -> DataFrame:
-    """Likely links (``stray``, ``node``, ``other``, ``estimate``) between the components that share a bucket."""
-    placed = members.join(linked, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    placed = materialize(placed, "minhash-placed")
-    counts = placed.groupBy("bucket", "component").count().groupBy("bucket")
-    mixed = counts.agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("n"), F.sum("count").alias("size"))
-    mixed = mixed.where("n > 1").select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("size") / SLICE).alias("slices"))
-    placed = placed.join(materialize(mixed, "minhash-mixed"), "bucket").join(classes.select("node", "signature"), "node")
-    placed = materialize(placed, "minhash-mixed-members")
-    member = placed.select("bucket", F.pmod(F.xxhash64("node"), "slices").alias("slice"), F.lit(1).alias("kind"), "node", "component", "signature")
-    stray = placed.where("component != main").select(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), F.lit(0).alias("kind"), "node", "component", "signature"
-    )
-    rows = stray.unionByName(member).repartition("bucket", "slice").sortWithinPartitions("bucket", "slice", "kind")
-    found = rows.mapInArrow(_likely_partners(least), "stray long, node long, other long, estimate double")
-    return materialize(found, "minhash-partners")
+def _bring_together(placed: DataFrame) -> DataFrame:
+    """The members of each bucket with several components, and its strays again, as they meet.
+
+    A meeting is a part of the strays and a part of the members. Its rows follow
+    each other, with the columns ``bucket``, ``strays``, ``members`` and ``stray``
+    before those of ``placed``.
+    """
+    counts = placed.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+    mixed = counts.agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("size")).where("size > main.n")
+    parts = [F.ceil(n / SLICE).alias(name) for n, name in ((F.col("size") - F.col("main.n"), "stray_parts"), (F.col("size"), "member_parts"))]
+    placed = placed.join(materialize(mixed.select("bucket", F.col("main.component").alias("main"), *parts), "minhash-mixed"), "bucket")
+
+    def one(parts: str) -> Column:
+        return F.pmod(F.xxhash64("node"), parts)
+
+    def each(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    columns = [c for c in ("node", "component", "signature", "shingles") if c in placed.columns]
+    strays = placed.where("component != main").withColumn("members", each("member_parts"))
+    strays = strays.select("bucket", one("stray_parts").alias("strays"), "members", F.lit(True).alias("stray"), *columns)
+    members = placed.withColumn("strays", each("stray_parts"))
+    members = members.select("bucket", "strays", one("member_parts").alias("members"), F.lit(False).alias("stray"), *columns)
+    meeting = ["bucket", "strays", "members"]
+    return strays.unionByName(members).repartition(*meeting).sortWithinPartitions(*meeting)
 
 
 def near_duplicates(
