@@ -9,12 +9,12 @@ the full shingle sets decide on the rest.
 
 Documents with equal sets are one class. In each band's bucket, every class is
 compared with the least one. The strays, which end up in another component than
-most of their bucket, are then compared with all of it, first by signature, and
-where a link is likely, by the full sets. Both happen where the classes of a
-bucket meet. What leaves a task is which classes have likely partners, and then
-the links that join components, at most one fewer than there are components. So
-no link between components is lost, and no list of pairs grows with the square
-of a bucket.
+most of their bucket, are then compared with all of it by signature. Components
+with a likely link form a family, in which strays and all others are compared
+once more, now by their full sets. Both happen where the classes meet. What
+leaves a task are only links that join components, at most one fewer than it
+has components. So no link between components is lost, and no list of pairs
+grows with the square of a group.
 """
 
 from __future__ import annotations
@@ -155,19 +155,6 @@ def _in_batches(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBa
         yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
 
 
-def _likely(least: float):
-    """The classes of each meeting that have a likely partner in another component."""
-
-    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for meeting in _meetings(batches):
-            strays, members, node, component, similar = _strays_and_members(meeting)
-            likely = (similar >= least) & (component[strays][:, None] != component[members][None])
-            nodes = np.append(node[strays[likely.any(axis=1)]], node[members[likely.any(axis=0)]])
-            yield np.full(len(nodes), meeting.column(0)[0].as_py()), nodes
-
-    return lambda batches: _in_batches(found(batches), ["bucket", "node"])
-
-
 def _similar_to(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
     """Which of the other sets share at least so many percent of their union with a set; all are sorted."""
     sizes, joined = np.array([len(o) for o in others]), np.concatenate(others)
@@ -176,20 +163,26 @@ def _similar_to(own: np.ndarray, others: list[np.ndarray], percent: int) -> np.n
     return 100 * shared >= percent * (len(own) + sizes - shared)
 
 
-def _joining_links(percent: int):
-    """Links between the classes of each meeting that join its components, as few as will do."""
+def _joining_links(percent: int, by_sets: bool):
+    """Links that join the components of each meeting, as few as will do.
+
+    ``by_sets``, they are between similar classes; otherwise between components
+    that have likely partners in each other.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for meeting in _meetings(batches):
             strays, members, node, component, similar = _strays_and_members(meeting)
-            sets, component = [np.frombuffer(s, np.uint64) for s in meeting.column(7).to_pylist()], component.copy()
+            ends, component = node if by_sets else component, component.copy()
+            sets = [np.frombuffer(s, np.uint64) for s in meeting.column(7).to_pylist()] if by_sets else []
             for stray, likely in zip(strays, similar >= percent / 100 - MARGIN):
-                apart = members[likely & (component[members] != component[stray])]
-                if len(apart):
-                    linked = apart[_similar_to(sets[stray], [sets[i] for i in apart], percent)]
+                linked = members[likely & (component[members] != component[stray])]
+                if by_sets and len(linked):
+                    linked = linked[_similar_to(sets[stray], [sets[i] for i in linked], percent)]
+                if len(linked):
                     joined, first = np.unique(component[linked], return_index=True)
+                    yield np.full(len(first), ends[stray]), ends[linked[first]]
                     component[np.isin(component, joined)] = component[stray]
-                    yield np.full(len(first), node[stray]), node[linked[first]]
 
     return lambda batches: _in_batches(found(batches), ["a", "b"])
 
@@ -258,15 +251,17 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
 
     first_pairs = materialize(members.where("node != least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "minhash-stars")
     links = confirm(first_pairs)
-    linked = connected_components(links)
-    placed = members.join(linked, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    placed = materialize(placed.join(classes.select("node", "signature"), "node"), "minhash-placed")
-    least = percent / 100 - MARGIN
-    likely = materialize(_bring_together(placed).mapInArrow(_likely(least), "bucket long, node long").distinct(), "minhash-likely")
-    sets = passages.join(likely.select("node").distinct(), "node").select("node", "text")
-    sets = materialize(sets.mapInArrow(_with_sets(words_per_shingle), "node long, shingles binary"), "minhash-sets")
-    placed = placed.join(likely, ["bucket", "node"]).join(sets, "node")
-    links = links.unionByName(materialize(_bring_together(placed).mapInArrow(_joining_links(percent), "a long, b long"), "minhash-joining"))
+    linked = materialize(connected_components(links), "minhash-linked")
+    own = classes.join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "signature")
+    placed = materialize(members.select("bucket", "node").join(own, "node"), "minhash-placed")
+    # Components with likely partners in each other form a family. Its classes meet once, with their full sets.
+    likely = _bring_together(placed).mapInArrow(_joining_links(percent, by_sets=False), "a long, b long")
+    families = connected_components(materialize(likely, "minhash-likely")).select(F.col("node").alias("component"), F.col("component").alias("bucket"))
+    kin = materialize(own.join(families, "component"), "minhash-families")
+    sets = passages.join(kin.select("node"), "node").select("node", "text").mapInArrow(_with_sets(words_per_shingle), "node long, shingles binary")
+    kin = materialize(kin.join(materialize(sets, "minhash-sets"), "node"), "minhash-kin")
+    joining = _bring_together(kin).mapInArrow(_joining_links(percent, by_sets=True), "a long, b long")
+    links = links.unionByName(materialize(joining, "minhash-joining"))
 
     linked = connected_components(links)
     rooted = classes.join(linked, "node", "left").select("node", "one", F.coalesce("component", "node").alias("root"))
@@ -277,7 +272,7 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
 
 
 def _bring_together(placed: DataFrame) -> DataFrame:
-    """The members of each bucket with several components, and its strays again, as they meet.
+    """The members of each bucket, or family, with several components, and its strays again, as they meet.
 
     A meeting is a part of the strays and a part of the members. Its rows follow
     each other, with the columns ``bucket``, ``strays``, ``members`` and ``stray``
