@@ -222,6 +222,22 @@ def _known_first() -> Column:
     return F.struct(F.col("doc").isNull().alias("unknown"), "doc", "text_hash")
 
 
+def _without_most_others(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` without most of those that aren't ``wanted``, so that they needn't be shuffled to be joined.
+
+    A bit map marks the hashes of the wanted texts. Its size is fixed: at most
+    2^18 words of 64 bits are broadcast. A full map would only let more texts pass.
+    """
+    bits = wanted.select(*_place_of("own_hash")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    marked = texts.select("*", *_place_of("text_hash")).join(F.broadcast(bits), "_word")
+    return marked.where(F.col("_bits").bitwiseAND(F.col("_bit")) != 0).select(*texts.columns)
+
+
+def _place_of(text_hash: str) -> tuple[Column, Column]:
+    word = F.shiftrightunsigned(text_hash, 46)
+    return word.alias("_word"), F.expr(f"shiftleft(1L, int({text_hash} & 63))").alias("_bit")
+
+
 def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column: str, text_column: str) -> DataFrame:
     """Per row: id, text hash and size of the set, with the component's key and least id (null without shingles)."""
     texts = docs.select(F.col(id_column).cast("long").alias("doc"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
@@ -237,7 +253,9 @@ def _components(docs: DataFrame, percent: int, words_per_shingle: int, id_column
     # The text of one document of each class that shares a bucket.
     wanted = members.select("node").distinct().join(classes, "node").select("node", F.col("one.doc").alias("own"), F.col("one.text_hash").alias("own_hash"))
     same = F.col("doc").eqNullSafe(F.col("own")) & (F.col("text_hash") == F.col("own_hash"))
-    passages = materialize(texts.join(materialize(wanted, "minhash-wanted"), same).select("node", "text").dropDuplicates(["node"]), "minhash-texts")
+    wanted = materialize(wanted, "minhash-wanted")
+    passages = _without_most_others(texts, wanted).join(wanted, same).select("node", "text").dropDuplicates(["node"])
+    passages = materialize(passages, "minhash-texts")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
