@@ -72,7 +72,7 @@ def filter_pages_job(spark: SparkSession, folder: str) -> DataFrame:
 def mix_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document the source mix takes."""
     mixed = mix_sources(read_table(spark, folder, "documents").select("doc_id", "text", "source"))
-    return mixed.select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def remove_repeated_lines_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +100,8 @@ def score_texts_job(spark: SparkSession, folder: str) -> DataFrame:
     """The language model's score of every document, learned from the six sevenths that are not held out."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     scores = score_texts(docs, id_remainder("doc_id", 7) != 2)
-    return scores.withColumn("held_out", id_remainder("doc_id", 7) == 2)
+    held_out = (id_remainder("doc_id", 7) == 2).alias("held_out")
+    return scores.select("doc_id", held_out, *[c for c in scores.columns if c != "doc_id"])
 
 
 def remove_repeated_text_job(spark: SparkSession, folder: str) -> DataFrame:
