@@ -199,11 +199,12 @@ def remove_repeated_text(docs: DataFrame, length: int = 400, id_column: str = "d
     spans = parts.drop("data").join(repeated.select("content", "span"), "content").withColumn("start", F.explode("starts"))
     spans = spans.groupBy("text_key").agg(F.collect_set(F.struct((F.col("start") + F.col("span.low")).alias("low"), (F.col("start") + F.col("span.high")).alias("high"))).alias("spans"))
     copies = texts.where(F.octet_length("text") >= length).groupBy("text_key").count().where("count > 1")
-    removed = materialize(spans.join(copies, "text_key", "full"), "text-removed").withColumnRenamed("text_key", "_key")
+    removed = materialize(spans.join(copies, "text_key", "full"), "text-removed")
+    removed = removed.select(F.col("text_key").alias("_key"), F.col("spans").alias("_spans"), F.col("count").alias("_copies"))
 
-    kept = F.arrow_udf(_keep, "kept_bytes binary, n_bytes long, n_removed long, n_spans long")(text_column, "spans", F.col("count").isNotNull())
+    kept = F.arrow_udf(_keep, "kept_bytes binary, n_bytes long, n_removed long, n_spans long")(text_column, "_spans", F.col("_copies").isNotNull())
     joined = docs.select(*[c for c in docs.columns if c not in added]).join(removed, F.xxhash64(text_column) == F.col("_key"), "left")
-    return joined.withColumn("_kept", kept).drop("_key", "spans", "count").select("*", "_kept.*").drop("_kept")
+    return joined.withColumn("_kept", kept).drop("_key", "_spans", "_copies").select("*", "_kept.*").drop("_kept")
 
 
 def _keep(texts: pa.Array, spans: pa.Array, copied: pa.Array) -> pa.Array:

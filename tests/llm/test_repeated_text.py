@@ -32,3 +32,9 @@ def test_repeats_are_cut_as_by_hand(spark):
     got = sorted(remove_repeated_text(docs, 40).collect(), key=lambda r: r["doc_id"])
     assert [(bytes(r["kept_bytes"]), r["n_bytes"], r["n_removed"], r["n_spans"]) for r in got] == cut_by_hand(texts, 40)
     assert remove_repeated_text(docs.limit(0), 40).collect() == []
+
+
+def test_extra_columns_stay(spark):
+    docs = spark.createDataFrame([(1, "ab" * 30, 5, "x", 7)], "doc_id long, text string, count int, spans string, text_key int")
+    (row,) = remove_repeated_text(docs, 40).collect()
+    assert (row["count"], row["spans"], row["text_key"], row["n_removed"]) == (5, "x", 7, 60)
