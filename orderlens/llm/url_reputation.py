@@ -52,16 +52,18 @@ def host_reputation(outcomes: DataFrame, z: float = 1.645) -> DataFrame:
 
     ``outcomes`` has one row per page: ``host`` and ``blocked`` (1, 0, or null if
     unlabelled). Hosts without labels get their domain's share, with its
-    uncertainty. Without any label the share is one half.
+    uncertainty. Without any label the share is one half. An IP address is a
+    domain of its own, and all addresses share a suffix.
     """
     name = F.regexp_replace("host", r":\d*$", "")
     two = F.substring_index(name, ".", -2)
     long_suffix = two.isin(*TWO_LABEL_SUFFIXES)
+    address = name.rlike(r"^(\d+\.){3}\d+$|^\[")
     hosts = (
         outcomes.groupBy("host")
         .agg(F.count("blocked").alias("n"), F.coalesce(F.sum("blocked"), F.lit(0)).alias("bad"))
-        .withColumn("suffix", F.when(long_suffix, two).otherwise(F.substring_index(name, ".", -1)))
-        .withColumn("domain", F.when(long_suffix, F.substring_index(name, ".", -3)).otherwise(two))
+        .withColumn("suffix", F.when(address, "").when(long_suffix, two).otherwise(F.substring_index(name, ".", -1)))
+        .withColumn("domain", F.when(address, name).when(long_suffix, F.substring_index(name, ".", -3)).otherwise(two))
     )
     hosts = materialize(hosts, "url-hosts")
     domains = hosts.groupBy("domain", "suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))

@@ -35,5 +35,12 @@ def test_hosts_without_labels_follow_their_domain_and_unknown_suffixes_are_left_
     assert got["new.org"]["blocked_share"] == 0.5 and got["new.org"]["blocked_bound"] < 0.1
 
 
+def test_addresses_with_equal_ends_share_no_domain(spark):
+    outcomes = [("10.0.7.7", 1)] * 60 + [("[::7.7]:80", 0)] * 60 + [("99.1.7.7:8080", None), ("99.1.7.7", None)]
+    got = {r["host"]: r["blocked_share"] for r in host_reputation(spark.createDataFrame(outcomes, "host string, blocked int")).collect()}
+    assert got["10.0.7.7"] > 0.9 and got["[::7.7]:80"] < 0.1
+    assert 0.3 < got["99.1.7.7"] < 0.7 and got["99.1.7.7"] == got["99.1.7.7:8080"]
+
+
 def test_empty_table(spark):
     assert filter_urls(spark.createDataFrame([], "url string"), RULES).collect() == []
