@@ -1,15 +1,16 @@
-"""A Katz backoff model of word pairs, and the scores it gives to texts.
+"""A Katz backoff model of word n-grams, and the scores it gives to texts.
 
-Counts are discounted by Good-Turing's estimate. What a context's seen words
-leave over goes to the words not seen after it, in proportion to their
-probability without context; backoff weights make the probabilities after every
-context add up to 1. Without context, the mass left over is that of one unknown
-word.
+Counts are discounted by Good-Turing's estimate, order by order. What a context's
+seen words leave over goes to the words not seen after it, in proportion to their
+probability after the context without its first word, which may back off again;
+backoff weights make the probabilities after every context add up to 1. Without
+context, the mass left over is that of one unknown word. A text's beginning is
+part of the contexts of its first words.
 
 Texts are read in blocks of some megabytes. A block holds each of its n-grams
 once and sends them, dealt by hash, to the table of counts, which answers with
-the counts in the whole corpus. The first block to hold a pair adds it to its
-context's sums, so that each distinct pair counts once in the backoff weights.
+the counts in the whole corpus. The first block to hold an n-gram adds it to its
+context's sums, so that each distinct n-gram counts once in the backoff weights.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ from orderlens.llm.tokens import text_blocks, word_hashes
 MAX_DISCOUNTED = 5
 SPARE = 0.1
 END = np.uint64(0)
+# Words of the longest n-grams.
+ORDER = 3
 # Tokens and texts of a block; a single longer text makes a larger one.
 BLOCK_TOKENS, BLOCK_TEXTS = 2_500_000, 500_000
 # Tokens of the corpus for each part of the table of counts.
@@ -83,17 +86,33 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Block:
-    """A block's words, tokens and distinct pairs."""
+    """The distinct n-grams of a block by order, and which of them ends at each token.
 
-    def __init__(self, lengths: bytes, words: bytes, tokens: bytes):
+    ``keys`` are their sorted hashes, ``places`` the n-gram at each token and
+    ``contexts`` what precedes its last word, an n-gram of the order below. A
+    place past the last key stands for none: the text begins too late for it.
+    ``one`` is a token for each n-gram.
+    """
+
+    def __init__(self, lengths: bytes, words: bytes, tokens: bytes, order: int):
         self.lengths = unsqueeze(lengths, np.int32)
-        self.words = np.cumsum(unsqueeze(words, np.uint64), dtype=np.uint64)
-        self.tokens = unsqueeze(tokens, np.int32)
-        self.before = np.append(np.int32(0), self.tokens[:-1])  # the end of a text, word 0, is also what comes before the next
-        hashes = self.words * np.uint64(0x9E3779B97F4A7C15)
-        hashes = ((hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F))[self.before] + self.words[self.tokens]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        self.pairs, self.one, self.pair = np.unique(hashes, return_index=True, return_inverse=True)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.keys = {1: np.cumsum(unsqueeze(words, np.uint64), dtype=np.uint64)}
+        self.places, self.contexts, self.one = {1: unsqueeze(tokens, np.int32)}, {}, {}
+        last = grams = self.keys[1][self.places[1]]
+        position = np.arange(len(last)) - np.repeat(self.starts, self.lengths)
+        for n in range(2, order + 1):
+            # The end of a text, word 0, is also what comes before the next.
+            grams = np.append(END, grams[:-1]) * np.uint64(0x9E3779B97F4A7C15)
+            grams = (grams ^ (grams >> np.uint64(31))) * np.uint64(0xC2B2AE3D27D4EB4F) + last
+            grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+            there = np.flatnonzero(position >= n - 2)
+            self.keys[n], one, places = np.unique(grams[there], return_index=True, return_inverse=True)
+            self.one[n] = there[one]
+            self.places[n] = np.full(len(last), len(self.keys[n]), np.int32)
+            self.places[n][there] = places
+            self.contexts[n] = np.full(len(last), len(self.keys[n - 1]), np.int32)
+            self.contexts[n][there] = np.append(np.int32(0), self.places[n - 1][:-1])[there]
 
 
 def _bounds(parts: int) -> np.ndarray:
@@ -101,16 +120,16 @@ def _bounds(parts: int) -> np.ndarray:
     return np.array([(i << 64) // parts for i in range(1, parts)], np.uint64)
 
 
-def _send_ngrams(parts: int):
+def _send_ngrams(parts: int, longest: int):
     """From blocks: for each order and part of the table of counts, the n-grams and how often training texts hold them."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                block = _Block(row["lengths"], row["words"], row["tokens"])
+                block = _Block(row["lengths"], row["words"], row["tokens"], longest)
                 train = np.repeat(np.array(row["train"], bool), block.lengths)
-                for order, keys, places in ((1, block.words, block.tokens), (2, block.pairs, block.pair)):
-                    counts = np.bincount(places[train], minlength=len(keys)).astype(np.int64)
+                for order, keys in block.keys.items():
+                    counts = np.bincount(block.places[order][train], minlength=len(keys))[: len(keys)].astype(np.int64)
                     cuts = np.searchsorted(keys, _bounds(parts))
                     sent = [(p, k, n) for p, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
                     part, keys_, counts_ = zip(*sent)
@@ -168,81 +187,109 @@ def taken_off(frequencies: list[int]) -> np.ndarray:
 
 
 _SCORED = """block long, docs array<struct<place:int,id:{},n_tokens:long,n_known:long,base_score:double,score:double>>,
-    sums array<struct<context:long,left:double,seen:double>>, unseen array<struct<place:int,context:long,n:long,total:long>>"""
+    sums array<struct<order:int,context:long,left:double,seen:double>>, unseen array<struct<place:int,order:int,context:long,n:long,total:long>>"""
+
 
+def _joined(columns: list[list[np.ndarray]], names: list[str]) -> pa.Array:
+    """The parts of each column in a row, as an array of records."""
+    return pa.StructArray.from_arrays([pa.array(np.concatenate(parts)) for parts in zip(*columns)], names)
 
-def _score(words_off: np.ndarray, pairs_off: np.ndarray, tokens: int, known: int, unknown: float) -> Callable:
+
+def _score(taken: dict[int, np.ndarray], tokens: int, known: int, unknown: float) -> Callable:
     """From a block and its counts: its texts' scores without backoff weights, its part of their sums, and where they are due."""
 
-    def off(counts: np.ndarray, table: np.ndarray) -> np.ndarray:
-        return table[np.minimum(counts, MAX_DISCOUNTED + 1)]
+    def off(counts: np.ndarray, order: int) -> np.ndarray:
+        return taken[order][np.minimum(counts, MAX_DISCOUNTED + 1)]
 
     def score(blocks: pa.Table, counted: pa.Table) -> pa.Table:
         row = blocks.drop_columns(["ids", "train"]).to_pylist()[0]
-        block = _Block(row["lengths"], row["words"], row["tokens"])
+        block = _Block(row["lengths"], row["words"], row["tokens"], max(taken))
         answers = sorted(counted.select(["order", "part", "counts"]).to_pylist(), key=lambda a: (a["order"], a["part"]))
-        c, r = (np.concatenate([unsqueeze(a["counts"], np.int64) for a in answers if a["order"] == order]) for order in (1, 2))
-        new, c, r = r % 2 == 1, c // 2, r // 2
-        alone = np.where(c > 0, c - off(c, words_off), unknown) / tokens if tokens else np.ones(len(c))
-        context, word = block.before[block.one], block.tokens[block.one]
-
-        starts = np.cumsum(block.lengths) - block.lengths
-        pair_score = np.log10(np.where(r > 0, (r - off(r, pairs_off)) / np.maximum(c[context], 1), alone[word]))
-        word_score = np.log10((c + 1) / (tokens + known + 1))
-        sums = [np.add.reduceat(values, starts) for values in ((c > 0).astype(np.int64)[block.tokens], word_score[block.tokens], pair_score[block.pair])]
-        columns = [np.arange(len(starts), dtype=np.int32), blocks["ids"].combine_chunks().flatten(), block.lengths.astype(np.int64), *sums]
-        docs = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["place", "id", "n_tokens", "n_known", "base_score", "score"])
 
-        hashes, mine = block.words.view(np.int64), new & (r > 0)
-        left = np.bincount(context[mine], off(r[mine], pairs_off), len(c))
-        seen = np.bincount(context[mine], alone[word[mine]], len(c))
-        some = left > 0
-        columns = [hashes[some], left[some].astype(float), seen[some].astype(float)]
-        sums = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["context", "left", "seen"])
-
-        due = (r[block.pair] == 0) & (c[block.before] > 0)
-        place = np.repeat(np.arange(len(starts)), block.lengths)[due]
-        both, n = np.unique(place * len(c) + block.before[due], return_counts=True)
-        before = both % len(c)
-        columns = [(both // len(c)).astype(np.int32), hashes[before], n, c[before]]
-        unseen = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["place", "context", "n", "total"])
-        return _one_row({"docs": docs, "sums": sums, "unseen": unseen}).add_column(0, "block", blocks["block"])
+        def answer(order: int) -> np.ndarray:
+            return np.concatenate([*(unsqueeze(a["counts"], np.int64) for a in answers if a["order"] == order), [0]])  # the last for no n-gram
+
+        c = answer(1) // 2
+        words = block.places[1]
+        alone = np.where(c > 0, c - off(c, 1), unknown) / tokens if tokens else np.ones(len(c))
+        is_known, word_score = (c > 0).astype(np.int64), np.log10((c + 1) / (tokens + known + 1))
+        # Each token's probability by its longest known n-gram.
+        probability = alone[words]
+        text = np.repeat(np.arange(len(block.starts), dtype=np.int32), block.lengths)
+        sums, unseen = [], []
+        for order in range(2, max(taken) + 1):
+            r = answer(order)
+            new, r = r % 2 == 1, r // 2
+            places, contexts, hashes = block.places[order], block.contexts[order], block.keys[order - 1].view(np.int64)
+
+            # A known n-gram's shorter form is known as well, so its probability holds no backoff weight.
+            mine = np.flatnonzero(new & (r > 0))
+            one = block.one[order][mine]
+            left = np.bincount(contexts[one], off(r[mine], order), len(c))
+            seen = np.bincount(contexts[one], probability[one], len(c))
+            some = np.flatnonzero(left)
+            sums.append([np.full(len(some), order, np.int32), hashes[some], left[some].astype(float), seen[some].astype(float)])
+
+            due = (r[places] == 0) & (c[contexts] > 0)
+            both, n = np.unique(text[due] * np.int64(len(c)) + contexts[due], return_counts=True)
+            before = both % len(c)
+            unseen.append([(both // len(c)).astype(np.int32), np.full(len(both), order, np.int32), hashes[before], n, c[before]])
+
+            found = r[places] > 0
+            probability[found] = ((r - off(r, order))[places] / np.maximum(c[contexts], 1))[found]
+            c = r
+
+        per_token = (is_known[words], word_score[words], np.log10(probability))
+        totals = [np.add.reduceat(values, block.starts) for values in per_token]
+        columns = [np.arange(len(block.starts), dtype=np.int32), blocks["ids"].combine_chunks().flatten(), block.lengths.astype(np.int64), *totals]
+        docs = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["place", "id", "n_tokens", "n_known", "base_score", "score"])
+        lists = {
+            "docs": docs,
+            "sums": _joined(sums, ["order", "context", "left", "seen"]),
+            "unseen": _joined(unseen, ["place", "order", "context", "n", "total"]),
+        }
+        return _one_row(lists).add_column(0, "block", blocks["block"])
 
     return score
 
 
-def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_column: str = "text", order: int = ORDER) -> DataFrame:
     """Learn from the rows of ``docs`` where ``train`` holds, and score all rows.
 
+    ``order`` is the number of words of the longest n-grams, two at least.
     Returns per row: the id, ``n_tokens`` (words and the end of the text),
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
     (add-one estimate of single words) and ``score`` (the model), both the log10
     probability of the whole text. Null texts count as empty. Rows with equal id
     and text are scored alike, and each is learned from.
     """
+    if order < 2:
+        raise ValueError("A backoff model needs n-grams of two words at least")
     id_type = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(F.col(id_column).alias("id"), F.coalesce(train, F.lit(False)).alias("train"), F.col(text_column).alias("text"))
     kind = f"block long, ids array<{id_type}>, train array<boolean>, lengths binary, words binary, tokens binary, n_tokens long"
     blocks = materialize(rows.mapInArrow(_read_blocks, kind), "lm-blocks")
     parts = 1 + (blocks.agg(F.sum("n_tokens")).first()[0] or 0) // PART_TOKENS
-    sent = blocks.mapInArrow(_send_ngrams(parts), "order long, part long, block long, ngrams binary, counts binary")
+    sent = blocks.mapInArrow(_send_ngrams(parts, order), "order long, part long, block long, ngrams binary, counts binary")
     counted = materialize(sent.groupBy("order", "part").applyInArrow(_count, _COUNTED), "lm-counts")
 
     by_count = [F.coalesce(F.sum(F.col("frequencies")[i]), F.lit(0)) for i in range(MAX_DISCOUNTED + 3)]
     found = counted.where("frequencies is not null").groupBy("order").agg(F.array(*by_count).alias("n"), F.sum("tokens").alias("tokens")).collect()
-    frequencies = {f["order"]: f["n"] for f in found} or {1: [0] * (MAX_DISCOUNTED + 3), 2: [0] * (MAX_DISCOUNTED + 3)}
+    frequencies = {n: [0] * (MAX_DISCOUNTED + 3) for n in range(1, order + 1)} | {f["order"]: f["n"] for f in found}
     tokens = max([f["tokens"] for f in found], default=0)
-    words_off, pairs_off = (taken_off(frequencies[order]) for order in (1, 2))
+    taken = {n: taken_off(f) for n, f in frequencies.items()}
     # Counts above MAX_DISCOUNTED lie in the last two places.
-    known, unknown = frequencies[1][1:], float(np.dot(frequencies[1][:-1], words_off) + frequencies[1][-1] * SPARE)
+    known, unknown = frequencies[1][1:], float(np.dot(frequencies[1][:-1], taken[1]) + frequencies[1][-1] * SPARE)
 
-    score = _score(words_off, pairs_off, tokens, sum(known), unknown)
+    score = _score(taken, tokens, sum(known), unknown)
     scored = materialize(blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, _SCORED.format(id_type)), "lm-scores")
 
     unseen = scored.select("block", F.inline("unseen"))
-    contexts = scored.select(F.inline("sums")).groupBy("context").agg(F.sum("left").alias("left"), F.sum("seen").alias("seen"))
+    contexts = scored.select(F.inline("sums")).groupBy("order", "context").agg(F.sum("left").alias("left"), F.sum("seen").alias("seen"))
+    # Written, so that a common context's rows can be split over tasks in the join.
+    contexts = materialize(contexts, "lm-contexts")
     weight = F.log10(F.col("left") / F.col("total") / (1 - F.col("seen")))
-    weights = unseen.join(contexts, "context").groupBy("block", "place").agg(F.sum(F.col("n") * weight).alias("backoff"))
+    weights = unseen.join(contexts, ["order", "context"]).groupBy("block", "place").agg(F.sum(F.col("n") * weight).alias("backoff"))
     return scored.select("block", F.inline("docs")).join(materialize(weights, "lm-backoff"), ["block", "place"], "left").select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         "base_score", (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),

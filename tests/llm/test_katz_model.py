@@ -1,58 +1,71 @@
 import math
 import random
 from collections import Counter
+from functools import lru_cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens.llm.katz_model import MAX_DISCOUNTED, SPARE, discounts, score_texts
 
 
-def reference_model(texts):
-    """The same model with dictionaries: probability of a word (or None, the end) after another."""
-    pairs = Counter(p for t in texts for p in zip([None, *t], [*t, None]))
-    words, after = Counter(), {}
-    for (a, b), n in pairs.items():
-        words[b] += n
-        after.setdefault(a, {})[b] = n
+def reference_model(texts, order):
+    """The same model with dictionaries: probability of a word (or None, the end) after a tuple of words."""
+    after = [{} for _ in range(order)]
+    for t in texts:
+        marked = [None, *t, None]
+        for i in range(1, len(marked)):
+            for n in range(min(order, i + 1)):
+                after[n].setdefault(tuple(marked[i - n : i]), Counter())[marked[i]] += 1
+    factors = [discounts(Counter(n for counts in level.values() for n in counts.values())) for level in after]
 
-    def kept(counts, factors):
-        return {w: n * factors[n - 1] if n <= MAX_DISCOUNTED else n - SPARE for w, n in counts.items()}
+    def kept(context):
+        counts = after[len(context)].get(context, {})
+        return {w: n * factors[len(context)][n - 1] if n <= MAX_DISCOUNTED else n - SPARE for w, n in counts.items()}, sum(counts.values())
 
-    single, size = kept(words, discounts(Counter(words.values()))), sum(words.values())
+    @lru_cache(None)
+    def weight(context):
+        seen, total = kept(context)
+        return (1 - sum(seen.values()) / total) / (1 - sum(probability(context[1:], w) for w in seen))
 
-    def alone(w):
-        return single.get(w, size - sum(single.values())) / size
+    @lru_cache(None)
+    def probability(context, word):
+        seen, total = kept(context)
+        if word in seen:
+            return seen[word] / total
+        if not context:
+            return (total - sum(seen.values())) / total
+        return (weight(context) if seen else 1) * probability(context[1:], word)
 
-    factors = discounts(Counter(pairs.values()))
+    return after[0][()], probability
 
-    def probability(a, b):
-        if a not in after:
-            return alone(b)
-        seen, total = kept(after[a], factors), sum(after[a].values())
-        return seen[b] / total if b in seen else (1 - sum(seen.values()) / total) / (1 - sum(map(alone, seen))) * alone(b)
 
-    return words, probability
-
-
-def test_scores_and_normalisation(spark):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_scores_and_normalisation(spark, order):
     rng = random.Random(6)
-    texts = [rng.choices("abcdefghijklmnopqrstuvwxyz", [1 / (i + 1) for i in range(26)], k=rng.randint(0, 30)) for _ in range(90)]
+    texts = [rng.choices("abcdefghijklmnopqrstuvwxyz", [1 / (i + 1) ** 2 for i in range(26)], k=rng.randint(0, 30)) for _ in range(90)]
     texts[1] = ["never", "seen", "a", "never"]
     rows = [(i, " ".join(t), "old") for i, t in enumerate(texts)]
-    words, probability = reference_model([t for i, t in enumerate(texts) if i % 3 != 1])
-    for context in [*words, "never"]:
+    words, probability = reference_model([t for i, t in enumerate(texts) if i % 3 != 1], order)
+    for context in [(), ("never",), *[(a,) for a in words], *[(a, b) for a in words for b in "abcz" if order > 2]]:
         assert abs(sum(probability(context, w) for w in [*words, "unknown"]) - 1) < 1e-9
     docs = spark.createDataFrame([*rows, rows[4], (502, None, None)], "doc_id long, text string, score string")
-    got = score_texts(docs, (F.col("doc_id") % 3 != 1) & (F.col("doc_id") < 500)).collect()
+    got = score_texts(docs, (F.col("doc_id") % 3 != 1) & (F.col("doc_id") < 500), order=order).collect()
     assert len(got) == len(rows) + 2
     n, v = sum(words.values()), len(words)
     for r in got:
-        if r["doc_id"] == 502:
-            continue
-        t = texts[r["doc_id"]]
-        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(t) + 1, sum(w in words for w in [*t, None]), n + 0)
-        assert math.isclose(r["score"], sum(math.log10(probability(a, b)) for a, b in zip([None, *t], [*t, None])), rel_tol=1e-9)
-        assert math.isclose(r["base_score"], sum(math.log10((words[w] + 1) / (n + v + 1)) for w in [*t, None]), rel_tol=1e-9)
+        marked = [None, *(texts[r["doc_id"]] if r["doc_id"] < 500 else []), None]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(marked) - 1, sum(w in words for w in marked[1:]), n)
+        want = sum(math.log10(probability(tuple(marked[max(0, i - order + 1) : i]), marked[i])) for i in range(1, len(marked)))
+        assert math.isclose(r["score"], want, rel_tol=1e-9)
+        assert math.isclose(r["base_score"], sum(math.log10((words[w] + 1) / (n + v + 1)) for w in marked[1:]), rel_tol=1e-9)
+
+
+def test_a_very_long_text(spark):
+    docs = spark.createDataFrame([(1, "one two three " * 1_000_000), (2, "one two four")], "doc_id long, text string")
+    long, short = sorted(score_texts(docs, F.col("doc_id") == 1).collect())
+    assert (long["n_tokens"], long["train_tokens"], short["n_known"]) == (3_000_001, 3_000_001, 3)
+    assert long["score"] > -10 > long["base_score"]
 
 
 def test_nothing_learned(spark):
