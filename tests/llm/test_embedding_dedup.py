@@ -35,3 +35,13 @@ def test_links_within_a_group_of_a_third_of_all_vectors(spark):
     assert (found <= links).all()
     assert found[:2000].sum() >= 0.97 * links[:2000].sum() and found[2000:].sum() >= 0.97 * links[2000:].sum() > 0
     assert len({got[i]["component_id"] for i in range(2000)}) == 1
+
+
+def test_vectors_of_rare_lengths_link_among_themselves(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=24).tolist()) for i in range(400)]
+    rows += [(1000, [1.0, 2.0]), (1001, [2.0, 4.0]), (1002, [2.0, -1.0]), (1003, [1.0, 2.0]), (1004, [1.0, 2.0, 0.0]), (1005, [-3.0])]
+    got = near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).where("vec_id >= 1000")
+    assert {(r["vec_id"], r["n_links"], r["component_id"]) for r in got.collect()} == {
+        (1000, 2, 1000), (1001, 2, 1000), (1002, 0, 1002), (1003, 2, 1000), (1004, 0, 1004), (1005, 0, 1005)
+    }
