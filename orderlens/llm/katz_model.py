@@ -11,6 +11,8 @@ Texts are read in blocks of some megabytes. A block holds each of its n-grams
 once and sends them, dealt by hash, to the table of counts, which answers with
 the counts in the whole corpus. The first block to hold an n-gram adds it to its
 context's sums, so that each distinct n-gram counts once in the backoff weights.
+Texts that are learned from never back off, so only contexts that other texts hold
+have sums.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ END = np.uint64(0)
 # Words of the longest n-grams.
 ORDER = 3
 # Tokens and texts of a block; a single longer text makes a larger one.
-BLOCK_TOKENS, BLOCK_TEXTS = 2_500_000, 500_000
+BLOCK_TOKENS, BLOCK_TEXTS = 1_000_000, 200_000
 # Tokens of the corpus for each part of the table of counts.
 PART_TOKENS = 2_500_000
 
@@ -121,7 +123,10 @@ def _bounds(parts: int) -> np.ndarray:
 
 
 def _send_ngrams(parts: int, longest: int):
-    """From blocks: for each order and part of the table of counts, the n-grams and how often training texts hold them."""
+    """From blocks: for each order and part of the table of counts, the n-grams and how often training texts hold them.
+
+    A count is doubled, and one more where another text holds the n-gram.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -129,7 +134,8 @@ def _send_ngrams(parts: int, longest: int):
                 block = _Block(row["lengths"], row["words"], row["tokens"], longest)
                 train = np.repeat(np.array(row["train"], bool), block.lengths)
                 for order, keys in block.keys.items():
-                    counts = np.bincount(block.places[order][train], minlength=len(keys))[: len(keys)].astype(np.int64)
+                    counts, others = (np.bincount(block.places[order][t], minlength=len(keys))[: len(keys)] for t in (train, ~train))
+                    counts = counts.astype(np.int64) * 2 + (others > 0)
                     cuts = np.searchsorted(keys, _bounds(parts))
                     sent = [(p, k, n) for p, (k, n) in enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
                     part, keys_, counts_ = zip(*sent)
@@ -146,15 +152,15 @@ _COUNTED = "order long, part long, block long, counts binary, frequencies array<
 def _count(table: pa.Table) -> pa.Table:
     """For one part of the table of counts, each block's n-grams with their counts in the whole corpus.
 
-    A count is doubled, and one more where the block is the first to hold the
-    n-gram. The first row has the part's number of n-grams by count, and their sum.
+    A count is taken four times, with two more where the block is the first to
+    hold the n-gram and one more where a text outside training holds it. The first row has the part's number of n-grams by count, and their sum.
     """
     keys = [np.cumsum(unsqueeze(k.as_py(), np.uint64), dtype=np.uint64) for k in table["ngrams"]]
     own = np.concatenate([unsqueeze(c.as_py(), np.int64) for c in table["counts"]])
     _, one, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    counts = np.bincount(places, own).astype(np.int64)
-    found = counts[places] * 2
-    found[one] += 1
+    counts = np.bincount(places, own >> 1).astype(np.int64)
+    found = (counts * 4 + (np.bincount(places, own & 1) > 0))[places]
+    found[one] += 2
     answers = [squeeze(c) for c in np.split(found, np.cumsum([len(k) for k in keys])[:-1])]
     frequencies = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3).tolist()
     rest = len(answers) - 1
@@ -186,13 +192,16 @@ def taken_off(frequencies: list[int]) -> np.ndarray:
     return np.array([0.0, *[r * (1 - d) for r, d in enumerate(factors, 1)], SPARE])
 
 
-_SCORED = """block long, docs array<struct<place:int,id:{},n_tokens:long,n_known:long,base_score:double,score:double>>,
-    sums array<struct<order:int,context:long,left:double,seen:double>>, unseen array<struct<place:int,order:int,context:long,n:long,total:long>>"""
+# Rows of three kinds: a text's scores, a context's part of its sums, or a number of backoffs that a text is due.
+_SCORED = """block long, place int, id {}, n_tokens long, n_known long, base_score double, score double,
+    order int, context long, left double, seen double, n long, total long"""
+# Rows that are handed over at a time.
+_ROWS = 1 << 16
 
 
-def _joined(columns: list[list[np.ndarray]], names: list[str]) -> pa.Array:
-    """The parts of each column in a row, as an array of records."""
-    return pa.StructArray.from_arrays([pa.array(np.concatenate(parts)) for parts in zip(*columns)], names)
+def _joined(columns: list[list[np.ndarray]], names: list[str]) -> pa.Table:
+    """A table from the parts of its columns."""
+    return pa.table({name: np.concatenate(parts) for name, parts in zip(names, zip(*columns))})
 
 
 def _score(taken: dict[int, np.ndarray], tokens: int, known: int, unknown: float) -> Callable:
@@ -209,7 +218,7 @@ def _score(taken: dict[int, np.ndarray], tokens: int, known: int, unknown: float
         def answer(order: int) -> np.ndarray:
             return np.concatenate([*(unsqueeze(a["counts"], np.int64) for a in answers if a["order"] == order), [0]])  # the last for no n-gram
 
-        c = answer(1) // 2
+        c, wanted = answer(1) >> 2, answer(1) & 1
         words = block.places[1]
         alone = np.where(c > 0, c - off(c, 1), unknown) / tokens if tokens else np.ones(len(c))
         is_known, word_score = (c > 0).astype(np.int64), np.log10((c + 1) / (tokens + known + 1))
@@ -219,11 +228,12 @@ def _score(taken: dict[int, np.ndarray], tokens: int, known: int, unknown: float
         sums, unseen = [], []
         for order in range(2, max(taken) + 1):
             r = answer(order)
-            new, r = r % 2 == 1, r // 2
+            new, wanted_next, r = (r & 2) > 0, r & 1, r >> 2
             places, contexts, hashes = block.places[order], block.contexts[order], block.keys[order - 1].view(np.int64)
 
             # A known n-gram's shorter form is known as well, so its probability holds no backoff weight.
             mine = np.flatnonzero(new & (r > 0))
+            mine = mine[wanted[contexts[block.one[order][mine]]] > 0]
             one = block.one[order][mine]
             left = np.bincount(contexts[one], off(r[mine], order), len(c))
             seen = np.bincount(contexts[one], probability[one], len(c))
@@ -237,18 +247,16 @@ def _score(taken: dict[int, np.ndarray], tokens: int, known: int, unknown: float
 
             found = r[places] > 0
             probability[found] = ((r - off(r, order))[places] / np.maximum(c[contexts], 1))[found]
-            c = r
+            c, wanted = r, wanted_next
 
         per_token = (is_known[words], word_score[words], np.log10(probability))
         totals = [np.add.reduceat(values, block.starts) for values in per_token]
-        columns = [np.arange(len(block.starts), dtype=np.int32), blocks["ids"].combine_chunks().flatten(), block.lengths.astype(np.int64), *totals]
-        docs = pa.StructArray.from_arrays([pa.array(x) for x in columns], ["place", "id", "n_tokens", "n_known", "base_score", "score"])
-        lists = {
-            "docs": docs,
-            "sums": _joined(sums, ["order", "context", "left", "seen"]),
-            "unseen": _joined(unseen, ["place", "order", "context", "n", "total"]),
-        }
-        return _one_row(lists).add_column(0, "block", blocks["block"])
+        texts = {"place": np.arange(len(block.starts), dtype=np.int32), "id": blocks["ids"].combine_chunks().flatten()}
+        texts |= dict(zip(["n_tokens", "n_known", "base_score", "score"], [block.lengths.astype(np.int64), *totals]))
+        tables = [pa.table(texts), _joined(sums, ["order", "context", "left", "seen"]), _joined(unseen, ["place", "order", "context", "n", "total"])]
+        rows = pa.concat_tables(tables, promote_options="default")
+        rows = rows.add_column(0, "block", pa.repeat(blocks["block"][0], len(rows)))
+        return pa.Table.from_batches(rows.to_batches(_ROWS), rows.schema)
 
     return score
 
@@ -284,13 +292,14 @@ def score_texts(docs: DataFrame, train: Column, id_column: str = "doc_id", text_
     score = _score(taken, tokens, sum(known), unknown)
     scored = materialize(blocks.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(score, _SCORED.format(id_type)), "lm-scores")
 
-    unseen = scored.select("block", F.inline("unseen"))
-    contexts = scored.select(F.inline("sums")).groupBy("order", "context").agg(F.sum("left").alias("left"), F.sum("seen").alias("seen"))
+    unseen = scored.where("total is not null").select("block", "place", "order", "context", "n", "total")
+    contexts = scored.where("left is not null").groupBy("order", "context").agg(F.sum("left").alias("left"), F.sum("seen").alias("seen"))
     # Written, so that a common context's rows can be split over tasks in the join.
     contexts = materialize(contexts, "lm-contexts")
     weight = F.log10(F.col("left") / F.col("total") / (1 - F.col("seen")))
     weights = unseen.join(contexts, ["order", "context"]).groupBy("block", "place").agg(F.sum(F.col("n") * weight).alias("backoff"))
-    return scored.select("block", F.inline("docs")).join(materialize(weights, "lm-backoff"), ["block", "place"], "left").select(
+    texts = scored.where("n_tokens is not null").select("block", "place", "id", "n_tokens", "n_known", "base_score", "score")
+    return texts.join(materialize(weights, "lm-backoff"), ["block", "place"], "left").select(
         F.col("id").alias(id_column), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"),
         "base_score", (F.col("score") + F.coalesce("backoff", F.lit(0.0))).alias("score"),
     )
