@@ -1,11 +1,15 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 from functools import lru_cache
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.llm import katz_model
 from orderlens.llm.katz_model import MAX_DISCOUNTED, SPARE, discounts, score_texts
 
 
@@ -68,6 +72,21 @@ def test_a_very_long_text(spark):
     assert long["score"] > -10 > long["base_score"]
 
 
+def test_memory_of_a_block(monkeypatch):
+    """Sending a block's n-grams takes some 130 bytes for each token, however long the n-grams are."""
+    monkeypatch.setattr(katz_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rng = random.Random(7)  # texts made up for the test
+    texts = [" ".join(str(rng.randrange(50_000)) for _ in range(1000)) for _ in range(300)]
+    rows = pa.RecordBatch.from_arrays([pa.array(range(300)), pa.array([True] * 300), pa.array(texts)], ["id", "train", "text"])
+    blocks = list(katz_model._read_blocks(iter([rows])))
+    tracemalloc.start()
+    for _ in katz_model._send_ngrams(1, 6)(iter(blocks)):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 160 * 300 * 1001
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).first()["score"] == 0
