@@ -1,8 +1,10 @@
 import math
 import random
+import time
 import tracemalloc
 from collections import Counter
 from functools import lru_cache
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -87,6 +89,35 @@ def test_memory_of_a_block(monkeypatch):
     assert peak < 160 * 300 * 1001
 
 
+def test_shuffled_ngrams_are_freed(spark):
+    """Nothing that was shuffled stays on disk, but for the single rows of some totals."""
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        files = [Path(f) for f in disk.getAllFiles().mkString("\n").splitlines()]
+        return {f for f in files if f.name.startswith("shuffle_") and f.exists() and f.stat().st_size > 20_000}
+
+    before, rng = shuffled(), random.Random(8)
+    texts = [(i, " ".join(str(rng.randrange(5000)) for _ in range(1000))) for i in range(100)]  # made up for the test
+    scores = score_texts(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") % 3 != 1)
+    until = time.monotonic() + 10
+    while shuffled() - before and time.monotonic() < until:
+        time.sleep(0.1)
+    assert not shuffled() - before
+    assert scores.count() == 100
+
+
+def test_ngrams_of_one_length_are_sent_at_a_time(monkeypatch):
+    monkeypatch.setattr(katz_model, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    rows = pa.RecordBatch.from_arrays([pa.array([1]), pa.array([True]), pa.array(["a b a b c"])], ["id", "train", "text"])
+    blocks = list(katz_model._read_blocks(iter([rows])))
+    # Single words and the end; pairs with the beginning, the end and "a b" twice; triples, none of them twice.
+    for order, distinct in [(1, 4), (2, 5), (3, 5)]:
+        sent = [r for batch in katz_model._send_ngrams(2, order)(iter(blocks)) for r in batch.to_pylist()]
+        assert {r["order"] for r in sent} == {order}
+        assert sum(len(katz_model.unsqueeze(r["counts"], int)) for r in sent) == distinct
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     assert score_texts(docs, F.lit(False)).first()["score"] == 0
