@@ -41,3 +41,10 @@ def test_odd_rows(spark):
     found = sorted(((r["doc_id"] or 0, r["text"]) for r in got.collect()), key=lambda r: r[0])
     assert found == [(0, "a b"), (1, line), (1, line), (2, "new"), (3, None), (4, ""), (5, "")]
     assert remove_repeated_lines(got.limit(0)).collect() == []
+
+
+def test_a_filter_on_the_text_does_not_cut_it_again(spark):
+    docs = spark.createDataFrame([(1, "a b c\nd"), (2, "a b c"), (3, "a b c\ne")], "doc_id long, text string")
+    left = remove_repeated_lines(docs, min_words=3).where("trim(text) != ''")
+    assert sorted((r["doc_id"], r["text"]) for r in left.collect()) == [(1, "a b c\nd"), (3, "e")]
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -1,7 +1,11 @@
 import random
 import re
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from orderlens.llm.minhash_dedup import drop_near_duplicates, near_duplicates
+from orderlens.session import PYTHON_BATCH_BYTES
 
 
 def shingles(text, n):
@@ -53,3 +57,16 @@ def test_odd_rows(spark):
     assert left.columns == docs.columns
     assert sorted((r["doc_id"], len(r["text"] or "")) for r in left.collect()) == [(7, 5), (8, 11), (8, 1_000_000), (9, 0)]
     assert near_duplicates(docs.limit(0)).collect() == [] == drop_near_duplicates(docs.limit(0)).collect()
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    spark.conf.unset(PYTHON_BATCH_BYTES)
+    texts = spark.range(0, 60, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 100_000).alias("text"))
+    near_duplicates(texts.limit(1))
+    found = [r["size"] for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 30_000_000
+    assert max(found) < 6_000_000
